@@ -83,7 +83,7 @@ class TableStore:
         return self.spark.table(self.qualified(name))
 
     def partition_columns(self, name: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(name, self.database)
+        cols = self.spark.catalog.listColumns(f"{self.database}.{name}")
         return [c.name for c in cols if c.isPartition]
 
     # -- writes ------------------------------------------------------------------------
@@ -93,6 +93,9 @@ class TableStore:
     def _rename(self, old: str, new: str) -> None:
         # A rename target may not carry the catalog; database.table is accepted.
         self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+        if self.partition_columns(new):
+            # Renaming moves the table folder but not the partition entries; re-list them.
+            self.spark.sql(f"ALTER TABLE {self.qualified(new)} RECOVER PARTITIONS")
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
                   replace_schema: bool = False) -> DataFrame:
