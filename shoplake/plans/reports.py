@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.functions.events import clean_events
-from shoplake.operators import approx, metrics, products, sessions, users
+from shoplake.operators import approx, baskets, metrics, products, sessions, users
 from shoplake.sources.parquet import category_tree, read_table
 
 
@@ -168,3 +168,11 @@ def approx_price_quantiles_by_category(spark: SparkSession, folder: str) -> Data
 
 def heavy_hitter_products(spark: SparkSession, folder: str) -> DataFrame:
     return approx.heavy_hitter_products(landed(spark, folder, ["product_id", "event_type"]))
+
+
+def co_purchase_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.co_purchase_pairs(cleaned(spark, folder))
+
+
+def frequent_cart_itemsets(spark: SparkSession, folder: str) -> DataFrame:
+    return baskets.frequent_itemsets(baskets.cart_transactions(cleaned(spark, folder)))
