@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+from shoplake.session import ship_code
+
 
 @pandas_udf(StringType())
 def nfc(values: pd.Series) -> pd.Series:
@@ -31,6 +33,7 @@ def brand_key_map(brands: DataFrame, raw_col: str = "brand") -> DataFrame:
     partially aggregated distinct, so the event rows never pass through Python.
     Returns columns ``raw_brand`` and ``brand_key``.
     """
+    ship_code(brands.sparkSession)
     distinct = brands.select(F.col(raw_col).alias("raw_brand")).where(
         F.col("raw_brand").isNotNull()).distinct()
     # ASCII text is already in NFC; only the rest goes through Python.

@@ -157,12 +157,15 @@ class TableStore:
         target = self.read(name).schema
         check_compatible(df.schema, target)
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
-        previous = self.spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+        # The mode is read from the session that owns the rows (a streaming micro-batch
+        # carries its own session), and set only for this write.
+        owner = aligned.sparkSession
+        previous = owner.conf.get("spark.sql.sources.partitionOverwriteMode")
+        owner.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
             aligned.write.insertInto(self.qualified(name), overwrite=True)
         finally:
-            self.spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+            owner.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         return self.read(name)
 
     # -- layout ------------------------------------------------------------------------

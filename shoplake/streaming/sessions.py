@@ -1,0 +1,116 @@
+"""Gap-based user sessions on a stream, kept in Spark's checkpointed state.
+
+Spark's built-in session windows only emit a session once it is closed (append mode),
+so sessions still open when a run stops are not visible. This operator keeps, per
+user, the sessions that can still change and emits every change in update mode:
+
+* state per user: the open sessions as (start, end, events), times in epoch micros;
+* each micro-batch merges the user's new event times into those sessions (a gap
+  larger than the limit starts a new session; exactly the limit continues it), which
+  also joins two sessions when a delayed event bridges them;
+* a session that another absorbed is emitted once more with ``alive`` false, so the
+  sink can drop it;
+* a session whose end plus the gap is below the watermark can no longer change: it
+  leaves the state, and an event-time timeout clears users with nothing open.
+
+Rows reach the state grouped by user within one micro-batch only; the state itself
+holds a handful of open sessions per user, never the user's history.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shoplake.session import ship_code
+
+GAP_MICROS = 30 * 60 * 1_000_000
+
+OUTPUT_SCHEMA = ("user_id long, session_start_us long, session_end_us long, events long, "
+                 "alive boolean")
+STATE_SCHEMA = "starts array<long>, ends array<long>, counts array<long>"
+
+
+def merge_sessions(starts: np.ndarray, ends: np.ndarray, counts: np.ndarray,
+                   times: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Merge open sessions with new event times; return the resulting sessions.
+
+    Intervals are sorted by start; an interval joins the current session when its start
+    is at most ``gap`` after the session's end.
+    """
+    s = np.concatenate([starts, times]).astype(np.int64)
+    e = np.concatenate([ends, times]).astype(np.int64)
+    c = np.concatenate([counts, np.ones(len(times), dtype=np.int64)])
+    order = np.lexsort((e, s))
+    s, e, c = s[order], e[order], c[order]
+    out_s, out_e, out_c = [], [], []
+    for i in range(len(s)):
+        if out_s and s[i] - out_e[-1] <= gap:
+            out_e[-1] = max(out_e[-1], e[i])
+            out_c[-1] += c[i]
+        else:
+            out_s.append(s[i])
+            out_e.append(e[i])
+            out_c.append(c[i])
+    return (np.array(out_s, dtype=np.int64), np.array(out_e, dtype=np.int64),
+            np.array(out_c, dtype=np.int64))
+
+
+def _make_update(gap: int):
+    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+               ) -> Iterator[pd.DataFrame]:
+        user = key[0]
+        if state.hasTimedOut:
+            state.remove()
+            return
+        if state.exists:
+            old_s, old_e, old_c = (np.array(x, dtype=np.int64) for x in state.get)
+        else:
+            old_s = old_e = old_c = np.array([], dtype=np.int64)
+        times = [b["t"].to_numpy(dtype=np.int64) for b in batches]
+        new_times = np.concatenate(times) if times else np.array([], dtype=np.int64)
+        if len(new_times) == 0:
+            return
+        s, e, c = merge_sessions(old_s, old_e, old_c, new_times, gap)
+        previous = dict(zip(old_s.tolist(), zip(old_e.tolist(), old_c.tolist())))
+        rows = []
+        for start, end, cnt in zip(s.tolist(), e.tolist(), c.tolist()):
+            if previous.get(start) != (end, cnt):
+                rows.append((user, start, end, cnt, True))
+        alive_starts = set(s.tolist())
+        for start, (end, cnt) in previous.items():
+            if start not in alive_starts:
+                rows.append((user, start, end, cnt, False))
+        watermark_us = state.getCurrentWatermarkMs() * 1000
+        still_open = e + gap >= watermark_us
+        if still_open.any():
+            state.update((s[still_open].tolist(), e[still_open].tolist(),
+                          c[still_open].tolist()))
+            state.setTimeoutTimestamp(int((e[still_open].max() + gap) // 1000) + 1)
+        else:
+            state.remove()
+        if rows:
+            yield pd.DataFrame(rows, columns=["user_id", "session_start_us", "session_end_us",
+                                              "events", "alive"])
+    return update
+
+
+def gap_sessions(on_time: DataFrame, gap_micros: int = GAP_MICROS) -> DataFrame:
+    """Session changes per user from a watermarked stream of (user_id, event_time) rows.
+
+    Output columns: user_id, session_start, session_end, events, alive.
+    """
+    ship_code(on_time.sparkSession)
+    rows = on_time.select("user_id", F.unix_micros("event_time").alias("t"), "event_time")
+    changes = rows.groupBy("user_id").applyInPandasWithState(
+        _make_update(gap_micros), OUTPUT_SCHEMA, STATE_SCHEMA, "update",
+        GroupStateTimeout.EventTimeTimeout)
+    return changes.select("user_id",
+                          F.timestamp_micros("session_start_us").alias("session_start"),
+                          F.timestamp_micros("session_end_us").alias("session_end"),
+                          "events", "alive")
