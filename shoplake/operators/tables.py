@@ -41,6 +41,17 @@ _WIDENINGS = {
 }
 
 
+def clustered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows grouped by the partition columns before a partitioned write.
+
+    Without it every task writes one file into every partition it holds (tasks x
+    partitions small files). The rebalance hint shuffles by the partition columns and
+    lets adaptive execution merge small groups and split oversized ones, so each
+    partition gets a few files of sensible size.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 class SchemaMismatch(ValueError):
     """A batch does not fit the table it is written to."""
 
@@ -110,6 +121,8 @@ class TableStore:
             df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.read(name).schema])
         token = uuid.uuid4().hex[:10]
         staging, backup = f"{name}__staging_{token}", f"{name}__backup_{token}"
+        if partition_by:
+            df = clustered(df, partition_by)
         try:
             writer = df.write.format("parquet").mode("errorifexists")
             if partition_by:
@@ -156,7 +169,8 @@ class TableStore:
             return self.overwrite(df, name, partition_by=partition_by)
         target = self.read(name).schema
         check_compatible(df.schema, target)
-        aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
+        aligned = clustered(df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields]),
+                            partition_by)
         # The mode is read from the session that owns the rows (a streaming micro-batch
         # carries its own session), and set only for this write.
         owner = aligned.sparkSession
