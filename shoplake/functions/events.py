@@ -39,29 +39,27 @@ def is_exact_purchase(col: Column | str = "event_type") -> Column:
     return c == F.lit(PURCHASE)
 
 
+# Columns that decide between copies of one event received at the same instant, in
+# this order (smallest first, NULL before any value), so the choice is reproducible.
+TIE_BREAK = ("category_id", "category_code", "brand", "price", "source_file")
+
+
 def first_received(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per event key: the copy received first.
 
     ``carry`` names the non-key columns the caller needs; they are taken from the
-    earliest-received copy (ties broken by the carried values, so the result is
-    deterministic). Only the key and carried columns reach the shuffle, and the
-    aggregation runs partially before it, so a key repeated many times collapses on the
-    map side instead of landing whole in one task.
+    earliest-received copy. Copies received at the same instant are ordered by
+    :data:`TIE_BREAK`, so the choice never depends on partitioning. The aggregation is
+    partial before the shuffle on the key, so a key repeated many times collapses on
+    the map side instead of landing whole in one task.
     """
     carry = [c for c in carry if c not in EVENT_KEY]
-    if not carry:
-        return events.select(*EVENT_KEY).distinct()
-    # min over a struct orders by its first field, then the next ones.
-    first = F.min(F.struct(F.col("received_at").alias("_received_at"),
-                           *[F.col(c) for c in carry if c != "received_at"]))
+    order = ["received_at", *[c for c in TIE_BREAK if c in events.columns]]
+    fields = order + [c for c in carry if c not in order]
+    first = F.min(F.struct(*[F.col(c).alias(f"_f{i}") for i, c in enumerate(fields)]))
     out = events.groupBy(*EVENT_KEY).agg(first.alias("_first"))
-    cols = [F.col(k) for k in EVENT_KEY]
-    for c in carry:
-        if c == "received_at":
-            cols.append(F.col("_first._received_at").alias("received_at"))
-        else:
-            cols.append(F.col(f"_first.{c}").alias(c))
-    return out.select(*cols)
+    return out.select(*[F.col(k) for k in EVENT_KEY],
+                      *[F.col(f"_first._f{fields.index(c)}").alias(c) for c in carry])
 
 
 def clean_events(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

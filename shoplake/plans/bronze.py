@@ -265,6 +265,9 @@ def first_event_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 ARRIVAL_ORDER = ("received_at", "event_time", "user_id", "product_id", "event_type", "price",
                  "user_session")
+# Rows equal on the arrival order are interchangeable; these columns fix their order
+# so that reruns return the same batch.
+ARRIVAL_TIE_BREAK = ("category_id", "category_code", "brand")
 
 
 def bronze_limit_batch(spark: SparkSession, folder: str, n: int = 500) -> DataFrame:
@@ -272,7 +275,7 @@ def bronze_limit_batch(spark: SparkSession, folder: str, n: int = 500) -> DataFr
     events = shop_events(spark, folder).select(
         "event_time", "event_type", "product_id", "category_id", "category_code", "brand",
         "price", "user_id", "user_session", "received_at")
-    return take_batch(events, n, ARRIVAL_ORDER)
+    return take_batch(events, n, ARRIVAL_ORDER + ARRIVAL_TIE_BREAK)
 
 
 def duplicate_event_keys(spark: SparkSession, folder: str) -> DataFrame:

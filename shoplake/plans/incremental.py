@@ -149,7 +149,7 @@ def incremental_silver_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 DEFAULT_CUTOFF = dt.datetime(2024, 3, 15, tzinfo=dt.timezone.utc)
 _CLEAN_INPUT = ["user_id", "user_session", "event_time", "event_type", "product_id",
-                "received_at", "price"]
+                "received_at", "category_id", "category_code", "brand", "price", "source_file"]
 
 
 def publish_daily(store: TableStore, events: DataFrame, table: str = DAILY) -> DataFrame:
