@@ -209,14 +209,15 @@ class TableStore:
 
         Rows are unchanged (the same multiset, duplicates and NULLs included). Returns
         False, rewriting nothing, when the table already has at most one file more than
-        that: merged files compress a little better than the fragments, so a table just
-        compacted may count one file above the new estimate, and must not be rewritten
-        again for it. Partitioned tables are rewritten with each partition's rows kept
-        together.
+        that, or when its files are exactly those the previous compaction wrote (merged
+        files compress better than the fragments, so re-estimating from their size could
+        ask for yet fewer files). The layout a compaction leaves is recorded in table
+        properties; any later write changes it. Partitioned tables are rewritten with
+        each partition's rows kept together.
         """
         n_files, n_bytes = self.file_stats(name)
         wanted = max(1, math.ceil(n_bytes / max(1, target_bytes)))
-        if n_files <= wanted + 1:
+        if n_files <= wanted + 1 or self._compacted_layout(name) == (n_files, n_bytes):
             return False
         parts = self.partition_columns(name)
         current = self.read(name)
@@ -225,8 +226,18 @@ class TableStore:
         else:
             rewritten = current.repartition(wanted)
         self.overwrite(rewritten, name, partition_by=parts)
+        n_files, n_bytes = self.file_stats(name)
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ("
+                       f"'compacted.files' = '{n_files}', 'compacted.bytes' = '{n_bytes}')")
         return True
 
+    def _compacted_layout(self, name: str) -> tuple[int, int] | None:
+        props = {r["key"]: r["value"] for r in
+                 self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
+        if "compacted.files" not in props:
+            return None
+        return int(props["compacted.files"]), int(props["compacted.bytes"])
+
     # -- commit logs -------------------------------------------------------------------
     def committed(self, log: str) -> DataFrame:
         """Items recorded in commit log ``log`` (column ``item``); empty when absent."""
