@@ -39,8 +39,8 @@ def is_exact_purchase(col: Column | str = "event_type") -> Column:
     return c == F.lit(PURCHASE)
 
 
-# Columns that decide between copies of one event received at the same instant, in
-# this order (smallest first, NULL before any value), so the choice is reproducible.
+# Order in which carried columns decide between copies of one event received at the
+# same instant (smallest first, NULL before any value), so the choice is reproducible.
 TIE_BREAK = ("category_id", "category_code", "brand", "price", "source_file")
 
 
@@ -48,18 +48,21 @@ def first_received(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per event key: the copy received first.
 
     ``carry`` names the non-key columns the caller needs; they are taken from the
-    earliest-received copy. Copies received at the same instant are ordered by
-    :data:`TIE_BREAK`, so the choice never depends on partitioning. The aggregation is
+    earliest-received copy. Copies received at the same instant are told apart by the
+    carried columns themselves (in :data:`TIE_BREAK` order), which keeps the choice
+    reproducible without reading columns the caller does not need. The aggregation is
     partial before the shuffle on the key, so a key repeated many times collapses on
     the map side instead of landing whole in one task.
     """
-    carry = [c for c in carry if c not in EVENT_KEY]
-    order = ["received_at", *[c for c in TIE_BREAK if c in events.columns]]
-    fields = order + [c for c in carry if c not in order]
-    first = F.min(F.struct(*[F.col(c).alias(f"_f{i}") for i, c in enumerate(fields)]))
+    carry = [c for c in carry if c not in EVENT_KEY and c != "received_at"]
+    carry = sorted(carry, key=lambda c: TIE_BREAK.index(c) if c in TIE_BREAK else len(TIE_BREAK))
+    if not carry:
+        return events.select(*EVENT_KEY).distinct()
+    first = F.min(F.struct(F.col("received_at").alias("_r"),
+                           *[F.col(c).alias(f"_f{i}") for i, c in enumerate(carry)]))
     out = events.groupBy(*EVENT_KEY).agg(first.alias("_first"))
     return out.select(*[F.col(k) for k in EVENT_KEY],
-                      *[F.col(f"_first._f{fields.index(c)}").alias(c) for c in carry])
+                      *[F.col(f"_first._f{i}").alias(c) for i, c in enumerate(carry)])
 
 
 def clean_events(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

@@ -36,11 +36,7 @@ def brand_key_map(brands: DataFrame, raw_col: str = "brand") -> DataFrame:
     ship_code(brands.sparkSession)
     distinct = brands.select(F.col(raw_col).alias("raw_brand")).where(
         F.col("raw_brand").isNotNull()).distinct()
-    # ASCII text is already in NFC; only the rest goes through Python.
-    needs_nfc = F.col("raw_brand").rlike(r"[^\x00-\x7F]")
-    ascii_part = distinct.where(~needs_nfc).withColumn("_nfc", F.col("raw_brand"))
-    other_part = distinct.where(needs_nfc).withColumn("_nfc", nfc(F.col("raw_brand")))
-    keyed = ascii_part.unionByName(other_part).withColumn("brand_key", _squeeze(F.col("_nfc")))
+    keyed = distinct.withColumn("brand_key", _squeeze(nfc(F.col("raw_brand"))))
     return keyed.select("raw_brand", F.when(F.col("brand_key") != "", F.col("brand_key"))
                         .alias("brand_key"))
 

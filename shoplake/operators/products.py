@@ -50,14 +50,16 @@ def brand_normalization_map(events: DataFrame) -> DataFrame:
     return keyed.select("raw_brand", "brand_key", "n_rows", variants.cast("bigint").alias("variants"))
 
 
-def brand_revenue(events: DataFrame) -> DataFrame:
+def brand_revenue(events: DataFrame, brands: DataFrame | None = None) -> DataFrame:
     """Per normalised brand with any event: purchases, buyers, revenue.
 
-    The brand map is built from the distinct raw spellings and joined to the events on
-    the raw value; adaptive execution broadcasts it when small.
+    The brand map is built from the distinct raw spellings (of ``brands``, a DataFrame
+    with a ``brand`` column, when given: reading the raw column is cheaper than
+    deriving it from cleaned events) and joined to the events on the raw value;
+    adaptive execution broadcasts it when small.
     """
     ev = events.where(F.col("brand").isNotNull())
-    mapping = brand_key_map(ev.select("brand"), "brand")
+    mapping = brand_key_map(ev.select("brand") if brands is None else brands, "brand")
     joined = ev.join(mapping, ev["brand"] == mapping["raw_brand"]).where(
         F.col("brand_key").isNotNull())
     t = F.col("event_type")

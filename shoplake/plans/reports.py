@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.functions.events import TIE_BREAK, clean_events
+from shoplake.functions.events import clean_events
 from shoplake.operators import approx, baskets, metrics, products, sessions, users
 from shoplake.sources.parquet import category_tree, read_table
 
@@ -20,10 +20,10 @@ from shoplake.sources.parquet import category_tree, read_table
 def cleaned(spark: SparkSession, folder: str, carry: Sequence[str] = ()) -> DataFrame:
     """Cleaned events of the folder with the key columns plus ``carry``.
 
-    The scan reads the key, the arrival time, the tie-break columns and ``carry``.
+    The scan reads only the key, the arrival time and ``carry``.
     """
     cols = ["user_id", "user_session", "event_time", "event_type", "product_id", "received_at",
-            *TIE_BREAK, *[c for c in carry if c != "received_at" and c not in TIE_BREAK]]
+            *[c for c in carry if c != "received_at"]]
     return clean_events(read_table(spark, folder, "shop_events", cols), carry)
 
 
@@ -93,7 +93,8 @@ def brand_normalization_map(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return products.brand_revenue(cleaned(spark, folder, ["brand", "price"]))
+    return products.brand_revenue(cleaned(spark, folder, ["brand", "price"]),
+                                  landed(spark, folder, ["brand"]))
 
 
 def price_median_by_category(spark: SparkSession, folder: str) -> DataFrame:

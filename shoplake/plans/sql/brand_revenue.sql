@@ -1,8 +1,7 @@
 WITH ranked AS (
   SELECT *, row_number() OVER (
     PARTITION BY user_id, user_session, event_time, event_type, product_id
-    ORDER BY received_at, category_id NULLS FIRST, category_code NULLS FIRST,
-             brand NULLS FIRST, price NULLS FIRST, source_file NULLS FIRST) AS rn
+    ORDER BY received_at, brand NULLS FIRST, price NULLS FIRST) AS rn
   FROM shop_events
 ), ev AS (
   SELECT * EXCLUDE (rn, event_type),
