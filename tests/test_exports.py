@@ -64,3 +64,23 @@ def test_restartable_load_equals_one_shot(spark, sf):
     assert loaded.count() == once.count()
     assert loaded.exceptAll(once).count() == 0
     assert not bronze.load_exports_step(store, lines)
+
+
+def test_read_export_files_from_disk(spark, tmp_path):
+    from shoplake.sources.export_lines import classify, good_rows, read_export_lines
+    # Made-up export files: a CRLF file with a BOM, a reordered header and a bad line,
+    # plus a decoy name that the glob must skip.
+    (tmp_path / "2024-Apr-00001.csv").write_bytes(
+        "﻿event_time,event_type,product_id,category_id,category_code,brand,price,user_id,"
+        "user_session\r\n2024-04-01 10:00:00 UTC,view,1,2,a.b,\"x, y\",1.5,7,s1\r\n"
+        "2024-04-01 10:00:01 UTC,view,1,2,,,oops,7,s1\r\n".encode())
+    (tmp_path / "2024-May-00001.csv").write_text(
+        "event_time,event_type,product_id,category_id,category_code,brand,user_id,price,"
+        "user_session\n2024-05-01 10:00:00 UTC,cart,3,4,c,,8,2.25,s2\n\n")
+    (tmp_path / "2024-May-00001.csv.tmp").write_text("junk\n")
+    lines = read_export_lines(spark, str(tmp_path))
+    assert sorted(r.file_name for r in lines.select("file_name").distinct().collect()) == [
+        "2024-Apr-00001.csv", "2024-May-00001.csv"]
+    rows = sorted(tuple(r) for r in good_rows(classify(lines)).select(
+        "file_name", "line_no", "brand", "price", "user_id").collect())
+    assert rows == [("2024-Apr-00001.csv", 2, "x, y", 1.5, 7), ("2024-May-00001.csv", 2, None, 2.25, 8)]
