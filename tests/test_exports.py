@@ -71,7 +71,7 @@ def test_read_export_files_from_disk(spark, tmp_path):
     # Made-up export files: a CRLF file with a BOM, a reordered header and a bad line,
     # plus a decoy name that the glob must skip.
     (tmp_path / "2024-Apr-00001.csv").write_bytes(
-        "﻿event_time,event_type,product_id,category_id,category_code,brand,price,user_id,"
+        "\ufeffevent_time,event_type,product_id,category_id,category_code,brand,price,user_id,"
         "user_session\r\n2024-04-01 10:00:00 UTC,view,1,2,a.b,\"x, y\",1.5,7,s1\r\n"
         "2024-04-01 10:00:01 UTC,view,1,2,,,oops,7,s1\r\n".encode())
     (tmp_path / "2024-May-00001.csv").write_text(
