@@ -26,7 +26,7 @@ def files_of(rows):
 def _clean(line: str) -> str:
     if line.endswith("\r"):
         line = line[:-1]
-    return line.lstrip("﻿") if line.startswith("﻿") else line
+    return line[1:] if line.startswith("\ufeff") else line
 
 
 def _fields(text: str):
