@@ -237,11 +237,6 @@ def batch_audit_report(spark: SparkSession, folder: str) -> DataFrame:
     return batch_audit(event_batches(spark, folder), shop_events(spark, folder))
 
 
-def landed_bronze(spark: SparkSession, folder: str) -> DataFrame:
-    """The folder's landed events with all eleven bronze columns."""
-    return shop_events(spark, folder).select(*BRONZE_COLUMNS)
-
-
 # Checks over landed bronze -------------------------------------------------------------------
 
 def bronze_event_flags(spark: SparkSession, folder: str) -> DataFrame:

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.functions.events import BRONZE_COLUMNS
 from shoplake.operators.features import SILVER_COLUMNS, user_features
 from shoplake.operators.quality import quality_report
 from shoplake.operators.tables import TableStore
@@ -21,7 +20,6 @@ from shoplake.session import run_dir
 from shoplake.sources.parquet import shop_events
 
 SILVER_TABLE = "user_features_silver"
-BRONZE_TABLE = "events_bronze"
 
 
 def new_store(spark: SparkSession, label: str) -> TableStore:
@@ -56,13 +54,6 @@ def preview(spark: SparkSession, table: str, n: int = 10) -> DataFrame:
         args={"t": table, "n": n})
 
 
-def load_bronze(spark: SparkSession, folder: str, store: TableStore,
-                bronze: str = BRONZE_TABLE) -> DataFrame:
-    """Land the events of ``folder`` as the bronze table of ``store``."""
-    return store.overwrite(shop_events(spark, folder).select(*BRONZE_COLUMNS), bronze,
-                           replace_schema=True)
-
-
 def silver_user_features(spark: SparkSession, folder: str) -> DataFrame:
     """Publish silver features from the folder's bronze events; return the saved table."""
     store = new_store(spark, "silver")

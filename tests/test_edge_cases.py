@@ -6,7 +6,7 @@ import pytest
 
 from shoplake.functions.events import clean_events
 from shoplake.operators.features import user_features
-from shoplake.operators.quality import duplicate_keys, null_profile, quality_report
+from shoplake.operators.quality import duplicate_keys, null_profile, quality_report, row_count
 from shoplake.operators.rows import first_per_key, take_batch
 
 # Made-up events for the tests: (event_id, user_id, event_type, price).
@@ -36,6 +36,7 @@ def test_user_features_edge_cases(events):
 def test_quality_report_counts_null_user_group(events):
     row = quality_report(user_features(events), "n_users").first()
     assert tuple(row) == (7, 1, 0, 0, 1, 1)
+    assert row_count(user_features(events), "n_users").first()["n_users"] == 7
 
 
 def test_duplicate_keys(events):
