@@ -54,15 +54,18 @@ def first_received(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     partial before the shuffle on the key, so a key repeated many times collapses on
     the map side instead of landing whole in one task.
     """
+    keep_received = "received_at" in carry
     carry = [c for c in carry if c not in EVENT_KEY and c != "received_at"]
     carry = sorted(carry, key=lambda c: TIE_BREAK.index(c) if c in TIE_BREAK else len(TIE_BREAK))
-    if not carry:
+    if not carry and not keep_received:
         return events.select(*EVENT_KEY).distinct()
     first = F.min(F.struct(F.col("received_at").alias("_r"),
                            *[F.col(c).alias(f"_f{i}") for i, c in enumerate(carry)]))
     out = events.groupBy(*EVENT_KEY).agg(first.alias("_first"))
+    received = [F.col("_first._r").alias("received_at")] if keep_received else []
     return out.select(*[F.col(k) for k in EVENT_KEY],
-                      *[F.col(f"_first._f{i}").alias(c) for i, c in enumerate(carry)])
+                      *[F.col(f"_first._f{i}").alias(c) for i, c in enumerate(carry)],
+                      *received)
 
 
 def clean_events(events: DataFrame, carry: Sequence[str] = ()) -> DataFrame:

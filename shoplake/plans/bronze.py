@@ -206,6 +206,22 @@ def bronze_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(QUARANTINE).select("file_name", "line_no", "line", "reason")
 
 
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per export file and reason: quarantined lines, with the file's loaded and
+    quarantined totals, so repairs can start with the files that lose most rows."""
+    classified = classify(event_lines(spark, folder)).select(
+        "file_name", F.coalesce(F.col("reason"), F.lit("loaded")).alias("reason"))
+    per = classified.groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("lines"))
+    totals = per.groupBy("file_name").agg(
+        F.sum(F.when(F.col("reason") == "loaded", F.col("lines")).otherwise(0)).alias("loaded"),
+        F.sum(F.when(F.col("reason") != "loaded", F.col("lines")).otherwise(0))
+        .alias("quarantined"))
+    return per.where(F.col("reason") != "loaded").join(totals, "file_name").select(
+        "file_name", "reason", F.col("lines").cast("bigint"),
+        F.col("loaded").cast("bigint").alias("file_loaded"),
+        F.col("quarantined").cast("bigint").alias("file_quarantined"))
+
+
 def csv_single_file_scan(spark: SparkSession, folder: str,
                          file_name: str = "2024-Apr-00000.csv") -> DataFrame:
     """One export file read with its header, every column as text."""
@@ -218,9 +234,33 @@ def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     return infer_types(event_lines(spark, folder))
 
 
+def apply_batches_once(store: TableStore, batches: DataFrame, table: str = "batch_rows",
+                       log: str = "batch_rows_applied") -> DataFrame:
+    """Load each delivered batch's last attempt into ``table`` exactly once.
+
+    The batch ids already in ``table`` are the record of what was applied (a crash
+    between the data commit and the log write cannot apply a batch twice); ``log``
+    keeps when each id was applied. Safe to run again with the same or more deliveries.
+    """
+    chosen = latest_attempts(batches)
+    done = (store.read(table).select("batch_id").distinct() if store.exists(table)
+            else store.spark.createDataFrame([], "batch_id bigint"))
+    pending_ids = chosen.select("batch_id").distinct().join(done, "batch_id", "left_anti") \
+        .checkpoint()
+    if not pending_ids.isEmpty():
+        rows = chosen.join(pending_ids, "batch_id", "left_semi").select(*BATCH_COLUMNS)
+        store.append(rows, table)
+        store.record(log, pending_ids.select(F.col("batch_id").alias("item")))
+    return store.read(table)
+
+
 def batch_ingest_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows a restartable loader applies: each batch's last delivery, once."""
-    return latest_attempts(event_batches(spark, folder)).select(*BATCH_COLUMNS)
+    """The rows a restartable loader applies: each batch's last delivery, once (the
+    load is run twice; the second run finds every batch applied)."""
+    store = new_store(spark, "batches")
+    batches = event_batches(spark, folder)
+    apply_batches_once(store, batches)
+    return apply_batches_once(store, batches).select(*BATCH_COLUMNS)
 
 
 def bronze_append_batches(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,11 +12,17 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.functions.events import clean_events
+from shoplake.functions.events import BRONZE_COLUMNS, clean_events
 from shoplake.operators import approx, baskets, metrics, products, sessions, users
+from shoplake.plans.silver import new_store
 from shoplake.sources.parquet import category_tree, read_table
 
 
+CLEAN_EVENTS = "events_clean"
+# Every non-key column, so the cleaned events table can serve any report.
+CLEAN_CARRY = ("category_id", "category_code", "brand", "price", "source_file", "received_at")
+
+
 def cleaned(spark: SparkSession, folder: str, carry: Sequence[str] = ()) -> DataFrame:
     """Cleaned events of the folder with the key columns plus ``carry``.
 
@@ -115,8 +121,24 @@ def category_code_consistency(spark: SparkSession, folder: str) -> DataFrame:
         landed(spark, folder, ["category_id", "category_code"]), category_tree(spark, folder))
 
 
+def events_clean(spark: SparkSession, folder: str) -> DataFrame:
+    """Write and return the cleaned events table: the first-received copy of every event
+    (copies received at the same instant told apart by their other columns), with the
+    type normalised. Reports can read this table instead of deduplicating again."""
+    store = new_store(spark, "clean")
+    events = read_table(spark, folder, "shop_events")
+    table = store.overwrite(clean_events(events, CLEAN_CARRY), CLEAN_EVENTS, replace_schema=True)
+    return table.select(*BRONZE_COLUMNS)
+
+
 def user_features_clean(spark: SparkSession, folder: str) -> DataFrame:
-    return users.user_features_clean(cleaned(spark, folder, ["price"]))
+    """Write the cleaned events table, then the per-user features built from it."""
+    store = new_store(spark, "clean")
+    events = read_table(spark, folder, "shop_events")
+    clean = store.overwrite(clean_events(events, CLEAN_CARRY), CLEAN_EVENTS,
+                            replace_schema=True)
+    return store.overwrite(users.user_features_clean(clean), "user_features_clean",
+                           replace_schema=True)
 
 
 def user_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:

@@ -84,3 +84,18 @@ def test_read_export_files_from_disk(spark, tmp_path):
     rows = sorted(tuple(r) for r in good_rows(classify(lines)).select(
         "file_name", "line_no", "brand", "price", "user_id").collect())
     assert rows == [("2024-Apr-00001.csv", 2, "x, y", 1.5, 7), ("2024-May-00001.csv", 2, None, 2.25, 8)]
+
+
+def test_quarantine_summary_matches_brute_force(spark, sf):
+    good, bad = ingest(_lines(spark, sf))
+    rows = bronze.quarantine_summary(spark, sf).collect()
+    assert sum(r.lines for r in rows) == len(bad)
+    per_file_bad = {}
+    for name, _ in bad:
+        per_file_bad[name] = per_file_bad.get(name, 0) + 1
+    per_file_good = {}
+    for g in good:
+        per_file_good[g[0]] = per_file_good.get(g[0], 0) + 1
+    for r in rows:
+        assert r.file_quarantined == per_file_bad[r.file_name]
+        assert r.file_loaded == per_file_good.get(r.file_name, 0)

@@ -20,6 +20,7 @@ JOBS = {
     "batch_ingest_exactly_once": bronze.batch_ingest_exactly_once,
     "bronze_append_batches": bronze.bronze_append_batches,
     "batch_audit": bronze.batch_audit_report,
+    "quarantine_summary": bronze.quarantine_summary,
 }
 for _name in reference_sql_names():
     if _name not in JOBS and hasattr(reports, _name):
