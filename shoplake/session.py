@@ -77,7 +77,12 @@ def ship_code(spark: SparkSession) -> None:
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = os.path.join(tempfile.mkdtemp(prefix="shoplake-code-"), "shoplake.zip")
+    # The archive goes to the shared folder when it is a local path; otherwise a
+    # driver-side folder, from which addPyFile serves it to the executors.
+    shared = shared_dir(spark)
+    local = shared.removeprefix("file:").removeprefix("//")
+    base = local if "://" not in local and os.path.isdir(local) else None
+    target = os.path.join(tempfile.mkdtemp(prefix="shoplake-code-", dir=base), "shoplake.zip")
     with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(package_dir):
             for name in files:
