@@ -1,8 +1,8 @@
 """Bronze layer: CSV ingest with quarantine, restartable loads, batch appends, compaction.
 
-The original flow reads monthly CSV exports, lands them in a bronze table, appends small
-batches, then compacts the fragmented files. Here each step is a Spark job with the
-safety the flow needs on a cluster:
+Monthly CSV exports are landed in a bronze table, small batches are appended, and the
+fragmented files are compacted. Each step is a Spark job with the safety the flow needs
+on a cluster:
 
 * CSV lines are parsed by each file's own header, with bad lines quarantined verbatim;
 * a restartable loader records committed files and replaces, rather than adds to, a file

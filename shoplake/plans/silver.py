@@ -1,9 +1,9 @@
 """Silver layer: build, check and publish the per-user feature table.
 
-The flow of the original notebooks, as Spark jobs: read bronze events, aggregate the
-per-user features, overwrite the silver table through a staging table, then report the
-user count and NULL profile from the *saved* table (one cheap scan of a small table
-instead of recomputing the aggregation for every check), and read it back with SQL.
+Read bronze events, aggregate the per-user features, overwrite the silver table through
+a staging table, then report the user count and NULL profile from the *saved* table
+(one cheap scan of a small table instead of recomputing the aggregation for every
+check), and read it back with SQL.
 """
 
 from __future__ import annotations
