@@ -18,8 +18,10 @@ def co_purchase_pairs(events: DataFrame) -> DataFrame:
     skewed. lift = n_sessions * S / (sessions buying a * sessions buying b), with S the
     sessions with any purchase.
     """
+    # Used by four branches below: materialised once (reliable checkpoint in the shared
+    # folder) instead of rescanning and deduplicating the events for each.
     bought = events.where((F.col("event_type") == PURCHASE) & F.col("user_session").isNotNull()) \
-        .select("user_session", "product_id").distinct()
+        .select("user_session", "product_id").distinct().checkpoint()
     a = bought.select("user_session", F.col("product_id").alias("product_a"))
     b = bought.select("user_session", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "user_session").where(F.col("product_a") < F.col("product_b"))

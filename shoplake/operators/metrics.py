@@ -98,7 +98,8 @@ def revenue_share_by_category(events: DataFrame) -> DataFrame:
     The shop total is a scalar subquery over the per-category rows (not the events).
     """
     per_cat = events.where(F.col("event_type") == PURCHASE).groupBy("category_id").agg(
-        exact_sum_or_zero("price").alias("revenue"), F.count(F.lit(1)).alias("purchases"))
+        exact_sum_or_zero("price").alias("revenue"), F.count(F.lit(1)).alias("purchases")) \
+        .checkpoint()
     total = per_cat.agg(F.sum(F.col("revenue").cast("decimal(38,10)")).cast("double"))
     return per_cat.select("category_id", "revenue", "purchases",
                           safe_ratio(F.col("revenue"), total.scalar()).alias("share"))

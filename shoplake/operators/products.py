@@ -132,7 +132,8 @@ def price_history_per_product(events: DataFrame) -> DataFrame:
     (product, UTC day) and stitched across days by one summary row per day, so a
     product with a very long history is spread over many tasks.
     """
-    pts = events.where(F.col("price") > 0).select("product_id", "event_time", "price").distinct()
+    pts = events.where(F.col("price") > 0).select("product_id", "event_time", "price") \
+        .distinct().checkpoint()
     summary = pts.groupBy("product_id").agg(
         F.count_distinct("price").alias("n_prices"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),

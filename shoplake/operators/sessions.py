@@ -125,7 +125,7 @@ def event_transitions(events: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MIC
     Events of a session are ordered by event_time, event_type, product_id (NULLs first).
     """
     ev = events.where(F.col("user_session").isNotNull()).select(
-        "user_session", "event_time", "event_type", "product_id")
+        "user_session", "event_time", "event_type", "product_id").checkpoint()
     paired = previous_in_key(ev, "user_session", ["event_time", "event_type", "product_id"],
                               ["event_type"], bucket_micros)
     pairs = paired.where(F.col("has_prev")).groupBy(
@@ -145,11 +145,13 @@ def sessionize_by_gap(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
     of starts: counted per (user, bucket), turned into per-bucket offsets by a window
     over one row per bucket, and added to the running count inside each bucket.
     """
-    ev = events.where(F.col("user_id").isNotNull()).select("user_id", "event_time")
+    # The narrow input and the flagged rows each feed two branches: materialise them.
+    ev = events.where(F.col("user_id").isNotNull()).select("user_id", "event_time").checkpoint()
     prev = previous_in_key(ev, "user_id", ["event_time"], ["event_time"], bucket_micros)
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
     starts = prev.withColumn("_start", (~F.col("has_prev") | (gap > gap_micros)).cast("int")) \
-        .withColumn("_bucket", truncate_to("event_time", bucket_micros))
+        .withColumn("_bucket", truncate_to("event_time", bucket_micros)) \
+        .select("user_id", "event_time", "_start", "_bucket").checkpoint()
     per_bucket = starts.groupBy("user_id", "_bucket").agg(F.sum("_start").alias("_n"))
     wb = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)

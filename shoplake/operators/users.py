@@ -42,15 +42,18 @@ def user_first_last_seen(events: DataFrame) -> DataFrame:
         F.coalesce(F.bool_or(is_buy), F.lit(False)).alias("ever_purchased"))
 
 
-def user_rfm(events: DataFrame) -> DataFrame:
+def user_rfm(events: DataFrame, times: DataFrame | None = None) -> DataFrame:
     """Recency (days to the data's last event), frequency (purchasing sessions) and
-    monetary value (revenue) for every buyer."""
+    monetary value (revenue) for every buyer.
+
+    The as-of instant is the latest ``event_time`` of ``times`` when given (the raw
+    column: dedup never changes the maximum, and one column is cheaper to scan)."""
     buys = events.where((F.col("event_type") == PURCHASE) & F.col("user_id").isNotNull())
     per = buys.groupBy("user_id").agg(
         F.max("event_time").alias("last_purchase"),
         F.count_distinct("user_session").alias("frequency"),
         exact_sum_or_zero("price").alias("monetary"))
-    as_of = events.agg(F.max("event_time")).scalar()
+    as_of = (events if times is None else times).agg(F.max("event_time")).scalar()
     days = (F.unix_micros(as_of) - F.unix_micros("last_purchase"))
     recency = ((days - days % F.lit(MICROS_PER_DAY)) / F.lit(MICROS_PER_DAY)).cast("int")
     return per.select("user_id", "last_purchase", recency.alias("recency_days"),
@@ -60,7 +63,7 @@ def user_rfm(events: DataFrame) -> DataFrame:
 def cohort_retention_weekly(events: DataFrame) -> DataFrame:
     """Users by week of first event, and how many are active in each later week."""
     active = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", utc_week_monday("event_time").alias("week")).distinct()
+        "user_id", utc_week_monday("event_time").alias("week")).distinct().checkpoint()
     first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
     joined = active.join(first, "user_id")
@@ -75,7 +78,7 @@ def cohort_retention_weekly(events: DataFrame) -> DataFrame:
 def repeat_buyers_monthly(events: DataFrame) -> DataFrame:
     """Per month with a buyer: buyers, new buyers and buyers who bought in an earlier month."""
     buys = events.where((F.col("event_type") == PURCHASE) & F.col("user_id").isNotNull()).select(
-        "user_id", utc_month("event_time").alias("month")).distinct()
+        "user_id", utc_month("event_time").alias("month")).distinct().checkpoint()
     first = buys.groupBy("user_id").agg(F.min("month").alias("first_month"))
     joined = buys.join(first, "user_id")
     out = joined.groupBy("month").agg(
@@ -87,17 +90,19 @@ def repeat_buyers_monthly(events: DataFrame) -> DataFrame:
 
 def time_to_purchase(events: DataFrame) -> DataFrame:
     """Per (user, product) bought: first view at or before the first purchase, and the
-    seconds between them."""
+    seconds between them.
+
+    One aggregation: the earliest view precedes the first purchase exactly when any view
+    does, so both minima come from the same pass over the events.
+    """
     ev = events.where(F.col("user_id").isNotNull() & F.col("event_type").isin(VIEW, PURCHASE))
+    t = F.col("event_type")
     firsts = ev.groupBy("user_id", "product_id").agg(
-        F.min(F.when(F.col("event_type") == PURCHASE, F.col("event_time"))).alias("first_purchase"))
+        F.min(F.when(t == PURCHASE, F.col("event_time"))).alias("first_purchase"),
+        F.min(F.when(t == VIEW, F.col("event_time"))).alias("_fv"))
     firsts = firsts.where(F.col("first_purchase").isNotNull())
-    views = ev.where(F.col("event_type") == VIEW).select("user_id", "product_id", "event_time")
-    # Earliest view overall; it precedes the first purchase exactly when any view does.
-    first_view = views.groupBy("user_id", "product_id").agg(F.min("event_time").alias("fv"))
-    joined = firsts.join(first_view, ["user_id", "product_id"], "left")
-    fv = F.when(F.col("fv") <= F.col("first_purchase"), F.col("fv"))
-    return joined.select("user_id", "product_id", fv.alias("first_view"), "first_purchase",
+    fv = F.when(F.col("_fv") <= F.col("first_purchase"), F.col("_fv"))
+    return firsts.select("user_id", "product_id", fv.alias("first_view"), "first_purchase",
                          whole_seconds_between(fv, F.col("first_purchase")).alias(
                              "seconds_to_purchase"))
 
@@ -127,7 +132,7 @@ def user_spend_rank(events: DataFrame, top: int = 100) -> DataFrame:
     among themselves, and joined back to the buyers.
     """
     per = events.where((F.col("event_type") == PURCHASE) & F.col("user_id").isNotNull()) \
-        .groupBy("user_id").agg(exact_sum_or_zero("price").alias("revenue"))
+        .groupBy("user_id").agg(exact_sum_or_zero("price").alias("revenue")).checkpoint()
     best = per.select("revenue").distinct().orderBy(F.desc("revenue")).limit(top)
     ranked = best.select("revenue", F.dense_rank().over(Window.orderBy(F.desc("revenue")))
                          .cast("int").alias("rank"))

@@ -147,7 +147,7 @@ def user_first_last_seen(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def user_rfm(spark: SparkSession, folder: str) -> DataFrame:
-    return users.user_rfm(cleaned(spark, folder, ["price"]))
+    return users.user_rfm(cleaned(spark, folder, ["price"]), landed(spark, folder, ["event_time"]))
 
 
 def cohort_retention_weekly(spark: SparkSession, folder: str) -> DataFrame:
