@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions.events import CART, PURCHASE
+from shoplake.session import materialize
 
 
 def co_purchase_pairs(events: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def co_purchase_pairs(events: DataFrame) -> DataFrame:
     # Used by four branches below: materialised once (reliable checkpoint in the shared
     # folder) instead of rescanning and deduplicating the events for each.
     bought = events.where((F.col("event_type") == PURCHASE) & F.col("user_session").isNotNull()) \
-        .select("user_session", "product_id").distinct().checkpoint()
+        .select("user_session", "product_id").distinct().transform(materialize)
     a = bought.select("user_session", F.col("product_id").alias("product_a"))
     b = bought.select("user_session", F.col("product_id").alias("product_b"))
     pairs = a.join(b, "user_session").where(F.col("product_a") < F.col("product_b"))

@@ -16,6 +16,7 @@ from shoplake.functions.events import (
 )
 from shoplake.functions.text import category_level
 from shoplake.functions.timeutils import utc_date, utc_hour_of_day, utc_month
+from shoplake.session import materialize
 
 
 def daily_metrics(events: DataFrame) -> DataFrame:
@@ -99,7 +100,7 @@ def revenue_share_by_category(events: DataFrame) -> DataFrame:
     """
     per_cat = events.where(F.col("event_type") == PURCHASE).groupBy("category_id").agg(
         exact_sum_or_zero("price").alias("revenue"), F.count(F.lit(1)).alias("purchases")) \
-        .checkpoint()
+        .transform(materialize)
     total = per_cat.agg(F.sum(F.col("revenue").cast("decimal(38,10)")).cast("double"))
     return per_cat.select("category_id", "revenue", "purchases",
                           safe_ratio(F.col("revenue"), total.scalar()).alias("share"))

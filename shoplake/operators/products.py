@@ -11,6 +11,7 @@ from shoplake.functions.events import (
 from shoplake.functions.text import brand_key_map
 from shoplake.functions.timeutils import MICROS_PER_DAY
 from shoplake.operators.sessions import previous_in_key
+from shoplake.session import materialize
 
 
 def product_features(events: DataFrame) -> DataFrame:
@@ -133,7 +134,7 @@ def price_history_per_product(events: DataFrame) -> DataFrame:
     product with a very long history is spread over many tasks.
     """
     pts = events.where(F.col("price") > 0).select("product_id", "event_time", "price") \
-        .distinct().checkpoint()
+        .distinct().transform(materialize)
     summary = pts.groupBy("product_id").agg(
         F.count_distinct("price").alias("n_prices"),
         F.min("price").alias("min_price"), F.max("price").alias("max_price"),

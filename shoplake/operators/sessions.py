@@ -19,6 +19,7 @@ from shoplake.functions.events import (
     CART, PURCHASE, VIEW, count_type, purchase_revenue, safe_ratio,
 )
 from shoplake.functions.timeutils import MICROS_PER_HOUR, truncate_to, utc_date, whole_seconds_between
+from shoplake.session import materialize
 
 SESSION_GAP_MICROS = 30 * 60 * 1_000_000
 DEFAULT_BUCKET_MICROS = MICROS_PER_HOUR
@@ -125,7 +126,7 @@ def event_transitions(events: DataFrame, bucket_micros: int = DEFAULT_BUCKET_MIC
     Events of a session are ordered by event_time, event_type, product_id (NULLs first).
     """
     ev = events.where(F.col("user_session").isNotNull()).select(
-        "user_session", "event_time", "event_type", "product_id").checkpoint()
+        "user_session", "event_time", "event_type", "product_id").transform(materialize)
     paired = previous_in_key(ev, "user_session", ["event_time", "event_type", "product_id"],
                               ["event_type"], bucket_micros)
     pairs = paired.where(F.col("has_prev")).groupBy(
@@ -146,12 +147,12 @@ def sessionize_by_gap(events: DataFrame, gap_micros: int = SESSION_GAP_MICROS,
     over one row per bucket, and added to the running count inside each bucket.
     """
     # The narrow input and the flagged rows each feed two branches: materialise them.
-    ev = events.where(F.col("user_id").isNotNull()).select("user_id", "event_time").checkpoint()
+    ev = events.where(F.col("user_id").isNotNull()).select("user_id", "event_time").transform(materialize)
     prev = previous_in_key(ev, "user_id", ["event_time"], ["event_time"], bucket_micros)
     gap = F.unix_micros("event_time") - F.unix_micros("prev_event_time")
     starts = prev.withColumn("_start", (~F.col("has_prev") | (gap > gap_micros)).cast("int")) \
         .withColumn("_bucket", truncate_to("event_time", bucket_micros)) \
-        .select("user_id", "event_time", "_start", "_bucket").checkpoint()
+        .select("user_id", "event_time", "_start", "_bucket").transform(materialize)
     per_bucket = starts.groupBy("user_id", "_bucket").agg(F.sum("_start").alias("_n"))
     wb = Window.partitionBy("user_id").orderBy("_bucket").rowsBetween(
         Window.unboundedPreceding, -1)

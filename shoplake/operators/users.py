@@ -14,6 +14,7 @@ from shoplake.functions.timeutils import (
     MICROS_PER_DAY, MICROS_PER_MINUTE, truncate_to, utc_date, utc_month, utc_week_monday,
     whole_seconds_between,
 )
+from shoplake.session import materialize
 
 
 def user_features_clean(events: DataFrame) -> DataFrame:
@@ -63,7 +64,7 @@ def user_rfm(events: DataFrame, times: DataFrame | None = None) -> DataFrame:
 def cohort_retention_weekly(events: DataFrame) -> DataFrame:
     """Users by week of first event, and how many are active in each later week."""
     active = events.where(F.col("user_id").isNotNull()).select(
-        "user_id", utc_week_monday("event_time").alias("week")).distinct().checkpoint()
+        "user_id", utc_week_monday("event_time").alias("week")).distinct().transform(materialize)
     first = active.groupBy("user_id").agg(F.min("week").alias("cohort_week"))
     sizes = first.groupBy("cohort_week").agg(F.count(F.lit(1)).alias("cohort_users"))
     joined = active.join(first, "user_id")
@@ -78,7 +79,7 @@ def cohort_retention_weekly(events: DataFrame) -> DataFrame:
 def repeat_buyers_monthly(events: DataFrame) -> DataFrame:
     """Per month with a buyer: buyers, new buyers and buyers who bought in an earlier month."""
     buys = events.where((F.col("event_type") == PURCHASE) & F.col("user_id").isNotNull()).select(
-        "user_id", utc_month("event_time").alias("month")).distinct().checkpoint()
+        "user_id", utc_month("event_time").alias("month")).distinct().transform(materialize)
     first = buys.groupBy("user_id").agg(F.min("month").alias("first_month"))
     joined = buys.join(first, "user_id")
     out = joined.groupBy("month").agg(
@@ -132,7 +133,7 @@ def user_spend_rank(events: DataFrame, top: int = 100) -> DataFrame:
     among themselves, and joined back to the buyers.
     """
     per = events.where((F.col("event_type") == PURCHASE) & F.col("user_id").isNotNull()) \
-        .groupBy("user_id").agg(exact_sum_or_zero("price").alias("revenue")).checkpoint()
+        .groupBy("user_id").agg(exact_sum_or_zero("price").alias("revenue")).transform(materialize)
     best = per.select("revenue").distinct().orderBy(F.desc("revenue")).limit(top)
     ranked = best.select("revenue", F.dense_rank().over(Window.orderBy(F.desc("revenue")))
                          .cast("int").alias("rank"))

@@ -30,6 +30,7 @@ from shoplake.sources.export_lines import (
     single_file,
 )
 from shoplake.sources.parquet import event_batches, event_lines, shop_events
+from shoplake.session import materialize
 
 CSV_BRONZE = "events_bronze_csv"
 QUARANTINE = "events_quarantine"
@@ -75,7 +76,7 @@ def load_exports_step(store: TableStore, lines: DataFrame, max_files: int | None
     pending = pending_files(store, lines, glob, log)
     if max_files is not None:
         pending = pending.orderBy("file_name").limit(max_files)
-    pending = pending.checkpoint()
+    pending = pending.transform(materialize)
     if pending.isEmpty():
         return False
     chosen = lines.join(pending, "file_name", "left_semi")
@@ -133,7 +134,7 @@ def append_batches(store: TableStore, batches: DataFrame, bronze: str = BRONZE,
     # that the log records exactly the batches this append wrote, not a re-evaluation
     # against the bronze table the append just changed.
     pending_ids = chosen.select("batch_id").distinct().join(
-        applied_batches(store, bronze), "batch_id", "left_anti").checkpoint()
+        applied_batches(store, bronze), "batch_id", "left_anti").transform(materialize)
     if pending_ids.isEmpty():
         return store.read(bronze)
     rows = chosen.join(pending_ids, "batch_id", "left_semi").select(
@@ -246,7 +247,7 @@ def apply_batches_once(store: TableStore, batches: DataFrame, table: str = "batc
     done = (store.read(table).select("batch_id").distinct() if store.exists(table)
             else store.spark.createDataFrame([], "batch_id bigint"))
     pending_ids = chosen.select("batch_id").distinct().join(done, "batch_id", "left_anti") \
-        .checkpoint()
+        .transform(materialize)
     if not pending_ids.isEmpty():
         rows = chosen.join(pending_ids, "batch_id", "left_semi").select(*BATCH_COLUMNS)
         store.append(rows, table)

@@ -29,6 +29,7 @@ from shoplake.operators.tables import TableStore
 from shoplake.plans.bronze import BRONZE, append_batches, latest_attempts, seed_bronze
 from shoplake.plans.silver import new_store
 from shoplake.sources.parquet import event_batches, read_table, shop_events
+from shoplake.session import materialize
 
 MONTHLY = "user_features_monthly"
 SILVER_STATE = "user_features_silver_state"
@@ -106,7 +107,7 @@ def merge_batch_rows(store: TableStore, rows: DataFrame, table: str = SILVER_STA
     out = features_from_state(merged, keep_state=True).withColumn("bucket", _bucket())
     # The merge reads the partitions it replaces: cut the lineage to the shared
     # checkpoint folder before overwriting them.
-    return store.overwrite_partitions(out.checkpoint(), table, partition_by=["bucket"])
+    return store.overwrite_partitions(out.transform(materialize), table, partition_by=["bucket"])
 
 
 def merge_batches(store: TableStore, batches: DataFrame, state: str = SILVER_STATE,
@@ -122,7 +123,7 @@ def merge_batches(store: TableStore, batches: DataFrame, state: str = SILVER_STA
     chosen = latest_attempts(batches)
     done = store.committed(log).select(F.col("item").cast("bigint").alias("batch_id"))
     pending_ids = chosen.select("batch_id").distinct().join(done, "batch_id", "left_anti") \
-        .checkpoint()
+        .transform(materialize)
     if pending_ids.isEmpty():
         return store.read(state)
     rows = chosen.join(pending_ids, "batch_id", "left_semi")

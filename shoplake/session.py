@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job here relies on: adaptive execution re-plans joins and coalesces
 # shuffle partitions from runtime sizes, and splits skewed join partitions.
@@ -42,7 +42,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Tables, stream checkpoints and lineage cuts go under it, so they survive the loss of
-    any executor. Raises when the session names no such folder.
+    any executor. When the session names none, a folder under the session's warehouse
+    directory (where the cluster keeps its tables) is used and set as the checkpoint
+    folder.
     """
     conf_value = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if conf_value:
@@ -50,7 +52,20 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    raise ValueError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = f"{warehouse}/shoplake-shared"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as a reliable checkpoint in the shared folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan, or where a job reads
+    the partitions it is about to replace.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint()
 
 
 def run_dir(spark: SparkSession, label: str) -> str:
