@@ -154,8 +154,8 @@ def batch_audit(batches: DataFrame, landed: DataFrame) -> DataFrame:
     """Per delivered batch: attempts, chosen attempt, kept/dropped rows, missing prices,
     rows replaying data already landed, and whether an earlier attempt was cut off.
 
-    Replays are found with a NULL-safe join of the kept rows' distinct event tuples
-    against the landed events; only those distinct tuples are joined back.
+    Replays are found with a NULL-safe semi join of the landed events against the kept
+    rows' distinct event tuples; only the matched tuples are joined back.
     """
     per_attempt = batches.groupBy("batch_id", "attempt").agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("price").isNull()).alias("null_price"))
@@ -170,10 +170,12 @@ def batch_audit(batches: DataFrame, landed: DataFrame) -> DataFrame:
     cut_off = F.exists("_sizes", lambda s: (s["attempt"] < F.col("chosen_attempt"))
                        & (s["n"] < F.col("_chosen_n")))
     kept = latest_attempts(batches)
-    tuples = kept.select(*EXPORT_COLUMNS).distinct()
+    tuples = kept.select(*EXPORT_COLUMNS).distinct().transform(materialize)
     landed_tuples = landed.select(*EXPORT_COLUMNS)
-    cond = [tuples[c].eqNullSafe(landed_tuples[c]) for c in EXPORT_COLUMNS]
-    replayed_tuples = tuples.join(landed_tuples, cond, "left_semi")
+    # The landed events stream past the (small) batch tuples, which are the build side
+    # of the semi join, broadcast when small: the landed events are never shuffled whole.
+    cond = [landed_tuples[c].eqNullSafe(tuples[c]) for c in EXPORT_COLUMNS]
+    replayed_tuples = landed_tuples.join(tuples, cond, "left_semi").distinct()
     cond2 = [kept[c].eqNullSafe(replayed_tuples[c]) for c in EXPORT_COLUMNS]
     replayed = kept.join(replayed_tuples, cond2, "left_semi").groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("replayed_rows"))
