@@ -22,12 +22,15 @@ from __future__ import annotations
 
 import math
 import uuid
+from urllib.parse import unquote
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shoplake.session import materialize
+
 DEFAULT_TARGET_BYTES = 128 * 1024 * 1024
 
 # Lossless widenings accepted on append: (batch type, table type).
@@ -212,25 +215,56 @@ class TableStore:
         that, or when its files are exactly those the previous compaction wrote (merged
         files compress better than the fragments, so re-estimating from their size could
         ask for yet fewer files). The layout a compaction leaves is recorded in table
-        properties; any later write changes it. Partitioned tables are rewritten with
-        each partition's rows kept together.
+        properties; any later write changes it. In a partitioned table only the
+        partitions with too many files are rewritten; the others keep their files.
         """
         n_files, n_bytes = self.file_stats(name)
         wanted = max(1, math.ceil(n_bytes / max(1, target_bytes)))
         if n_files <= wanted + 1 or self._compacted_layout(name) == (n_files, n_bytes):
             return False
         parts = self.partition_columns(name)
-        current = self.read(name)
         if parts:
-            rewritten = current.repartition(wanted, *parts)
+            if not self._compact_partitions(name, parts, target_bytes):
+                return False
         else:
-            rewritten = current.repartition(wanted)
-        self.overwrite(rewritten, name, partition_by=parts)
+            self.overwrite(self.read(name).repartition(wanted), name)
         n_files, n_bytes = self.file_stats(name)
         self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ("
                        f"'compacted.files' = '{n_files}', 'compacted.bytes' = '{n_bytes}')")
         return True
 
+    def _compact_partitions(self, name: str, parts: list[str], target_bytes: int) -> bool:
+        """Rewrite only the partitions holding more than ``ceil(bytes / target) + 1`` files.
+
+        Files are grouped by their partition folder (the last path segments before the
+        file name), so no data is read to plan. The chosen partitions (a list bounded by
+        the partition count) become a partition filter, their rows are materialised in
+        the shared folder, and they replace just those partitions.
+        """
+        depth = len(parts)
+        folder = F.regexp_extract("path", r"((?:[^/]+/){%d})[^/]+$" % depth, 1)
+        stats = self.files(name).groupBy(folder.alias("spec")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum("length").alias("b"))
+        wanted = F.greatest(F.lit(1), F.ceil(F.col("b") / F.lit(max(1, target_bytes))))
+        specs = [r["spec"] for r in stats.where(F.col("n") > wanted + 1).collect()]
+        if not specs:
+            return False
+        types = {f.name: f.dataType for f in self.read(name).schema.fields}
+        cond = F.lit(False)
+        for spec in specs:
+            one = F.lit(True)
+            for piece in spec.strip("/").split("/"):
+                key, value = piece.split("=", 1)
+                value = unquote(value)
+                col = F.col(key)
+                one = one & (col.isNull() if value == "__HIVE_DEFAULT_PARTITION__"
+                             else col == F.lit(value).cast(types[key]))
+            cond = cond | one
+        subset = self.read(name).where(cond)
+        # The rows are read from the partitions they will replace: cut the lineage first.
+        self.overwrite_partitions(materialize(subset), name, parts)
+        return True
+
     def _compacted_layout(self, name: str) -> tuple[int, int] | None:
         props = {r["key"]: r["value"] for r in
                  self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}

@@ -95,3 +95,21 @@ def test_overwrite_partitions_touches_only_given(spark, store):
     store.overwrite(df, "pt", partition_by=["p"])
     store.overwrite_partitions(spark.createDataFrame([(9, "a")], "v int, p string"), "pt", ["p"])
     assert sorted(tuple(r) for r in store.read("pt").collect()) == [(2, "b"), (9, "a")]
+
+
+def test_compact_rewrites_only_fragmented_partitions(spark, store):
+    rows = spark.range(600).selectExpr("id AS k", "CAST(id % 3 AS STRING) AS p")
+    store.overwrite(rows.where("p = '0'").coalesce(1), "pt", partition_by=["p"])
+    for part in ("1", "2"):
+        store.append(rows.where(f"p = '{part}'").coalesce(1), "pt")
+    for _ in range(4):
+        store.append(rows.where("p = '2'").limit(10).coalesce(1), "pt")
+    files_before = {r.path for r in store.files("pt").collect()}
+    before = sorted(tuple(r) for r in store.read("pt").collect())
+    assert store.compact("pt", target_bytes=1 << 30)
+    files_after = {r.path for r in store.files("pt").collect()}
+    untouched = {f for f in files_before if "/p=2/" not in f}
+    assert untouched <= files_after
+    assert sum("/p=2/" in f for f in files_after) < sum("/p=2/" in f for f in files_before)
+    assert sorted(tuple(r) for r in store.read("pt").collect()) == before
+    assert not store.compact("pt", target_bytes=1 << 30)
