@@ -185,6 +185,15 @@ class TableStore:
             owner.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         return self.read(name)
 
+    def drop_partitions(self, name: str, column: str, values) -> None:
+        """Drop the partitions ``column = value`` of table ``name`` (those that exist)."""
+        if not self.exists(name):
+            return
+        for value in values:
+            literal = "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS "
+                           f"PARTITION ({column} = {literal})")
+
     # -- layout ------------------------------------------------------------------------
     def files(self, name: str) -> DataFrame:
         """One row per data file of the table: path and length in bytes.

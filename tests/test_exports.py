@@ -99,3 +99,25 @@ def test_quarantine_summary_matches_brute_force(spark, sf):
     for r in rows:
         assert r.file_quarantined == per_file_bad[r.file_name]
         assert r.file_loaded == per_file_good.get(r.file_name, 0)
+
+
+def test_restart_replaces_partial_file_even_when_it_loads_nothing(spark):
+    from pyspark.sql import functions as F
+    from shoplake.plans.silver import new_store
+    store = new_store(spark, "partial_test")
+    header = ("event_time,event_type,product_id,category_id,category_code,brand,price,"
+              "user_id,user_session")
+    # Made-up export whose only data line is bad: a reload yields no bronze rows.
+    lines = spark.createDataFrame([("2024-Jun-00001.csv", 1, header),
+                                   ("2024-Jun-00001.csv", 2, "2024-06-01 00:00:00 UTC,view,x")],
+                                  "file_name string, line_no bigint, line string")
+    # Rows a crashed earlier load left behind for that file, without a commit record.
+    stale = spark.createDataFrame(
+        [("2024-Jun-00001.csv", 9, None, "view", 1, 2, None, None, None, None, None)],
+        "file_name string, line_no bigint, event_time timestamp, event_type string, "
+        "product_id bigint, category_id bigint, category_code string, brand string, "
+        "price double, user_id bigint, user_session string")
+    store.overwrite_partitions(stale, bronze.CSV_BRONZE, ["file_name"])
+    out = bronze.load_exports(store, lines)
+    assert out.count() == 0
+    assert store.read(bronze.QUARANTINE).where(F.col("line_no") == 2).count() == 1
