@@ -357,3 +357,32 @@ def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(late).alias("late_rows"),
         F.max(delay).alias("max_delay_seconds"))
+
+
+def load_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per committed load into bronze: each export file (loaded file by file by
+    the restartable loader) and each delivery batch, with rows loaded, lines
+    quarantined and the commit time from the load logs."""
+    store = new_store(spark, "loads")
+    load_exports(store, event_lines(spark, folder), files_per_step=1)
+    seed_bronze(store, shop_events(spark, folder))
+    append_batches(store, event_batches(spark, folder))
+    file_rows = store.read(CSV_BRONZE).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("rows_loaded"))
+    file_bad = store.read(QUARANTINE).groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("lines_quarantined"))
+    files = store.committed(FILE_LOG).select(F.col("item").alias("file_name"), "committed_at") \
+        .join(file_rows, "file_name", "left").join(file_bad, "file_name", "left").select(
+            F.lit("export_file").alias("load_kind"), F.col("file_name").alias("load_id"),
+            F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+            F.coalesce("lines_quarantined", F.lit(0)).cast("bigint").alias("lines_quarantined"),
+            "committed_at")
+    batch_rows = store.read(BRONZE).where(F.col("batch_id").isNotNull()).groupBy(
+        F.col("batch_id").cast("string").alias("load_id")).agg(
+        F.count(F.lit(1)).alias("rows_loaded"))
+    batches = store.committed(BATCH_LOG).select(F.col("item").alias("load_id"), "committed_at") \
+        .join(batch_rows, "load_id", "left").select(
+            F.lit("batch").alias("load_kind"), "load_id",
+            F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),
+            F.lit(0).cast("bigint").alias("lines_quarantined"), "committed_at")
+    return files.unionByName(batches)

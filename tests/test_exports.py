@@ -121,3 +121,17 @@ def test_restart_replaces_partial_file_even_when_it_loads_nothing(spark):
     out = bronze.load_exports(store, lines)
     assert out.count() == 0
     assert store.read(bronze.QUARANTINE).where(F.col("line_no") == 2).count() == 1
+
+
+def test_load_history_accounts_for_every_row(spark, sf):
+    from shoplake.sources.parquet import event_batches
+    hist = bronze.load_history(spark, sf).collect()
+    good, bad = ingest(_lines(spark, sf))
+    files = [r for r in hist if r.load_kind == "export_file"]
+    assert sum(r.rows_loaded for r in files) == len(good)
+    assert sum(r.lines_quarantined for r in files) == len(bad)
+    batches = [r for r in hist if r.load_kind == "batch"]
+    chosen = bronze.latest_attempts(event_batches(spark, sf))
+    assert len(batches) == chosen.select("batch_id").distinct().count()
+    assert sum(r.rows_loaded for r in batches) == chosen.count()
+    assert all(r.committed_at is not None for r in hist)
