@@ -38,16 +38,6 @@ def flat_text(column) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def slices(offsets: np.ndarray, most_bytes: int):
-    """Cut values into runs (first, last) of about ``most_bytes``, one value at least."""
-    first, n = 0, len(offsets) - 1
-    while first < n:
-        last = int(np.searchsorted(offsets, offsets[first] + most_bytes, side="right")) - 1
-        last = min(n, max(last, first + 1))
-        yield first, last
-        first = last
-
-
 def mix(h: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values in place so that every output bit depends on every input bit."""
     h ^= h >> U64(30)
@@ -83,12 +73,11 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"], _POWERS["down"]
 
 
-#: Bytes that separate words when words are runs of non-space characters.
-SPACES = np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
-#: Bytes that separate words when words are runs of letters and digits; characters
-#: beyond ASCII count as letters.
-PUNCTUATION = np.array([b < 0x80 and not (48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122)
-                        for b in range(256)])
+#: Bytes of words that are runs of characters other than space.
+NOT_SPACE = ~np.isin(np.arange(256), [0x20, *range(0x09, 0x0E)])
+#: Bytes of words that are runs of letters and digits; characters beyond ASCII count too.
+LETTERS_DIGITS = np.array([b >= 0x80 or 48 <= b <= 57 or 65 <= b <= 90 or 97 <= b <= 122
+                           for b in range(256)])
 
 
 class Words:
@@ -98,17 +87,21 @@ class Words:
     the first word of text ``i`` (``first[-1]``: all words).
     """
 
-    def __init__(self, data: np.ndarray, offsets: np.ndarray, separators: np.ndarray):
+    def __init__(self, data: np.ndarray, offsets: np.ndarray, kinds: np.ndarray):
+        """``kinds`` gives each byte a kind; a word is a run of one kind other than 0."""
         self.data = data
-        inside = np.zeros(len(data) + 1, np.bool_)
-        np.take(~separators, data, out=inside[:-1])
-        begins = inside[:-1].copy()
-        begins[1:] &= ~inside[:-2]
-        ends = inside[:-1] & ~inside[1:]
+        kind = kinds[data].view(np.uint8)
+        n = len(data)
+        begins, ends = np.ones(n, np.bool_), np.ones(n, np.bool_)
+        np.not_equal(kind[1:], kind[:-1], out=begins[1:])
+        ends[:-1] = begins[1:]
         bounds = offsets[1:-1]
-        bounds = bounds[(bounds > 0) & (bounds < len(data))]
-        begins[bounds] = inside[bounds]
-        ends[bounds - 1] = inside[bounds - 1]
+        bounds = bounds[(bounds > 0) & (bounds < n)]
+        begins[bounds] = True
+        ends[bounds - 1] = True
+        inside = kind != 0
+        begins &= inside
+        ends &= inside
         self.start = np.flatnonzero(begins)
         self.end = np.flatnonzero(ends) + 1
         self.first = np.searchsorted(self.start, offsets)
@@ -170,6 +163,13 @@ def covered(starts: np.ndarray, width, total: int) -> np.ndarray:
     return np.cumsum(steps[:-1]) > 0
 
 
+def row_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 8 << 20):
+    """Cut an Arrow batch into parts with about ``most_bytes`` in one column."""
+    rows = max(1, int(batch.num_rows * most_bytes // max(1, batch.column(column).nbytes)))
+    for first in range(0, batch.num_rows, rows):
+        yield batch.slice(first, rows)
+
+
 def with_columns(df: DataFrame, source: str, added: dict[str, T.DataType], compute,
                  most_bytes: int = 8 << 20) -> DataFrame:
     """Add columns that ``compute`` makes from an Arrow array of column ``source``.
@@ -187,9 +187,7 @@ def with_columns(df: DataFrame, source: str, added: dict[str, T.DataType], compu
 
     def run(batches):
         for batch in batches:
-            rows = max(1, int(batch.num_rows * most_bytes // max(1, batch.column(at).nbytes)))
-            for first in range(0, batch.num_rows, rows):
-                part = batch.slice(first, rows)
+            for part in row_slices(batch, at, most_bytes):
                 columns = [part.column(i) for i in numbers] + compute(part.column(at))
                 yield pa.RecordBatch.from_arrays(columns, schema.fieldNames())
 

@@ -10,9 +10,9 @@ a lookahead of at most the longest vocabulary entry.
 from __future__ import annotations
 
 import base64
-import re
 from array import array
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shoplake.llm.arrays import with_columns
+from shoplake.llm.arrays import flat_text, with_columns
 
 #: Split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -179,47 +179,112 @@ class Transducer:
         return state, last, out
 
 
-# The same classes spelled out for characters up to U+024F, which the standard library's
-# faster matcher can then handle; other texts take the general pattern.
-_LETTERS, _NUMBERS, _SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼½¾", r"\t-\r \x85\xa0"
-_LATIN_SPLIT = re.compile(
-    f"'(?:s|t|re|ve|m|ll|d)| ?[{_LETTERS}]+| ?[{_NUMBERS}]+"
-    f"| ?[^{_SPACES}{_LETTERS}{_NUMBERS}]+|[{_SPACES}]+(?![^{_SPACES}])|[{_SPACES}]+").findall
-_BEYOND_LATIN = re.compile("[^\0-ɏ]").search
-_SPLIT = regex.compile(SPLIT_PATTERN).findall
+_LETTER, _NUMBER, _SPACE = 1, 2, 3
 
 
-def pieces(text: str) -> list[str]:
-    """All matches of ``SPLIT_PATTERN``, which together are the text."""
-    return _SPLIT(text) if _BEYOND_LATIN(text) else _LATIN_SPLIT(text)
+@lru_cache(maxsize=1)
+def _character_kinds() -> np.ndarray:
+    """Kind of every code point: letter, number, white space or (0) anything else."""
+    points = np.arange(0x110000, dtype=np.uint32)
+    points[0xD800:0xE000] = 0  # surrogates are no characters
+    every = points.tobytes().decode("utf-32-le")
+    kinds = np.zeros(len(every), np.uint8)
+    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start():run.end()] = kind
+    return kinds
+
+
+def piece_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Byte positions where the matches of ``SPLIT_PATTERN`` begin, in many texts at once.
+
+    ``data`` holds the texts' UTF-8 bytes and ``offsets`` where each begins and ends.
+    """
+    if not len(data):
+        return np.zeros(0, np.int64)
+    points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), np.uint32)
+    places = np.flatnonzero((data & 0xC0) != 0x80)
+    kinds = _character_kinds()[points]
+    n = len(points)
+    first = np.zeros(n + 1, np.bool_)
+    first[np.searchsorted(places, offsets)] = True
+    first[n] = True
+    start = np.ones(n, np.bool_)
+    np.not_equal(kinds[1:], kinds[:-1], out=start[1:])
+    start |= first[:n]
+    # White space before another character: its last one stands apart, and a blank joins
+    # what follows.
+    space = kinds == _SPACE
+    before_other = np.zeros(n, np.bool_)
+    before_other[:-1] = space[:-1] & ~space[1:] & ~first[1:n]
+    start |= before_other
+    joins = np.flatnonzero(before_other & (points == 32))
+    start[joins + 1] = False
+    # An English contraction is a piece of its own where an apostrophe begins one.
+    marks = np.flatnonzero((points == 39) & start)
+    if len(marks):
+        padded = np.concatenate((points, np.zeros(2, np.uint32)))
+        one, two = padded[marks + 1], padded[marks + 2]
+        one = np.where(first[marks + 1], 0, one)
+        two = np.where(first[np.minimum(marks + 2, n)], 0, two)
+        short = np.isin(one, [ord(c) for c in "stmd"])
+        long = np.zeros(len(marks), np.bool_)
+        for a, b in ("re", "ve", "ll"):
+            long |= (one == ord(a)) & (two == ord(b))
+        start[marks[short | long] + 1] = False
+        ends = np.concatenate((marks[short] + 2, marks[long & ~short] + 3))
+        start[ends[ends < n]] = True
+    return places[start]
 
 
 class PieceMemo(dict):
-    """Ids of pieces as bytes of 32-bit integers, remembered while there is room."""
+    """Ids of pieces as bytes of 32-bit integers, remembered while there is room.
 
-    def __init__(self, encode_piece, most: int = 400_000):
-        super().__init__()
-        self.encode_piece, self.most = encode_piece, most
+    ``encode_pieces`` takes distinct pieces (bytes) and returns the ids of each.
+    """
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = array("I", self.encode_piece(piece.encode("utf-8"))).tobytes()
-        if len(piece) <= 48:
-            if len(self) >= self.most:
-                self.clear()
-            self[piece] = ids
-        return ids
+    def __init__(self, encode_pieces, most: int = 500_000):
+        super().__init__()
+        self.encode_pieces, self.most = encode_pieces, most
 
+    def encode(self, column) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts of an Arrow column in a row, and where each text's begin and end.
 
-class Encoder:
-    """Whole texts to token ids."""
+        A null or empty text has none.
+        """
+        data, offsets = flat_text(column)
+        starts = piece_starts(data, offsets)
+        if not len(starts):
+            return np.zeros(0, np.uint32), np.zeros(len(offsets), np.int64)
+        bounds = np.append(starts, len(data))
+        found = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+        found = found.dictionary_encode()
+        distinct = found.dictionary.to_pylist()
+        codes = found.indices.to_numpy()
+        new = [piece for piece in distinct if piece not in self]
+        fresh = dict(zip(new, (array("I", ids).tobytes() for ids in self.encode_pieces(new))))
+        ids = [fresh[piece] if piece in fresh else self[piece] for piece in distinct]
+        if len(self) + len(fresh) > self.most:
+            self.clear()
+        self.update((piece, ids) for piece, ids in fresh.items() if len(piece) <= 48)
+
+        lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        begins = np.cumsum(lengths) - lengths
+        each = lengths[codes]
+        ends = np.cumsum(each)
+        places = np.repeat(begins[codes] - ends + each, each)
+        places += np.arange(len(places))
+        text_ends = np.concatenate(([0], ends))[np.searchsorted(starts, offsets)]
+        return np.frombuffer(b"".join(ids), np.uint32)[places], text_ends
+
+
+class Encoder(PieceMemo):
+    """Whole texts to token ids by the transducer."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.memo = PieceMemo(Transducer(ranks).encode_piece)
-
-    def encode(self, text: str | None) -> np.ndarray:
-        """Ids of a text as unsigned 32-bit integers; a null or empty text has none."""
-        ids = b"".join(map(self.memo.__getitem__, pieces(text))) if text else b""
-        return np.frombuffer(ids, np.uint32)
+        piece = Transducer(ranks).encode_piece
+        super().__init__(lambda new: map(piece, new))
 
 
 class Decoder:
@@ -289,7 +354,7 @@ def _built(kind, broadcast):
     return _BUILT[key]
 
 
-def read_rank_file(path: str) -> bytes:
+def read_vocabulary(path: str) -> bytes:
     """A vocabulary file on the machine that starts the job, checked to be small."""
     with open(path, "rb") as file:
         content = file.read(64 << 20)
@@ -298,38 +363,40 @@ def read_rank_file(path: str) -> bytes:
     return content
 
 
-def encode_texts(docs: DataFrame, rank_file: str, text: str = "text",
-                 out: str = "token_ids") -> DataFrame:
+def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids",
+                 decoded: str | None = None) -> DataFrame:
     """Add the token ids of each text as an array column.
 
-    Null and empty texts get an empty array. Texts of any length are encoded whole, and
-    other columns pass through. A column already named ``out`` is replaced. The rows keep
-    their partitions; nothing is shuffled.
+    With ``decoded`` the ids are also turned back into UTF-8 bytes in a column of that
+    name, to check or store beside them. Null and empty texts get an empty array. Texts
+    of any length are encoded whole; other columns pass through, but for those that have
+    the name of an added one. The rows keep their partitions; nothing is shuffled.
     """
-    ranks = docs.sparkSession.sparkContext.broadcast(read_rank_file(rank_file))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
 
     def encode(column):
-        encoder = _built(Encoder, ranks)
-        ids = [encoder.encode(value) for value in column.to_pylist()]
-        offsets = np.cumsum([0, *map(len, ids)], dtype=np.int32)
-        values = np.concatenate(ids).astype(np.int32) if ids else np.zeros(0, np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+        values, ends = _built(Encoder, ranks).encode(column)
+        arrays = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
+                                           pa.array(values.view(np.int32)))]
+        return arrays + ([_decoded(ranks, values, ends)] if decoded else [])
 
-    return with_columns(docs, text, {out: T.ArrayType(T.IntegerType())},
-                        lambda column: [encode(column)])
+    added = {ids: T.ArrayType(T.IntegerType())} | ({decoded: T.BinaryType()} if decoded else {})
+    return with_columns(docs, text, added, encode)
+
+
+def _decoded(ranks, values, ends):
+    decoder = _built(Decoder, ranks)
+    return pa.array([b"".join(decoder.decode(values[a:b])) for a, b in zip(ends, ends[1:])],
+                    pa.binary())
 
 
 def decode_ids(docs: DataFrame, rank_file: str, ids: str = "token_ids",
                out: str = "decoded") -> DataFrame:
     """Add the UTF-8 bytes that each array of token ids stands for; null gives none."""
-    ranks = docs.sparkSession.sparkContext.broadcast(read_rank_file(rank_file))
+    ranks = docs.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
 
     def decode(column):
-        decoder = _built(Decoder, ranks)
-        column = column.cast(pa.list_(pa.int32()))
-        offsets = column.offsets.to_numpy()
-        values = column.values.to_numpy(zero_copy_only=False)
-        return pa.array([b"".join(decoder.decode(values[a:b]))
-                         for a, b in zip(offsets, offsets[1:])], pa.binary())
-
-    return with_columns(docs, ids, {out: T.BinaryType()}, lambda column: [decode(column)])
+        column = column.cast(pa.list_(pa.int32())).fill_null([])
+        return [_decoded(ranks, column.values.to_numpy(), column.offsets.to_numpy())]
+
+    return with_columns(docs, ids, {out: T.BinaryType()}, decode)

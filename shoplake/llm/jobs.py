@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, token_files
+from shoplake.llm import bpe, contamination, language, quality, sharding, token_files
 from shoplake.session import run_dir
 from shoplake.sources.parquet import read_table
 
@@ -26,9 +26,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document, decode the ids again and return digests of both."""
     ranks = tokenizer_path("byte_bpe_50k.tiktoken")
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    encoded = bpe.encode_texts(docs, ranks).select("doc_id", "token_ids")
-    decoded = bpe.decode_ids(encoded, ranks)
-    return decoded.select(
+    return bpe.encode_texts(docs, ranks, decoded="decoded").select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
@@ -44,3 +42,46 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "start",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"))
+
+
+def _held_out() -> Column:
+    """The fifth of all documents whose labels no model sees."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document; 0.3 and more counts as good."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).where(~_held_out())
+    return quality.score_quality(docs, labels).select(
+        "doc_id", _held_out().alias("held_out"), "score",
+        (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
+    return language.predict_language(docs.drop("lang"), docs.where(~_held_out())).select(
+        "doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+
+
+def training_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight shards of equal row counts, each with the corpus's mixture of sources."""
+    text = F.coalesce("text", F.lit(""))
+    docs = read_table(spark, folder, "documents", ["doc_id", "source", "text"])
+    carry = [(F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32")]
+    shards = sharding.stratified_shards(docs, 8, carry=carry)
+    return shards.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard",
+                         F.col("slot").cast("long").alias("slot"),
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in a benchmark passage, and of which items."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    found = contamination.find_overlaps(docs, read_table(spark, folder, "benchmark"))
+    n_hit = contamination.hit_words("runs")
+    return found.select("doc_id", "n_words", n_hit.alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
+                        (n_hit > 0).alias("contaminated"), "longest_match")

@@ -16,7 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.bpe import PieceMemo, pieces, read_rank_file
+from shoplake.llm.arrays import row_slices
+from shoplake.llm.bpe import PieceMemo, read_vocabulary
 from shoplake.session import ship_code
 
 BLOCK = 512
@@ -125,33 +126,34 @@ class Page:
         return self._decode(0, self.blocks)[:self.n] if self.blocks else np.zeros(0, np.uint32)
 
 
-class LibraryEncoder:
+class LibraryEncoder(PieceMemo):
     """Encodes texts with the tokenizers library, each distinct piece of text once."""
 
     def __init__(self, definition: bytes):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_buffer(definition)
-        self.tokenizer.encode_special_tokens = True
-        self.memo = PieceMemo(None, most=800_000)
+        tokenizer = Tokenizer.from_buffer(definition)
+        tokenizer.encode_special_tokens = True
 
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        """Ids of each text, ``end_id`` after them; a null text has only that."""
-        memo, end = self.memo, np.array([end_id], np.uint32).tobytes()
-        split = [pieces(text) if text else [] for text in texts]
-        new = list({piece for found in split for piece in found if piece not in memo})
-        if len(memo) + len(new) > memo.most:
-            memo.clear()
-            new = list({piece for found in split for piece in found})
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        for piece, encoding in zip(new, encoded):
-            memo[piece] = np.array(encoding.ids, np.uint32).tobytes()
-        return [np.frombuffer(b"".join([*map(memo.__getitem__, found), end]), np.uint32)
-                for found in split]
+        def encode(new):
+            found = tokenizer.encode_batch_fast([piece.decode("utf-8") for piece in new],
+                                                add_special_tokens=False)
+            return (encoding.ids for encoding in found)
 
+        super().__init__(encode, most=1_000_000)
 
-_ENCODERS: dict = {}
+
+_ENCODERS: dict[bytes, LibraryEncoder] = {}
+
+
+def _library_encoder(definition: bytes) -> LibraryEncoder:
+    """The encoder of this Python worker, kept from task to task."""
+    key = definition[:64] + definition[-64:] + len(definition).to_bytes(8)
+    if key not in _ENCODERS:
+        _ENCODERS.clear()
+        _ENCODERS[key] = LibraryEncoder(definition)
+    return _ENCODERS[key]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int,
@@ -163,13 +165,11 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
     existing ``path`` is an error.
     """
     ship_code(docs.sparkSession)
-    definition = docs.sparkSession.sparkContext.broadcast(read_rank_file(tokenizer_file))
+    definition = docs.sparkSession.sparkContext.broadcast(read_vocabulary(tokenizer_file))
     kind = docs.schema[doc_id].dataType.simpleString()
 
     def write(batches):
-        encoder = _ENCODERS.get("encoder")
-        if encoder is None:
-            encoder = _ENCODERS["encoder"] = LibraryEncoder(definition.value)
+        encoder, end = _library_encoder(definition.value), np.array([end_id], np.uint32)
         file_no, page_no, before = TaskContext.get().partitionId(), 0, 0
         keys, ids, held = [], [], 0
 
@@ -190,13 +190,12 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: i
                 ("file_no", pa.int32()), ("page_no", pa.int32()), ("ids_before", pa.int64()),
                 ("n_ids", pa.int64()), ("doc_ids", pa.list_(batch.schema.field(0).type)),
                 ("doc_ends", pa.list_(pa.int64())), ("payload", pa.binary())])
-            for first in range(0, batch.num_rows, 256):
-                part = batch.slice(first, 256)
-                found = encoder.encode(part.column(1).to_pylist(), end_id)
-                for key, values in zip(part.column(0).to_pylist(), found):
+            for part in row_slices(batch, 1):
+                found, ends = encoder.encode(part.column(1))
+                for key, a, b in zip(part.column(0).to_pylist(), ends, ends[1:]):
                     keys.append(key)
-                    ids.append(values)
-                    held += len(values)
+                    ids += [np.concatenate((found[a:b], end))]
+                    held += len(ids[-1])
                     if held >= PAGE_IDS:
                         yield page()
         if ids:
