@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, contamination, language, quality, sharding, token_files
+from shoplake.llm import bpe, contamination, factors, language, quality, sharding, suffixes, token_files
 from shoplake.session import run_dir
 from shoplake.sources.parquet import read_table
 
@@ -85,3 +85,21 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
                         F.size("items").cast("long").alias("n_items"),
                         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
                         (n_hit > 0).alias("contaminated"), "longest_match")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of each document that an earlier document has already, in runs of 50 or more."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return suffixes.remove_repeats(docs, width=50).select(
+        "doc_id", n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document in runs of 13 or more that an earlier document has already."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return factors.remove_repeated_words(docs, width=13).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
