@@ -139,30 +139,6 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix(h)
 
 
-def window_starts(first: np.ndarray, width: int) -> np.ndarray:
-    """Positions at which a run of ``width`` values lies wholly inside one text."""
-    total = int(first[-1])
-    if total < width:
-        return np.zeros(0, np.int64)
-    inside = np.ones(total - width + 1, np.bool_)
-    for back in range(1, width):
-        bounds = first[1:-1] - back
-        inside[bounds[(bounds >= 0) & (bounds < len(inside))]] = False
-    # A bound is crossed only if the next text's words follow it, which the loop assumes;
-    # texts without words repeat a bound and change nothing.
-    return np.flatnonzero(inside)
-
-
-def covered(starts: np.ndarray, width, total: int) -> np.ndarray:
-    """Marks of the positions inside any run that begins at ``starts``."""
-    steps = np.zeros(total + 1, np.int32)
-    np.add.at(steps, starts, 1) if len(starts) < 64 else steps.__iadd__(
-        np.bincount(starts, minlength=total + 1).astype(np.int32))
-    ends = starts + width
-    steps -= np.bincount(ends, minlength=total + 1).astype(np.int32)
-    return np.cumsum(steps[:-1]) > 0
-
-
 def row_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 8 << 20):
     """Cut an Arrow batch into parts with about ``most_bytes`` in one column."""
     rows = max(1, int(batch.num_rows * most_bytes // max(1, batch.column(column).nbytes)))

@@ -21,6 +21,12 @@ from shoplake.session import ship_code
 REPLY = "_block long, kind int, bucket int, payload binary"
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """Sorted values without repeats."""
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])] if len(values) else values
+
+
 def sliding_minimum(values: np.ndarray, count: int) -> np.ndarray:
     """Smallest of each run of ``count`` neighbouring values."""
     width = 1
@@ -37,11 +43,11 @@ def picked_places(keys: np.ndarray, choices: int, usable: np.ndarray) -> np.ndar
     A window starts at every position of ``usable`` and chooses among ``choices`` keys,
     the first of equal ones.
     """
-    most = 1 << 20
+    most = 1 << 16
     if len(usable) > most:
         parts = [picked_places(keys[i:i + most + choices - 1], choices, usable[i:i + most]) + i
                  for i in range(0, len(usable), most)]
-        return np.unique(np.concatenate(parts))
+        return distinct(np.concatenate(parts))
     low = U64((1 << 21) - 1)
     keys = (keys & ~low) | np.arange(len(keys), dtype=np.uint64)
     chosen = (sliding_minimum(keys, choices)[:len(usable)] & low).astype(np.int64)[usable]
@@ -90,7 +96,7 @@ class Blocks:
 
         def send(table):
             block = table.column("_block")[0].as_py()
-            bucket, low, cuts = seed_buckets(np.unique(seeds_of(table)), buckets)
+            bucket, low, cuts = seed_buckets(seeds_of(table), buckets)
             return pa.table({"bucket": pa.array(bucket[cuts[:-1]], pa.int32()),
                              "_block": pa.array([block] * (len(cuts) - 1), pa.int64()),
                              "seeds": pa.array([low[a:b].tobytes() for a, b in zip(cuts, cuts[1:])],
@@ -99,7 +105,7 @@ class Blocks:
         def compare(table):
             parts = [np.frombuffer(s.as_py(), np.uint32) for s in table.column("seeds")]
             every = np.sort(np.concatenate(parts))
-            twice = np.append(np.unique(every[1:][every[1:] == every[:-1]]), np.uint32(0xFFFFFFFF))
+            twice = np.append(distinct(every[1:][every[1:] == every[:-1]]), np.uint32(0xFFFFFFFF))
             flags = [np.packbits(twice[np.searchsorted(twice, part)] == part).tobytes()
                      for part in parts]
             return pa.table({"_block": table.column("_block"), "kind": pa.array([0] * len(parts), pa.int32()),
@@ -110,9 +116,9 @@ class Blocks:
 
 
 def seed_buckets(seeds: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Order distinct seeds by bucket; returns buckets, 32-bit rests and the buckets' cuts."""
+    """Distinct seeds ordered by bucket; returns buckets, 32-bit rests and the buckets' cuts."""
     keys = (seeds >> U64(40)) % U64(buckets) << U64(32) | seeds & U64(0xFFFFFFFF)
-    keys = np.unique(keys)
+    keys = distinct(keys)
     bucket = (keys >> U64(32)).astype(np.int64)
     cuts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(keys) else np.zeros(0, np.int64)
     return bucket, keys.astype(np.uint32), np.append(cuts, len(keys)).astype(np.int64)

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.arrays import U64, flat_text
-from shoplake.llm.repeats import (REPLY, combine, in_several_texts, into_blocks, picked_places,
+from shoplake.llm.repeats import (REPLY, combine, distinct, in_several_texts, into_blocks, picked_places,
                                   replies_of, runs_of, shared_flags, whole_windows)
 
 _SEED = 16
-_SEGMENT = 1 << 20
+_SEGMENT = 1 << 16
 
 
 def merge_runs(words: np.ndarray, agree: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -34,49 +34,51 @@ def merge_runs(words: np.ndarray, agree: np.ndarray, bounds: np.ndarray) -> tupl
     flat = memoryview(np.ascontiguousarray(words).reshape(-1))
     agree, places, ends = agree.tolist(), bounds[:-1].tolist(), bounds[1:].tolist()
     leaves = 1 << max(0, (n_runs - 1).bit_length())
-    losers = [(0, -1)] * leaves
+    loser, loser_shares = [0] * leaves, [-1] * leaves
     order, shared = [], []
 
-    def play(a, known_a, b, known_b):
-        """The winner, what it shares with the last row taken, and the loser alike."""
-        if known_a > known_b:
-            return a, known_a, b, known_b
-        if known_b > known_a:
-            return b, known_b, a, known_a
-        if known_a < 0:
-            return a, -1, b, -1
-        i, x, y = known_a, places[a] * width, places[b] * width
-        while i < width and flat[x + i] == flat[y + i]:
-            i += 1
-        if i == width or flat[x + i] < flat[y + i]:
-            return a, known_a, b, i
-        return b, known_b, a, i
+    def agreement(a, b, known):
+        """How many words the next rows of two runs share, given that ``known`` do."""
+        x, y = places[a] * width, places[b] * width
+        while known < width and flat[x + known] == flat[y + known]:
+            known += 1
+        return known, known == width or flat[x + known] < flat[y + known]
 
     def first(node):
         if node >= leaves:
             run = node - leaves
             return run, 0 if run < n_runs and places[run] < ends[run] else -1
-        a, b = first(2 * node), first(2 * node + 1)
-        run, known, other, rest = play(*a, *b)
-        losers[node] = other, rest
-        return run, known
-
+        (a, known_a), (b, known_b) = first(2 * node), first(2 * node + 1)
+        if known_a == known_b == 0:
+            known, a_wins = agreement(a, b, 0)
+            loser[node], loser_shares[node] = (b, known) if a_wins else (a, known)
+            return (a if a_wins else b), 0
+        loser[node], loser_shares[node] = (a, known_a) if known_a < known_b else (b, known_b)
+        return (b, known_b) if known_a < known_b else (a, known_a)
+
+    # ``known``: leading words that the next row of ``run`` shares with the last one taken.
+    # Of two such rows the one that shares more comes first; only equal ones are compared.
     run, known = first(1)
     while known >= 0:
         place = places[run]
         order.append(place)
         shared.append(known)
-        places[run] = place = place + 1
+        place += 1
+        places[run] = place
         known = agree[place] if place < ends[run] else -1
         node = (leaves + run) >> 1
         while node:
-            other, rest = losers[node]
+            rest = loser_shares[node]
             if rest > known:
-                losers[node] = run, known
-                run, known = other, rest
-            elif rest == known and known >= 0:
-                run, known, *lost = play(run, known, other, rest)
-                losers[node] = tuple(lost)
+                loser_shares[node] = known
+                loser[node], run = run, loser[node]
+                known = rest
+            elif rest == known >= 0:
+                other = loser[node]
+                rest, stays = agreement(run, other, known)
+                loser_shares[node] = rest
+                if not stays:
+                    loser[node], run = run, other
             node >>= 1
     return np.array(order, np.int64), np.array(shared, np.int64)
 
@@ -99,7 +101,7 @@ class _Block:
     def _loads(self, first: int, count: int) -> np.ndarray:
         """The eight bytes from each position on as one number."""
         if not hasattr(self, "padded"):
-            self.padded = np.concatenate((self.data, np.zeros(32, np.uint8)))
+            self.padded = np.concatenate((self.data, np.zeros(self.width + 32, np.uint8)))
         return np.ndarray((count + 16,), "<u8", self.padded, first, (1,))
 
     def _places(self) -> np.ndarray:
@@ -117,7 +119,7 @@ class _Block:
             keys ^= keys >> U64(29)
             keys *= U64(0xBF58476D1CE4E5B9)
             found.append(picked_places(keys, self.before + 1, usable[first:first + count]) + first)
-        return np.unique(np.concatenate(found))
+        return distinct(np.concatenate(found))
 
     def suffixes(self, buckets: int, replies: dict) -> None:
         """Sort the suffixes at shared seeds by bucket and bytes; equal ones count once."""
