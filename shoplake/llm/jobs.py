@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, contamination, factors, language, quality, sharding, suffixes, token_files
+from shoplake.llm import bpe, contamination, factors, language, near_text, quality, sharding, suffixes, token_files
 from shoplake.session import run_dir
 from shoplake.sources.parquet import read_table
 
@@ -103,3 +103,10 @@ def repeated_words(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return factors.remove_repeated_words(docs, width=13).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate group of every document; the first document of each group is kept."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return near_text.near_duplicate_groups(docs, percent=75).withColumn(
+        "kept", F.col("doc_id") == F.col("component_id"))
