@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.arrays import LETTERS_DIGITS, Words, flat_text, with_columns
+from shoplake.llm.links import join_with_few
+from shoplake.session import materialize
 
 _BITS = 21
 _TOP = (1 << _BITS) - 1
@@ -220,5 +222,5 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id",
                   **options) -> DataFrame:
     """The documents that share no passage with the benchmark, columns unchanged."""
     found = find_overlaps(docs, benchmark, doc_id=doc_id, **options)
-    hit = found.where(F.size("runs") > 0).select(F.col("doc_id").alias("_hit"))
-    return docs.join(hit, docs[doc_id].eqNullSafe(hit["_hit"]), "left_anti")
+    hit = materialize(found.where(F.size("runs") > 0).select(F.col("doc_id").alias(doc_id)))
+    return join_with_few(docs, hit, doc_id, "left_anti").select(docs.columns)

@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, contamination, factors, language, near_text, quality, sharding, suffixes, token_files
+from shoplake.llm import bpe, contamination, factors, language, near_text, near_vectors, quality, sharding, suffixes, token_files
 from shoplake.session import run_dir
 from shoplake.sources.parquet import read_table
 
@@ -44,7 +44,7 @@ def token_file_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.crc32("ids").alias("ids_crc32"))
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """The fifth of all documents whose labels no model sees."""
     return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
 
@@ -52,17 +52,17 @@ def _held_out() -> Column:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document; 0.3 and more counts as good."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
-    labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).where(~_held_out())
+    labels = read_table(spark, folder, "labels", ["doc_id", "quality"]).where(~held_out())
     return quality.score_quality(docs, labels).select(
-        "doc_id", _held_out().alias("held_out"), "score",
+        "doc_id", held_out().alias("held_out"), "score",
         (F.col("score") >= 0.3).cast("int").alias("predicted"))
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     docs = read_table(spark, folder, "documents", ["doc_id", "text", "lang"])
-    return language.predict_language(docs.drop("lang"), docs.where(~_held_out())).select(
-        "doc_id", _held_out().alias("held_out"), "lang_pred", "score")
+    return language.predict_language(docs.drop("lang"), docs.where(~held_out())).select(
+        "doc_id", held_out().alias("held_out"), "lang_pred", "score")
 
 
 def training_shards(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,3 +110,10 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents", ["doc_id", "text"])
     return near_text.near_duplicate_groups(docs, percent=75).withColumn(
         "kept", F.col("doc_id") == F.col("component_id"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between embeddings of the same label; the first vector of each group is kept."""
+    vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"])
+    return near_vectors.linked_vectors(vectors, least=0.93).withColumn(
+        "kept", F.col("vec_id") == F.col("component_id"))
