@@ -6,6 +6,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -139,15 +140,23 @@ def window_hashes(values: np.ndarray, width: int) -> np.ndarray:
     return mix(h)
 
 
-def row_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 8 << 20):
-    """Cut an Arrow batch into parts with about ``most_bytes`` in one column."""
-    rows = max(1, int(batch.num_rows * most_bytes // max(1, batch.column(column).nbytes)))
-    for first in range(0, batch.num_rows, rows):
-        yield batch.slice(first, rows)
+def row_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 2 << 20):
+    """Cut an Arrow batch into parts with about ``most_bytes`` in one column, a row at least."""
+    values = batch.column(column)
+    if pa.types.is_string(values.type) or pa.types.is_binary(values.type):
+        sizes = pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False)
+    else:
+        sizes = np.full(len(values), values.nbytes // max(1, len(values)) + 1)
+    ends, first = np.cumsum(sizes, dtype=np.int64), 0
+    while first < len(ends):
+        before = ends[first - 1] if first else 0
+        last = max(first + 1, int(np.searchsorted(ends, before + most_bytes, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
 
 
 def with_columns(df: DataFrame, source: str, added: dict[str, T.DataType], compute,
-                 most_bytes: int = 8 << 20) -> DataFrame:
+                 most_bytes: int = 2 << 20) -> DataFrame:
     """Add columns that ``compute`` makes from an Arrow array of column ``source``.
 
     Rows go through in slices of about ``most_bytes`` of that column, one row at least,
