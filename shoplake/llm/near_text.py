@@ -19,12 +19,12 @@ from shoplake.session import materialize
 
 SHINGLE, SKETCH = 5, 96
 #: Retained hashes with an inverted list. Two documents as similar as asked for share most.
-LISTED = 24
+LISTED = 48
 #: Longer lists belong to passages that many documents share, or to large groups of copies.
 LONG_LIST = 40
-#: A document with this many hashes in long lists is also listed by combinations.
-FEW_OWN = 6
-COMBINATIONS, COMBINED = 24, 3
+#: Documents with half their listed hashes in long lists are listed by combinations instead:
+#: so many lists, each of so many hashes at once.
+COMBINATIONS, COMBINED = 160, 10
 _HUB_GROUP = 256
 
 
@@ -43,22 +43,26 @@ def shingle_sets(column) -> list[np.ndarray]:
     return sets
 
 
-def _combinations(values: np.ndarray) -> np.ndarray:
-    """Hashes of a few of a set's smallest values, each value from another part of the set."""
-    slots = COMBINATIONS * COMBINED
-    least = np.zeros(slots, np.uint64)
-    slot = (values % U64(slots)).astype(np.int64)
-    least[slot[::-1]] = values[::-1]  # the smallest of a slot is written last
-    h = np.arange(1, COMBINATIONS + 1, dtype=np.uint64)
-    for part in least.reshape(COMBINED, COMBINATIONS):
-        h = mix(h * U64(0xD6E8FEB86659FD93) + part)
-    return h
+def _combinations(sketches: list[np.ndarray]) -> np.ndarray:
+    """For each sketch, hashes of ``COMBINED`` of its values, drawn alike for all sketches.
+
+    Two sketches draw the same value with the chance of their similarity, so only very
+    similar ones have a combination in common.
+    """
+    factors = mix(np.arange(1, COMBINATIONS * COMBINED + 1, dtype=np.uint64)) | U64(1)
+    out = np.empty((len(sketches), COMBINATIONS), np.uint64)
+    for i, values in enumerate(sketches):
+        drawn = np.min(factors[:, None] * values, axis=1).reshape(COMBINED, COMBINATIONS)
+        h = np.arange(1, COMBINATIONS + 1, dtype=np.uint64)
+        for part in drawn:
+            h = mix(h * U64(0xD6E8FEB86659FD93) + part)
+        out[i] = h
+    return out
 
 
 def sketches(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Replace the text by ``n_shingles``, ``same`` (equal for equal sets), ``sketch`` and
-    ``combinations``."""
-    longs = T.ArrayType(T.LongType())
+    """Replace the text by ``n_shingles``, ``same`` (equal for equal sets) and
+    ``sketch``."""
 
     def lists(values):
         ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
@@ -69,10 +73,10 @@ def sketches(docs: DataFrame, text: str = "text") -> DataFrame:
         sets = shingle_sets(column)
         same = [np.array([s.sum(), mix(s.copy()).sum()], np.uint64).tobytes() for s in sets]
         return [pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()),
-                lists([s[:SKETCH] for s in sets]), lists([_combinations(s) for s in sets])]
+                lists([s[:SKETCH] for s in sets])]
 
     return with_columns(docs, text, {"n_shingles": T.LongType(), "same": T.BinaryType(),
-                                     "sketch": longs, "combinations": longs}, compute).drop(text)
+                                     "sketch": T.ArrayType(T.LongType())}, compute).drop(text)
 
 
 def _candidates(one_each: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -80,16 +84,23 @@ def _candidates(one_each: DataFrame) -> tuple[DataFrame, DataFrame]:
     listed = one_each.select("id", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
     long = materialize(listed.groupBy("value").agg(F.count("*").alias("n"))
                        .where(F.col("n") > LONG_LIST).select("value"))
-    common = materialize(join_with_few(listed, long, "value").groupBy("id")
-                         .agg(F.count("*").alias("common")).where(F.col("common") > FEW_OWN))
+    common = join_with_few(listed, long, "value").groupBy("id").agg(F.count("*").alias("common"))
+    common = materialize(common)
     by_value = join_with_few(listed, long, "value", "left_anti")
     pairs = _pairs(by_value.groupBy("value").agg(F.collect_list("id").alias("ids")))
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where("shared > 2").select("a", "b")
+    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where("shared > 1").select("a", "b")
 
     # Documents made mostly of what many others have too: lists by several hashes at once.
-    combined = join_with_few(one_each.select("id", "combinations"), common, "id").select(
-        "id", "common", F.explode("combinations").alias("value"))
-    combined = materialize(combined)
+    def combine(column):
+        flat, ends = column.flatten().to_numpy().view(np.uint64), column.value_lengths().to_numpy().cumsum()
+        values = _combinations(np.split(flat, ends[:-1])).reshape(-1).view(np.int64)
+        ends = np.arange(len(column) + 1, dtype=np.int32) * COMBINATIONS
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(values))]
+
+    mostly_common = join_with_few(one_each.select("id", "sketch"), common, "id").where(
+        F.col("common") * 2 >= F.least(F.size("sketch"), F.lit(LISTED)))
+    combined = with_columns(mostly_common, "sketch", {"values": T.ArrayType(T.LongType())}, combine)
+    combined = materialize(combined.select("id", "common", F.explode("values").alias("value")))
     sizes = combined.groupBy("value").agg(
         F.count("*").alias("n"), F.max(F.struct("common", "id"))["id"].alias("leader")).where("n > 1")
     combined = combined.join(sizes, "value")
