@@ -7,13 +7,10 @@ stages to the ``documents`` table of a folder.
 
 from __future__ import annotations
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from shoplake.llm import bpe, contamination, near_text, quality, suffixes
-from shoplake.llm.arrays import with_columns
 from shoplake.llm.jobs import held_out, tokenizer_path
 from shoplake.llm.links import join_with_few
 from shoplake.session import materialize, run_dir
@@ -43,15 +40,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has already; characters cut in part go whole."""
-    def decode(column):
-        return [pa.array([None if v is None else v.decode("utf-8", "ignore") for v in column.to_pylist()],
-                         pa.string())]
-
-    cut = with_columns(suffixes.remove_repeats(docs), "kept", {"rest": T.StringType()}, decode)
-    changed = F.size("removed") > 0
-    return cut.withColumns({"text": F.when(changed, F.col("rest")).otherwise(F.col("text")),
-                            "n_chars": F.when(changed, F.char_length("rest")).otherwise(F.col("n_chars"))
-                            .cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
+    cut = suffixes.remove_repeats(docs, whole_characters=True)
+    changed, rest = F.size("removed") > 0, F.col("kept").cast("string")
+    return cut.withColumns({
+        "text": F.when(changed, rest).otherwise(F.col("text")),
+        "n_chars": F.when(changed, F.char_length(rest)).otherwise(F.col("n_chars"))
+        .cast(docs.schema["n_chars"].dataType)}).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

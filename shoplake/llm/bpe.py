@@ -64,7 +64,7 @@ class Transducer:
     again as needed, which never changes a result.
     """
 
-    def __init__(self, ranks: dict[bytes, int], most_states: int = 300_000):
+    def __init__(self, ranks: dict[bytes, int], most_states: int = 200_000):
         self.ranks = ranks
         self.most_states = most_states
         self.tokens = {rank: token for token, rank in ranks.items()}
@@ -105,7 +105,7 @@ class Transducer:
 
     def _may_follow(self, left: int, right: int) -> bool:
         """Whether merging keeps ``right`` as it is directly after ``left`` (-1: nothing)."""
-        if len(self.follows) > 1_000_000:
+        if len(self.follows) > 2 * self.most_states:
             self.follows.clear()
         after = self._edge(self.tokens[right], False)
         before = self._edge(self.tokens[left], True) if left >= 0 else [(b"", 1 << 60)]
@@ -155,8 +155,10 @@ class Transducer:
         whole = self.ranks.get(piece)
         if whole is not None:
             return [whole]
-        if len(self.states) + len(self.heads) > self.most_states:
+        if len(self.states) > self.most_states:
             self._reset()
+        if 2 * len(self.heads) > self.most_states:
+            self.heads.clear()
         head = self.heads.get(piece[:_HEAD])
         if head is None:
             head = self.heads[piece[:_HEAD]] = self._run(self.start, -1, (), piece[:_HEAD])
@@ -243,7 +245,7 @@ class PieceMemo(dict):
     ``encode_pieces`` takes distinct pieces (bytes) and returns the ids of each.
     """
 
-    def __init__(self, encode_pieces, most: int = 500_000):
+    def __init__(self, encode_pieces, most: int = 300_000):
         super().__init__()
         self.encode_pieces, self.most = encode_pieces, most
 

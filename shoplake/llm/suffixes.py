@@ -239,14 +239,24 @@ def _covered_windows(rows, ids, order, shared, width: int) -> np.ndarray:
     return out
 
 
-def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def _grown_to_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Marks of all bytes of each UTF-8 character that has a marked byte."""
+    first = np.flatnonzero((data & 0xC0) != 0x80)
+    if not len(first):
+        return gone
+    return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data))))
+
+
+def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", text: str = "text",
+                   whole_characters: bool = False) -> DataFrame:
     """Cut every ``width``-byte string that also starts in a document with a smaller id.
 
     Adds ``removed``, the cut byte ranges (``first`` to before ``last``), and ``kept``,
     the remaining bytes; all strings are judged on the texts as given. ``doc_id`` is an
     integer column. Null, empty and shorter texts lose nothing. Rows that share an id do
     not count as earlier than each other. Other columns pass through. ``width`` is 24 to
-    79 bytes.
+    79 bytes. With ``whole_characters`` a character that is cut in part goes whole, so
+    that ``kept`` stays valid UTF-8.
 
     The suffixes around one seed meet in one task, each distinct one once per block.
     """
@@ -310,6 +320,8 @@ def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", tex
                 np.add.at(steps, starts, 1)
                 np.add.at(steps, starts + width, -1)
         gone = np.cumsum(steps[:-1]) > 0
+        if whole_characters:
+            gone = _grown_to_characters(gone, block.data)
         begins, ends = runs_of(gone, block.offsets)
         owner = np.searchsorted(block.offsets, begins, side="right") - 1
         removed = [[] for _ in block.ids]
