@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 from functools import lru_cache
 
 import numpy as np
@@ -15,6 +16,21 @@ from shoplake.session import ship_code
 U64 = np.uint64
 
 
+_KEPT: dict = {}
+
+
+def kept(key, build):
+    """What ``build`` makes, kept by the Python worker from task to task.
+
+    Only the latest key is kept: a worker that goes on to other work gives the memory back.
+    """
+    if key not in _KEPT:
+        _KEPT.clear()
+        gc.collect()
+        _KEPT[key] = build()
+    return _KEPT[key]
+
+
 def flat_text(column) -> tuple[np.ndarray, np.ndarray]:
     """All values of an Arrow string or binary column as one byte array plus offsets.
 

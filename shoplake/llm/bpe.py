@@ -10,6 +10,7 @@ a lookahead of at most the longest vocabulary entry.
 from __future__ import annotations
 
 import base64
+import zlib
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from shoplake.llm.arrays import flat_text, with_columns
+from shoplake.llm.arrays import flat_text, kept, with_columns
 
 #: Split pattern of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -344,16 +345,13 @@ class Decoder:
         yield self.finish()
 
 
-#: Built encoders and decoders of a Python worker, by the broadcast they came from.
-_BUILT: dict = {}
+def _coder(broadcast) -> tuple[Encoder, Decoder]:
+    """Encoder and decoder of a broadcast vocabulary file."""
+    def build():
+        ranks = parse_ranks(broadcast.value.splitlines())
+        return Encoder(ranks), Decoder(ranks)
 
-
-def _built(kind, broadcast):
-    key = (kind, broadcast._path or id(broadcast))
-    if key not in _BUILT:
-        _BUILT.clear() if len(_BUILT) > 3 else None
-        _BUILT[key] = kind(parse_ranks(broadcast.value.splitlines()))
-    return _BUILT[key]
+    return kept(("vocabulary", zlib.crc32(broadcast.value)), build)
 
 
 def read_vocabulary(path: str) -> bytes:
@@ -377,7 +375,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str =
     ranks = docs.sparkSession.sparkContext.broadcast(read_vocabulary(rank_file))
 
     def encode(column):
-        values, ends = _built(Encoder, ranks).encode(column)
+        values, ends = _coder(ranks)[0].encode(column)
         arrays = [pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
                                            pa.array(values.view(np.int32)))]
         return arrays + ([_decoded(ranks, values, ends)] if decoded else [])
@@ -387,7 +385,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str =
 
 
 def _decoded(ranks, values, ends):
-    decoder = _built(Decoder, ranks)
+    decoder = _coder(ranks)[1]
     return pa.array([b"".join(decoder.decode(values[a:b])) for a, b in zip(ends, ends[1:])],
                     pa.binary())
 

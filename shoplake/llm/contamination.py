@@ -7,13 +7,15 @@ neighbouring matches of one item are joined to the longest verbatim matches.
 
 from __future__ import annotations
 
+import uuid
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.arrays import LETTERS_DIGITS, Words, flat_text, with_columns
+from shoplake.llm.arrays import LETTERS_DIGITS, Words, flat_text, kept, with_columns
 from shoplake.llm.links import join_with_few
 from shoplake.session import materialize
 
@@ -148,16 +150,10 @@ def _overlaps(column, passages: Passages) -> list:
             pa.array(longest)]
 
 
-_INDEXES: dict = {}
-
-
 def _index(broadcast) -> Passages:
-    """The passages of a broadcast part, kept by the Python worker from task to task."""
+    """The passages of a broadcast part of the benchmark."""
     items, width, key = broadcast.value
-    if key not in _INDEXES:
-        _INDEXES.clear()
-        _INDEXES[key] = Passages(items, width)
-    return _INDEXES[key]
+    return kept(("passages", key), lambda: Passages(items, width))
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = 10, doc_id: str = "doc_id",
@@ -176,8 +172,6 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = 10, doc_id
     than one part, every part has its own pass over the documents, and the passes are
     joined by ``doc_id``.
     """
-    import uuid
-
     spark = docs.sparkSession
     items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("body"))
     size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0

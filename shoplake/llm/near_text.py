@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.arrays import NOT_SPACE, U64, Words, flat_text, mix, window_hashes, with_columns
+from shoplake.llm.arrays import NOT_SPACE, U64, Words, flat_text, kept, mix, window_hashes, with_columns
 from shoplake.llm.links import connected_components, join_with_few
 from shoplake.session import materialize
 
@@ -30,6 +30,7 @@ _HUB_GROUP = 256
 
 def shingle_sets(column) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each text; fewer words than a shingle are one."""
+    kept("shingles", dict)
     words = Words(*flat_text(column), NOT_SPACE)
     hashes = words.hashes(fold_case=True)
     shingles = window_hashes(hashes, SHINGLE)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.arrays import Words, flat_text, mix, row_slices, with_columns
+from shoplake.llm.arrays import Words, flat_text, kept, mix, row_slices, with_columns
 from shoplake.session import ship_code
 
 #: Word vectors: words share these many rows by hash.
@@ -62,7 +62,7 @@ def word_vectors(docs: DataFrame, text: str = "text") -> np.ndarray:
     slabs = 16
 
     def gather(batches):
-        index, total = index_vectors(), np.zeros((ROWS, DIMENSIONS))
+        index, total = kept("index vectors", index_vectors), np.zeros((ROWS, DIMENSIONS))
         counts = np.zeros(ROWS)
         for batch in batches:
             for part in row_slices(batch, 0):

@@ -9,6 +9,7 @@ page lists where each block starts, so that one block can be read alone.
 from __future__ import annotations
 
 import os
+import zlib
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import row_slices
+from shoplake.llm.arrays import kept, row_slices
 from shoplake.llm.bpe import PieceMemo, read_vocabulary
 from shoplake.session import ship_code
 
@@ -144,16 +145,8 @@ class LibraryEncoder(PieceMemo):
         super().__init__(encode, most=1_000_000)
 
 
-_ENCODERS: dict[bytes, LibraryEncoder] = {}
-
-
 def _library_encoder(definition: bytes) -> LibraryEncoder:
-    """The encoder of this Python worker, kept from task to task."""
-    key = definition[:64] + definition[-64:] + len(definition).to_bytes(8)
-    if key not in _ENCODERS:
-        _ENCODERS.clear()
-        _ENCODERS[key] = LibraryEncoder(definition)
-    return _ENCODERS[key]
+    return kept(("tokenizer", zlib.crc32(definition)), lambda: LibraryEncoder(definition))
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, path: str, end_id: int,
