@@ -81,7 +81,7 @@ def sketches(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _candidates(one_each: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs that meet in inverted lists, and the long lists of combinations."""
+    """Pairs that meet in inverted lists, and the lists of combinations."""
     listed = one_each.select("id", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
     long = materialize(listed.groupBy("value").agg(F.count("*").alias("n"))
                        .where(F.col("n") > LONG_LIST).select("value"))
@@ -104,12 +104,11 @@ def _candidates(one_each: DataFrame) -> tuple[DataFrame, DataFrame]:
     combined = materialize(combined.select("id", "common", F.explode("values").alias("value")))
     sizes = combined.groupBy("value").agg(
         F.count("*").alias("n"), F.max(F.struct("common", "id"))["id"].alias("leader")).where("n > 1")
-    combined = combined.join(sizes, "value")
-    small = _pairs(combined.where(F.col("n") <= LONG_LIST).groupBy("value")
-                   .agg(F.collect_list("id").alias("ids")))
-    large = combined.where(F.col("n") > LONG_LIST).select("value", "id", "leader")
-    stars = large.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-    return pairs.union(small).union(stars).where("a < b").distinct(), large
+    # Each member meets its list's most typical one; a group of copies is held together by
+    # as many pairs as it has members. What that leaves apart is compared later.
+    combined = combined.join(sizes, "value").select("value", "id", "leader")
+    stars = combined.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+    return pairs.union(stars).where("a < b").distinct(), combined
 
 
 def _pairs(lists: DataFrame) -> DataFrame:
@@ -206,20 +205,23 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
                          .join(classes, ["n_shingles", "same"]).where("id <> first_id").select("id"))
     one_each = join_with_few(known.where("n_shingles > 0"), copies, "id", "left_anti")
 
-    candidates, large = _candidates(one_each)
+    candidates, lists = _candidates(one_each)
     likely = materialize(_likely(candidates, one_each, least))
     # First each document with its most similar partner, then what that leaves apart.
     best = likely.groupBy("b").agg(F.max(F.struct("estimate", "a"))["a"].alias("a")).select("a", "b")
     links = materialize(_confirmed(best, docs, percent))
     links = _joined(links, likely.join(best, ["a", "b"], "left_anti").select("a", "b"), docs, percent)
-    # Members of long lists that the list's most typical one did not bring together.
-    groups = connected_components(links)
-    large = materialize(large.join(groups.toDF("id", "group"), "id", "left")
-                        .select("value", "id", "leader", F.coalesce("group", "id").alias("group")))
-    leading = large.where("id = leader").select("value", F.col("group").alias("main"))
-    apart = large.join(leading, "value").where("group <> main").select(
-        "value", F.col("id").alias("x"), F.col("group").alias("group_x"))
-    rest = apart.join(large, "value").where("group <> group_x").select(
+    # Members of a list that its most typical one did not bring together are compared with
+    # all others of about their size.
+    groups = connected_components(links).toDF("id", "group")
+    sizes = one_each.select("id", F.col("n_shingles").alias("n"))
+    lists = materialize(lists.join(groups, "id", "left").join(sizes, "id")
+                        .select("value", "id", "leader", "n", F.coalesce("group", "id").alias("group")))
+    leading = lists.where("id = leader").select("value", F.col("group").alias("main"))
+    apart = lists.join(leading, "value").where("group <> main").select(
+        "value", F.col("id").alias("x"), F.col("group").alias("group_x"), F.col("n").alias("n_x"))
+    alike = F.least("n", "n_x") * 100 >= F.greatest("n", "n_x") * percent
+    rest = apart.join(lists, "value").where((F.col("group") != F.col("group_x")) & alike).select(
         F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
     rest = materialize(_likely(rest, one_each, least).select("a", "b"))
     links = _joined(links, rest, docs, percent)
