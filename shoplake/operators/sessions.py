@@ -76,9 +76,9 @@ def conversion_funnel_by_category(events: DataFrame) -> DataFrame:
     t = F.col("event_type")
     per = events.where(F.col("user_session").isNotNull()).groupBy(
         "category_id", "user_session").agg(
-        F.max((t == VIEW).cast("int")).alias("v"),
-        F.max((t == CART).cast("int")).alias("c"),
-        F.max((t == PURCHASE).cast("int")).alias("p"))
+        F.max(t.eqNullSafe(VIEW).cast("int")).alias("v"),
+        F.max(t.eqNullSafe(CART).cast("int")).alias("c"),
+        F.max(t.eqNullSafe(PURCHASE).cast("int")).alias("p"))
     out = per.groupBy("category_id").agg(
         F.sum("v").cast("bigint").alias("viewed"), F.sum("c").cast("bigint").alias("carted"),
         F.sum("p").cast("bigint").alias("purchased"))

@@ -18,12 +18,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shoplake.functions.events import BRONZE_COLUMNS, EVENT_KEY, EXPORT_COLUMNS
 from shoplake.functions.timeutils import utc_month, whole_seconds_between, utc_date
 from shoplake.operators.quality import duplicate_keys, event_flags, exact_duplicates, null_profile
 from shoplake.operators.rows import first_per_key, take_batch
-from shoplake.operators.tables import DEFAULT_TARGET_BYTES, TableStore
+from shoplake.operators.tables import DEFAULT_TARGET_BYTES, TableStore, check_compatible
 from shoplake.plans.silver import new_store
 from shoplake.sources.export_lines import (
     EXPORT_GLOB, classify, good_rows, infer_types, matching_files, quarantine_rows,
@@ -136,6 +137,11 @@ def append_batches(store: TableStore, batches: DataFrame, bronze: str = BRONZE,
     checked against the bronze schema (by name and type) and rejected whole on a
     mismatch. All pending batches go in one append job, then their ids are logged.
     """
+    expected = {f.name: f for f in store.read(bronze).schema.fields} if store.exists(bronze) else {}
+    delivery = {"batch_id", "attempt", "row_no", "loaded_at"}
+    check_compatible(T.StructType([f for f in batches.schema.fields if f.name not in delivery]),
+                     T.StructType([expected[c] for c in EXPORT_COLUMNS if c in expected])
+                     if expected else batches.select(*EXPORT_COLUMNS).schema)
     chosen = latest_attempts(batches)
     # The pending ids are materialised (a reliable checkpoint in the shared folder) so
     # that the log records exactly the batches this append wrote, not a re-evaluation

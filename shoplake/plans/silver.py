@@ -39,12 +39,13 @@ def build_silver(store: TableStore, events: DataFrame, silver: str = SILVER_TABL
     """Aggregate per-user features from ``events`` and publish them as ``silver``.
 
     The write replaces the table through staging, so a failed run leaves the previous
-    silver rows in place. Returns the saved table and its quality report (``n_users``
+    silver rows in place. Returns the saved table and its saved quality report (``n_users``
     and one NULL count per column); the checks only report and never block publishing.
     """
     features = user_features(events)
     table = store.overwrite(features, silver, replace_schema=True)
-    return SilverBuild(table=table, report=quality_report(table, "n_users"))
+    report = store.overwrite(quality_report(table, "n_users"), f"{silver}_quality", replace_schema=True)
+    return SilverBuild(table=table, report=report)
 
 
 def preview(spark: SparkSession, table: str, n: int = 10) -> DataFrame:

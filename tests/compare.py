@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 
 TABLES = ("shop_events", "event_lines", "event_batches", "category_tree")
 
 
+def data_dir(scale: str = "sf0.01") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")

@@ -2,7 +2,7 @@
 
 from itertools import combinations
 
-from compare import duck
+from compare import data_dir, duck
 from shoplake.operators.models import purchase_propensity
 from shoplake.plans import models, reports
 
@@ -37,7 +37,6 @@ def test_segments_cover_every_user_once(spark, sf):
 
 def test_propensity_beats_chance_on_held_out_users(spark):
     # Scored at sf0.1: about 1,900 held-out users, enough for the AUC to be stable.
-    from conftest import data_dir
     from shoplake.plans.reports import cleaned
     scores, auc = purchase_propensity(cleaned(spark, data_dir("sf0.1"), ["price"]))
     rows = scores.collect()
