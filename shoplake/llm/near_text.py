@@ -185,6 +185,29 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     return sets.groupBy("hub", "part").applyInArrow(compare, schema)
 
 
+def _shingle_spread(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """How many shingles of each member are its ``own``, and how many only a ``few`` have.
+
+    The rest are in more than ``LONG_LIST`` members. Two members can share no more than the
+    smaller of their numbers of either kind, which rules out most pairs without comparing.
+    """
+
+    def compute(column):
+        sets = shingle_sets(column)
+        ends = np.cumsum([0, *map(len, sets)], dtype=np.int32)
+        flat = np.concatenate([*sets, np.zeros(0, np.uint64)])
+        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))]
+
+    texts = join_with_few(docs, materialize(members.select("id").distinct()), "id")
+    sets = with_columns(texts, "text", {"shingles": T.ArrayType(T.LongType())}, compute)
+    shingles = sets.select("id", F.explode("shingles").alias("shingle"))
+    counted = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+                          .where(F.col("n") <= LONG_LIST))
+    own = counted.where("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+    few = join_with_few(shingles, materialize(counted.where("n > 1").select("shingle")), "shingle")
+    return own.join(few.groupBy("id").agg(F.count("*").alias("few")), "id", "full")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """Component of each document under links of at least ``percent`` % shingle overlap.
@@ -212,17 +235,31 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     links = materialize(_confirmed(best, docs, percent))
     links = _joined(links, likely.join(best, ["a", "b"], "left_anti").select("a", "b"), docs, percent)
     # Members of a list that its most typical one did not bring together are compared with
-    # all others of about their size.
+    # all others that have enough in common with anyone.
     groups = connected_components(links).toDF("id", "group")
     sizes = one_each.select("id", F.col("n_shingles").alias("n"))
     lists = materialize(lists.join(groups, "id", "left").join(sizes, "id")
                         .select("value", "id", "leader", "n", F.coalesce("group", "id").alias("group")))
-    leading = lists.where("id = leader").select("value", F.col("group").alias("main"))
-    apart = lists.join(leading, "value").where("group <> main").select(
-        "value", F.col("id").alias("x"), F.col("group").alias("group_x"), F.col("n").alias("n_x"))
+    lists = lists.join(lists.where("id = leader").select("value", F.col("group").alias("main")), "value")
+    unsettled = lists.where("group <> main").select("value").distinct()
+    members = materialize(lists.join(unsettled, "value", "left_semi"))
+    repeated = known.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1")
+    spread = _shingle_spread(docs, members).join(repeated, "id", "full")
+    own, few = F.coalesce("own", F.lit(0)), F.coalesce("few", F.lit(0))
+    members = materialize(members.join(spread, "id", "left").select(
+        "value", "id", "group", "main", "n",
+        F.when(F.col("rows").isNull(), few).otherwise(F.col("n")).alias("few"),
+        F.when(F.col("rows").isNull(), F.col("n") - own - few).otherwise(F.col("n")).alias("many")))
+    # Sets of n and m shingles are similar enough with percent / (100 + percent) of n + m in common.
+    smallest = members.groupBy("value").agg(F.min("n").alias("smallest"))
+    apart = members.where("group <> main").join(smallest, "value").where(
+        (F.col("many") + F.col("few")) * (100 + percent) >= percent * (F.col("n") + F.col("smallest")))
+    apart = apart.select("value", *(F.col(c).alias(f"{c}_x") for c in ("id", "group", "n", "few", "many")))
+    in_common = F.least("many", "many_x") + F.least("few", "few_x")
+    enough = in_common * (100 + percent) >= percent * (F.col("n") + F.col("n_x"))
     alike = F.least("n", "n_x") * 100 >= F.greatest("n", "n_x") * percent
-    rest = apart.join(lists, "value").where((F.col("group") != F.col("group_x")) & alike).select(
-        F.least("x", "id").alias("a"), F.greatest("x", "id").alias("b")).distinct()
+    rest = apart.join(members, "value").where((F.col("group") != F.col("group_x")) & enough & alike).select(
+        F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b")).distinct()
     rest = materialize(_likely(rest, one_each, least).select("a", "b"))
     links = _joined(links, rest, docs, percent)
 
