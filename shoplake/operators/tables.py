@@ -217,30 +217,28 @@ class TableStore:
         return int(row["n"]), int(row["b"])
 
     def compact(self, name: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> bool:
-        """Rewrite table ``name`` into about ``ceil(total bytes / target_bytes)`` files.
+        """Rewrite table ``name`` into at most ``ceil(total bytes / target_bytes) + 1`` files.
 
         Rows are unchanged (the same multiset, duplicates and NULLs included). Returns
-        False, rewriting nothing, when the table already has at most one file more than
-        that, or when its files are exactly those the previous compaction wrote (merged
-        files compress better than the fragments, so re-estimating from their size could
-        ask for yet fewer files). The layout a compaction leaves is recorded in table
-        properties; any later write changes it. In a partitioned table only the
-        partitions with too many files are rewritten; the others keep their files.
+        False, rewriting nothing, when the table already keeps that bound. Merged files
+        compress better than fragments, so the result is measured and merged again while
+        it has more files than its own size allows. In a partitioned table the bound holds
+        for each partition, and only those with too many files are rewritten.
         """
-        n_files, n_bytes = self.file_stats(name)
-        wanted = max(1, math.ceil(n_bytes / max(1, target_bytes)))
-        if n_files <= wanted + 1 or self._compacted_layout(name) == (n_files, n_bytes):
-            return False
         parts = self.partition_columns(name)
-        if parts:
-            if not self._compact_partitions(name, parts, target_bytes):
-                return False
-        else:
-            self.overwrite(self.read(name).repartition(wanted), name)
         n_files, n_bytes = self.file_stats(name)
-        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ("
-                       f"'compacted.files' = '{n_files}', 'compacted.bytes' = '{n_bytes}')")
-        return True
+        rewritten = False
+        while n_files > (wanted := max(1, math.ceil(n_bytes / max(1, target_bytes)))) + 1:
+            if parts:
+                if not self._compact_partitions(name, parts, target_bytes):
+                    break
+            else:
+                self.overwrite(self.read(name).repartition(wanted), name)
+            rewritten, before = True, n_files
+            n_files, n_bytes = self.file_stats(name)
+            if n_files >= before:
+                break
+        return rewritten
 
     def _compact_partitions(self, name: str, parts: list[str], target_bytes: int) -> bool:
         """Rewrite only the partitions holding more than ``ceil(bytes / target) + 1`` files.
@@ -274,13 +272,6 @@ class TableStore:
         self.overwrite_partitions(materialize(subset), name, parts)
         return True
 
-    def _compacted_layout(self, name: str) -> tuple[int, int] | None:
-        props = {r["key"]: r["value"] for r in
-                 self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}").collect()}
-        if "compacted.files" not in props:
-            return None
-        return int(props["compacted.files"]), int(props["compacted.bytes"])
-
     # -- commit logs -------------------------------------------------------------------
     def committed(self, log: str) -> DataFrame:
         """Items recorded in commit log ``log`` (column ``item``); empty when absent."""

@@ -8,9 +8,9 @@ on a cluster:
 * a restartable loader records committed files and replaces, rather than adds to, a file
   whose load was cut short (bronze is partitioned by file, written with dynamic
   partition overwrite, so a rerun of a file swaps its partition);
-* batch appends take each batch's latest delivery attempt once: the applied batch ids
+* batch appends take each batch's latest delivery attempt once: the applied attempts
   are read back from bronze itself, so a crash between the data commit and the log
-  write cannot apply a batch twice;
+  write cannot apply a batch twice, and a later attempt replaces a cut-off one;
 * compaction rewrites small files through a staged overwrite.
 """
 
@@ -41,6 +41,7 @@ BRONZE = "events_bronze"
 
 INGEST_COLUMNS = ("file_name", "line_no") + EXPORT_COLUMNS
 BATCH_COLUMNS = ("batch_id", "attempt", "row_no") + EXPORT_COLUMNS
+BRONZE_BATCH_COLUMNS = EXPORT_COLUMNS + ("batch_id", "attempt")
 
 
 # CSV exports -----------------------------------------------------------------------------
@@ -121,45 +122,56 @@ def latest_attempts(batches: DataFrame) -> DataFrame:
     return batches.join(top, ["batch_id", "attempt"], "left_semi")
 
 
-def applied_batches(store: TableStore, bronze: str) -> DataFrame:
-    """Batch ids already in ``bronze`` (its ``batch_id`` column is the record of truth)."""
-    if not store.exists(bronze):
-        return store.spark.createDataFrame([], "batch_id bigint")
-    return store.read(bronze).select("batch_id").where(F.col("batch_id").isNotNull()).distinct()
+def apply_attempts(store: TableStore, batches: DataFrame, table: str, log: str,
+                   columns) -> DataFrame:
+    """Put the ``columns`` of each batch's last attempt into ``table`` exactly once.
+
+    The (batch, attempt) pairs in ``table`` itself tell what was applied, so a crash
+    before the log write cannot apply a batch twice. A later attempt of an applied batch
+    (the first was cut off) takes its place: the table is then rewritten without the old
+    rows. All other loads only append. ``log`` keeps when each batch was applied.
+    """
+    last = batches.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    if store.exists(table):
+        applied = store.read(table).where(F.col("batch_id").isNotNull()).groupBy("batch_id").agg(
+            F.max("attempt").alias("applied"))
+    else:
+        applied = store.spark.createDataFrame([], "batch_id bigint, applied int")
+    # Stored before the table changes: the same batches are then logged as were written.
+    pending = materialize(last.join(applied, "batch_id", "left").where(
+        F.col("applied").isNull() | (F.col("applied") < F.col("attempt"))))
+    if not pending.isEmpty():
+        rows = batches.join(pending, ["batch_id", "attempt"], "left_semi").select(*columns)
+        replaced = pending.where(F.col("applied").isNotNull()).select("batch_id")
+        if replaced.isEmpty():
+            store.append(rows, table)
+        else:
+            others = store.read(table).join(replaced, "batch_id", "left_anti").select(*columns)
+            store.overwrite(others.unionByName(rows), table)
+        store.record(log, pending.select(F.col("batch_id").alias("item")))
+    return store.read(table)
 
 
 def append_batches(store: TableStore, batches: DataFrame, bronze: str = BRONZE,
                    log: str = BATCH_LOG) -> DataFrame:
-    """Append each delivered batch's latest attempt to ``bronze`` once, without dedup.
+    """Add each delivered batch's latest attempt to ``bronze`` once, without dedup.
 
-    Rows equal to ones already in bronze stay as extra copies. Batches already present
-    are skipped, so applying the same deliveries again changes nothing. The batch is
-    checked against the bronze schema (by name and type) and rejected whole on a
-    mismatch. All pending batches go in one append job, then their ids are logged.
+    Rows equal to ones already in bronze stay as extra copies. The batches are checked
+    against the bronze schema (by name and type) and rejected whole on a mismatch. See
+    :func:`apply_attempts` for repeated, later and interrupted deliveries.
     """
     expected = {f.name: f for f in store.read(bronze).schema.fields} if store.exists(bronze) else {}
     delivery = {"batch_id", "attempt", "row_no", "loaded_at"}
     check_compatible(T.StructType([f for f in batches.schema.fields if f.name not in delivery]),
                      T.StructType([expected[c] for c in EXPORT_COLUMNS if c in expected])
                      if expected else batches.select(*EXPORT_COLUMNS).schema)
-    chosen = latest_attempts(batches)
-    # The pending ids are materialised (a reliable checkpoint in the shared folder) so
-    # that the log records exactly the batches this append wrote, not a re-evaluation
-    # against the bronze table the append just changed.
-    pending_ids = chosen.select("batch_id").distinct().join(
-        applied_batches(store, bronze), "batch_id", "left_anti").transform(materialize)
-    if pending_ids.isEmpty():
-        return store.read(bronze)
-    rows = chosen.join(pending_ids, "batch_id", "left_semi").select(
-        *EXPORT_COLUMNS, F.col("batch_id").cast("bigint").alias("batch_id"))
-    store.append(rows, bronze)
-    store.record(log, pending_ids.select(F.col("batch_id").alias("item")))
-    return store.read(bronze)
+    return apply_attempts(store, batches, bronze, log, BRONZE_BATCH_COLUMNS)
 
 
 def seed_bronze(store: TableStore, events: DataFrame, bronze: str = BRONZE) -> DataFrame:
-    """Start ``bronze`` from landed events: the nine export columns and a NULL batch_id."""
-    rows = events.select(*EXPORT_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"))
+    """Start ``bronze`` from landed events: the nine export columns and no batch."""
+    rows = events.select(*EXPORT_COLUMNS, F.lit(None).cast("bigint").alias("batch_id"),
+                         F.lit(None).cast("int").alias("attempt"))
     return store.overwrite(rows, bronze, replace_schema=True)
 
 
@@ -254,20 +266,9 @@ def apply_batches_once(store: TableStore, batches: DataFrame, table: str = "batc
                        log: str = "batch_rows_applied") -> DataFrame:
     """Load each delivered batch's last attempt into ``table`` exactly once.
 
-    The batch ids already in ``table`` are the record of what was applied (a crash
-    between the data commit and the log write cannot apply a batch twice); ``log``
-    keeps when each id was applied. Safe to run again with the same or more deliveries.
+    Safe to run again with the same or more deliveries.
     """
-    chosen = latest_attempts(batches)
-    done = (store.read(table).select("batch_id").distinct() if store.exists(table)
-            else store.spark.createDataFrame([], "batch_id bigint"))
-    pending_ids = chosen.select("batch_id").distinct().join(done, "batch_id", "left_anti") \
-        .transform(materialize)
-    if not pending_ids.isEmpty():
-        rows = chosen.join(pending_ids, "batch_id", "left_semi").select(*BATCH_COLUMNS)
-        store.append(rows, table)
-        store.record(log, pending_ids.select(F.col("batch_id").alias("item")))
-    return store.read(table)
+    return apply_attempts(store, batches, table, log, BATCH_COLUMNS)
 
 
 def batch_ingest_exactly_once(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,7 +387,8 @@ def load_history(spark: SparkSession, folder: str) -> DataFrame:
     batch_rows = store.read(BRONZE).where(F.col("batch_id").isNotNull()).groupBy(
         F.col("batch_id").cast("string").alias("load_id")).agg(
         F.count(F.lit(1)).alias("rows_loaded"))
-    batches = store.committed(BATCH_LOG).select(F.col("item").alias("load_id"), "committed_at") \
+    batches = store.committed(BATCH_LOG).groupBy(F.col("item").alias("load_id")).agg(
+        F.max("committed_at").alias("committed_at")) \
         .join(batch_rows, "load_id", "left").select(
             F.lit("batch").alias("load_kind"), "load_id",
             F.coalesce("rows_loaded", F.lit(0)).cast("bigint").alias("rows_loaded"),

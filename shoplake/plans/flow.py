@@ -15,12 +15,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplake.functions.events import EXPORT_COLUMNS
 from shoplake.operators.features import SILVER_COLUMNS
 from shoplake.operators.tables import DEFAULT_TARGET_BYTES, TableStore
-from shoplake.plans.bronze import BRONZE, QUARANTINE, append_batches, compact_bronze
+from shoplake.plans.bronze import BRONZE, QUARANTINE, append_batches, compact_bronze, seed_bronze
 from shoplake.plans.silver import SILVER_TABLE, build_silver, new_store
 from shoplake.sources.export_lines import EXPORT_GLOB, classify, good_rows, quarantine_rows
 from shoplake.sources.parquet import event_batches, event_lines
@@ -40,9 +38,7 @@ def run_flow(store: TableStore, lines: DataFrame, batches: DataFrame,
     compaction rewrote anything."""
     classified = classify(lines, glob)
     store.overwrite(quarantine_rows(classified), QUARANTINE, replace_schema=True)
-    landed = good_rows(classified).select(*EXPORT_COLUMNS,
-                                          F.lit(None).cast("bigint").alias("batch_id"))
-    store.overwrite(landed, bronze, replace_schema=True)
+    seed_bronze(store, good_rows(classified), bronze)
     append_batches(store, batches, bronze)
     compacted = compact_bronze(store, bronze, target_bytes)
     built = build_silver(store, store.read(bronze), silver)

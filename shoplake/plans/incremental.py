@@ -6,8 +6,8 @@ Full rebuilds reread all of bronze. These jobs touch only what changed:
   reading only that month's events (a range filter pushed into the Parquet scan) and
   replacing only that partition;
 * the silver features are kept with their additive state in a table partitioned by a
-  hash bucket of ``user_id``; a batch is merged by reading and rewriting only the
-  buckets its users fall in;
+  hash bucket of ``user_id``; a batch is merged by recomputing its users and rewriting
+  only the buckets they fall in;
 * daily metrics are repaired after late arrivals by recomputing only the dates that the
   newly received rows touch and replacing those date partitions.
 """
@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from shoplake.functions.events import clean_events
 from shoplake.functions.timeutils import utc_date, utc_month
 from shoplake.operators.features import (
-    SILVER_COLUMNS, STATE_COLUMNS, feature_state, features_from_state, merge_state,
+    SILVER_COLUMNS, STATE_COLUMNS, feature_state, features_from_state,
 )
 from shoplake.operators.metrics import daily_core_metrics
 from shoplake.operators.tables import TableStore
-from shoplake.plans.bronze import BRONZE, append_batches, latest_attempts, seed_bronze
+from shoplake.plans.bronze import BRONZE, append_batches, seed_bronze
 from shoplake.plans.silver import new_store
 from shoplake.sources.parquet import event_batches, read_table, shop_events
 from shoplake.session import materialize
@@ -34,6 +34,7 @@ from shoplake.session import materialize
 MONTHLY = "user_features_monthly"
 SILVER_STATE = "user_features_silver_state"
 SILVER_LOG = "user_features_silver_batches"
+SILVER_TOUCHED = "user_features_silver_touched"
 DAILY = "daily_metrics"
 STATE_BUCKETS = 64
 
@@ -91,45 +92,48 @@ def init_silver_state(store: TableStore, events: DataFrame, table: str = SILVER_
     return store.overwrite(rows, table, partition_by=["bucket"], replace_schema=True)
 
 
-def merge_batch_rows(store: TableStore, rows: DataFrame, table: str = SILVER_STATE) -> DataFrame:
-    """Merge event rows into the silver state, rewriting only the touched buckets.
+def refresh_users(store: TableStore, events: DataFrame, users: DataFrame,
+                  table: str = SILVER_STATE) -> DataFrame:
+    """Recompute the silver state of ``users`` from all their ``events``.
 
-    New users are inserted and existing users updated; users in untouched buckets keep
-    their files. The old state of the touched buckets is selected with a semi join on
-    the partition column, which dynamic partition pruning turns into a partition filter.
+    Totals are replaced, never added to, so a refresh may be repeated at will. Only the
+    buckets that these users fall in are rewritten.
     """
-    delta = feature_state(rows.select("user_id", "event_type", "price")).withColumn(
-        "bucket", _bucket())
-    touched = delta.select("bucket").distinct()
-    current = store.read(table).join(touched, "bucket", "left_semi")
-    merged = merge_state(current.select("user_id", "total_events", "purchases", *STATE_COLUMNS),
-                         delta.select("user_id", "total_events", "purchases", *STATE_COLUMNS))
-    out = features_from_state(merged, keep_state=True).withColumn("bucket", _bucket())
-    # The merge reads the partitions it replaces: cut the lineage to the shared
+    users = materialize(users.select(F.col("user_id").alias("refreshed")).distinct())
+    theirs = F.col("user_id").eqNullSafe(F.col("refreshed"))
+    fresh = feature_state(events.select("user_id", "event_type", "price").join(users, theirs, "left_semi"))
+    touched = users.select(_bucket("refreshed").alias("bucket")).distinct()
+    others = store.read(table).join(touched, "bucket", "left_semi").join(users, theirs, "left_anti")
+    columns = ["user_id", "total_events", "purchases", *STATE_COLUMNS]
+    state = others.select(*columns).unionByName(fresh.select(*columns))
+    out = features_from_state(state, keep_state=True).withColumn("bucket", _bucket())
+    # The refresh reads the partitions it replaces: cut the lineage to the shared
     # checkpoint folder before overwriting them.
-    return store.overwrite_partitions(out.transform(materialize), table, partition_by=["bucket"])
+    return store.overwrite_partitions(materialize(out), table, partition_by=["bucket"])
 
 
 def merge_batches(store: TableStore, batches: DataFrame, state: str = SILVER_STATE,
-                  bronze: str = BRONZE, log: str = SILVER_LOG) -> DataFrame:
+                  bronze: str = BRONZE, log: str = SILVER_LOG, touched: str = SILVER_TOUCHED
+                  ) -> DataFrame:
     """Apply delivered batches (latest attempt, each batch once) to bronze and silver.
 
-    Batch ids already merged into silver are read from its log and skipped, so a batch
-    delivered again changes nothing. The merge is additive, so merging the pending
-    batches together gives the same table as merging them one by one in id order.
-    Known limit: the log is written after the silver commit; a crash between the two
-    would merge those batches again on restart.
+    Attempts already merged into silver are read from its log and skipped. Before bronze
+    changes, the users of the new rows and of those they replace are noted in ``touched``;
+    their features are then recomputed from bronze. A run that was cut off at any point
+    can be repeated and gives the same table.
     """
-    chosen = latest_attempts(batches)
-    done = store.committed(log).select(F.col("item").cast("bigint").alias("batch_id"))
-    pending_ids = chosen.select("batch_id").distinct().join(done, "batch_id", "left_anti") \
-        .transform(materialize)
-    if pending_ids.isEmpty():
+    last = batches.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    last = last.withColumn("item", F.concat_ws("/", "batch_id", "attempt"))
+    pending = materialize(last.join(store.committed(log), "item", "left_anti"))
+    if pending.isEmpty():
         return store.read(state)
-    rows = chosen.join(pending_ids, "batch_id", "left_semi")
+    rows = batches.join(pending, ["batch_id", "attempt"], "left_semi")
+    before = store.read(bronze).select("batch_id", "user_id")
+    users = rows.select("batch_id", "user_id").union(before).join(pending, "batch_id")
+    store.append(users.select("item", "user_id").distinct(), touched)
     append_batches(store, rows, bronze)
-    merge_batch_rows(store, rows, state)
-    store.record(log, pending_ids.select(F.col("batch_id").alias("item")))
+    refresh_users(store, store.read(bronze), store.read(touched).join(pending, "item", "left_semi"), state)
+    store.record(log, pending.select("item"))
     return store.read(state)
 
 

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from shoplake.plans import bronze, reference_sql, reference_sql_names, reports, silver
+from shoplake.plans import bronze, incremental, reference_sql, reference_sql_names, reports, silver
 
 JOBS = {
     "silver_user_features": silver.silver_user_features,
@@ -21,13 +21,20 @@ JOBS = {
     "bronze_append_batches": bronze.bronze_append_batches,
     "batch_audit": bronze.batch_audit_report,
     "quarantine_summary": bronze.quarantine_summary,
+    "monthly_user_features": incremental.monthly_user_features,
+    "incremental_silver_merge": incremental.incremental_silver_merge,
+    "daily_metrics_backfill": incremental.daily_metrics_backfill,
 }
 for _name in reference_sql_names():
     if _name not in JOBS and hasattr(reports, _name):
         JOBS[_name] = getattr(reports, _name)
 
 
-@pytest.mark.parametrize("name", sorted(n for n in reference_sql_names() if n in JOBS))
+def test_every_reference_query_has_a_job():
+    assert set(reference_sql_names()) <= set(JOBS)
+
+
+@pytest.mark.parametrize("name", sorted(set(reference_sql_names()) & set(JOBS)))
 def test_matches_reference(spark, sf, name):
     df = JOBS[name](spark, sf)
     con = duck(sf)
