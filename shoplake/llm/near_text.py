@@ -44,43 +44,52 @@ def shingle_sets(column) -> list[np.ndarray]:
     return sets
 
 
-def _combinations(sketches: list[np.ndarray]) -> np.ndarray:
-    """For each sketch, hashes of ``COMBINED`` of its values, drawn alike for all sketches.
+def _combinations(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """For each set, hashes of ``COMBINED`` of its values at once, drawn alike for all sets.
 
-    Two sketches draw the same value with the chance of their similarity, so only very
-    similar ones have a combination in common.
+    Two sets draw the same value with the chance of their similarity, so only very similar
+    ones have a combination in common. That holds for whole sets only: the sketches of a
+    text and of a longer one around it are less alike than the texts. An empty set has none.
     """
-    factors = mix(np.arange(1, COMBINATIONS * COMBINED + 1, dtype=np.uint64)) | U64(1)
-    out = np.empty((len(sketches), COMBINATIONS), np.uint64)
-    for i, values in enumerate(sketches):
-        drawn = np.min(factors[:, None] * values, axis=1).reshape(COMBINED, COMBINATIONS)
+    factors = mix(np.arange(1, COMBINATIONS * COMBINED + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
+    products, out = np.empty((64, len(factors)), np.uint32), []
+    for values in sets:
+        if not len(values):
+            out.append(values)
+            continue
+        drawn = np.full(len(factors), 2**32 - 1, np.uint32)
+        values = (values >> U64(32)).astype(np.uint32)[:, None]
+        for first in range(0, len(values), len(products)):
+            part = values[first:first + len(products)]
+            np.minimum(drawn, np.multiply(factors, part, out=products[:len(part)]).min(axis=0), out=drawn)
         h = np.arange(1, COMBINATIONS + 1, dtype=np.uint64)
-        for part in drawn:
+        for part in drawn.reshape(COMBINED, COMBINATIONS):
             h = mix(h * U64(0xD6E8FEB86659FD93) + part)
-        out[i] = h
+        out.append(h)
     return out
 
 
+def _lists(values: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
+    flat = np.concatenate([*values, np.zeros(0, np.uint64)])
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
+
+
 def sketches(docs: DataFrame, text: str = "text") -> DataFrame:
     """Replace the text by ``n_shingles``, ``same`` (equal for equal sets) and
     ``sketch``."""
 
-    def lists(values):
-        ends = np.cumsum([0, *map(len, values)], dtype=np.int32)
-        flat = np.concatenate([*values, np.zeros(0, np.uint64)])
-        return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))
-
     def compute(column):
         sets = shingle_sets(column)
         same = [np.array([s.sum(), mix(s.copy()).sum()], np.uint64).tobytes() for s in sets]
         return [pa.array([len(s) for s in sets], pa.int64()), pa.array(same, pa.binary()),
-                lists([s[:SKETCH] for s in sets])]
+                _lists([s[:SKETCH] for s in sets])]
 
     return with_columns(docs, text, {"n_shingles": T.LongType(), "same": T.BinaryType(),
                                      "sketch": T.ArrayType(T.LongType())}, compute).drop(text)
 
 
-def _candidates(one_each: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _candidates(one_each: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs that meet in inverted lists, and the lists of combinations."""
     listed = one_each.select("id", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
     long = materialize(listed.groupBy("value").agg(F.count("*").alias("n"))
@@ -92,15 +101,11 @@ def _candidates(one_each: DataFrame) -> tuple[DataFrame, DataFrame]:
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where("shared > 1").select("a", "b")
 
     # Documents made mostly of what many others have too: lists by several hashes at once.
-    def combine(column):
-        flat, ends = column.flatten().to_numpy().view(np.uint64), column.value_lengths().to_numpy().cumsum()
-        values = _combinations(np.split(flat, ends[:-1])).reshape(-1).view(np.int64)
-        ends = np.arange(len(column) + 1, dtype=np.int32) * COMBINATIONS
-        return [pa.ListArray.from_arrays(pa.array(ends), pa.array(values))]
-
-    mostly_common = join_with_few(one_each.select("id", "sketch"), common, "id").where(
-        F.col("common") * 2 >= F.least(F.size("sketch"), F.lit(LISTED)))
-    combined = with_columns(mostly_common, "sketch", {"values": T.ArrayType(T.LongType())}, combine)
+    mostly_common = materialize(join_with_few(one_each.select("id", "sketch"), common, "id").where(
+        F.col("common") * 2 >= F.least(F.size("sketch"), F.lit(LISTED))).select("id", "common").distinct())
+    combined = with_columns(join_with_few(docs, mostly_common, "id"), "text",
+                            {"values": T.ArrayType(T.LongType())},
+                            lambda column: [_lists(_combinations(shingle_sets(column)))])
     combined = materialize(combined.select("id", "common", F.explode("values").alias("value")))
     sizes = combined.groupBy("value").agg(
         F.count("*").alias("n"), F.max(F.struct("common", "id"))["id"].alias("leader")).where("n > 1")
@@ -216,8 +221,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     Documents with equal sets are linked; null texts and texts without words are linked
     with nothing. Rows that share an id are one node and return a row each.
 
-    A pair is missed only if none of the hashes that both should retain is shared, which
-    for a similarity of 75 % has a chance below one in a million.
+    Pairs to compare are found by hashes drawn from the sets. A pair of exactly 75 % is
+    missed with a chance of about one in 5,000, more similar ones more rarely.
     """
     least = percent / 100
     docs = docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text"))
@@ -228,7 +233,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
                          .join(classes, ["n_shingles", "same"]).where("id <> first_id").select("id"))
     one_each = join_with_few(known.where("n_shingles > 0"), copies, "id", "left_anti")
 
-    candidates, lists = _candidates(one_each)
+    candidates, lists = _candidates(one_each, docs)
     likely = materialize(_likely(candidates, one_each, least))
     # First each document with its most similar partner, then what that leaves apart.
     best = likely.groupBy("b").agg(F.max(F.struct("estimate", "a"))["a"].alias("a")).select("a", "b")

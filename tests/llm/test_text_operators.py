@@ -109,9 +109,10 @@ def test_repeated_words_go(docs, monkeypatch):
         assert row.n_words - row.n_removed == len(expected[row.doc_id])
 
 
-def test_near_duplicate_groups_equal_brute_force(docs):
+def near_groups(texts):
+    """Number of shingles and smallest reachable text of each text, comparing all pairs."""
     sets = []
-    for text in made_up_texts():
+    for text in texts:
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
         sets.append({tuple(words[i:i + 5]) for i in range(max(len(words) - 4, 1))} if words else set())
     group = list(range(len(sets)))
@@ -120,9 +121,28 @@ def test_near_duplicate_groups_equal_brute_force(docs):
             if a and 100 * len(a & sets[j]) >= 75 * len(a | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = [new if g == old else g for g in group]
+    return {i: (len(s), group[i]) for i, s in enumerate(sets)}
+
+
+def test_near_duplicate_groups_equal_brute_force(docs):
     found = {row.doc_id: (row.n_shingles, row.component_id)
              for row in near_text.near_duplicate_groups(docs).collect()}
-    assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
+    assert found == near_groups(made_up_texts())
+
+
+def test_widely_shared_text_is_linked_with_longer_texts_around_it(spark):
+    """Made-up words: each passage stands alone once and with 90 more words in 60 texts."""
+    draw = random.Random(5)
+    salad = lambda k: " ".join(f"w{draw.randrange(10**6)}" for _ in range(k))
+    texts = []
+    for passage in (salad(300), salad(300)):
+        texts += [passage] + [f"{passage} {salad(90)}" for _ in range(60)]
+    expected = near_groups(texts)
+    assert len({group for _, group in expected.values()}) == 2
+    table = spark.createDataFrame(list(enumerate(texts)) + [(len(texts), None)], "doc_id long, text string")
+    found = {row.doc_id: (row.n_shingles, row.component_id)
+             for row in near_text.near_duplicate_groups(table).collect()}
+    assert found == expected | {len(texts): (0, len(texts))}
 
 
 def test_benchmark_passages_are_found(spark, docs):
