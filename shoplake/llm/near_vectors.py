@@ -68,12 +68,17 @@ def _unit_rows(column) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cell_keys(vectors: np.ndarray, salt: np.ndarray, seed: int) -> np.ndarray:
-    """Two cell keys per table for each vector; equal only with equal ``salt``."""
+    """Two cell keys per table for each vector; equal only with equal ``salt``.
+
+    Each coordinate has the same random numbers whatever the vectors' length, so zeros that
+    fill up a vector to the length of others do not change its cells.
+    """
     keys = np.empty((len(vectors), 2 * TABLES), np.uint64)
     for table in range(TABLES):
-        random = np.random.default_rng((seed, table, vectors.shape[1]))
+        random = np.random.default_rng((seed, table))
+        shift = random.random(8)
         projection = random.normal(0, 8 ** -0.5, (vectors.shape[1], 8))
-        shifted = vectors @ projection * SCALE + random.random(8)
+        shifted = vectors @ projection * SCALE + shift
         for i, cell in enumerate(e8_cells(shifted)):
             h = salt + U64(table)
             for d in range(8):

@@ -183,6 +183,17 @@ def test_close_vectors_are_linked(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(200, 204))
 
 
+def test_a_longer_vector_does_not_part_others(spark):
+    """Copies of 100 vectors in two partitions, one of which also has a longer vector."""
+    values = np.random.default_rng(1).normal(size=(100, 16)).tolist()
+    rows = [(i, values[i % 100], 0) for i in range(200)] + [(200, [1.0] * 20, 0)]
+    vectors = spark.createDataFrame(spark.sparkContext.parallelize(rows, 2),
+                                    "vec_id long, embedding array<double>, label int")
+    found = {row.vec_id: (row.n_links, row.component_id)
+             for row in near_vectors.linked_vectors(vectors).collect()}
+    assert found == {i: (1, i % 100) for i in range(200)} | {200: (0, 200)}
+
+
 def test_empty_tables_give_no_rows(docs, spark):
     none = docs.limit(0)
     assert suffixes.remove_repeats(none).count() == 0
