@@ -12,7 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bpe, contamination, factors, language, near_text, near_vectors, quality, sharding, suffixes, token_files
+from shoplake.llm import (bpe, contamination, disclosure, divergence, factors, language, near_text, near_vectors,
+                          quality, resampling, sharding, suffixes, token_files)
 from shoplake.session import run_dir
 from shoplake.sources.parquet import read_table
 
@@ -117,3 +118,28 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
     vectors = read_table(spark, folder, "embeddings", ["vec_id", "embedding", "label"])
     return near_vectors.linked_vectors(vectors, least=0.93).withColumn(
         "kept", F.col("vec_id") == F.col("component_id"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms each source overuses."""
+    docs = read_table(spark, folder, "documents", ["text", "lang", "source"])
+    return divergence.audit_sources(docs, least_docs=3, most_terms=200)
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: how much of each kind, and where."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    found = disclosure.mask_personal_data(docs)
+    base = F.filter("spans", lambda span: span["kind"] != "term")
+    listed = lambda spans: F.array_join(F.transform(
+        spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    counts = [F.size(F.filter("spans", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+              for kind in disclosure.KINDS[:4]]
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a quarter of the longer documents, those like the benchmark more often."""
+    docs = read_table(spark, folder, "documents", ["doc_id", "text"])
+    return resampling.resample_like(docs, read_table(spark, folder, "benchmark", ["text"]))
