@@ -133,8 +133,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     base = F.filter("spans", lambda span: span["kind"] != "term")
     listed = lambda spans: F.array_join(F.transform(
         spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
-    counts = [F.size(F.filter("spans", lambda span, kind=kind: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
-              for kind in disclosure.KINDS[:4]]
+    kinds = F.transform("spans", lambda span: span["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)) for kind in disclosure.KINDS[:4]]
+    counts = [(F.size("spans") - others).cast("long").alias(f"n_{kind}")
+              for kind, others in zip(disclosure.KINDS, counts)]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"),
                         listed(F.col("spans")).alias("spans"))
 

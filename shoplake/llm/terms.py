@@ -39,31 +39,29 @@ def term_counts(docs: DataFrame, term_bytes: np.ndarray, groups: list[str], text
     ship_code(docs.sparkSession)
     table, names = folding_table(term_bytes), [*groups, "term", "n", "docs"]
 
-    def as_batch(counts):
-        rows = [(*group, term, n, holders[term])
-                for group, (uses, holders) in counts.items() for term, n in uses.items()]
-        columns = zip(*rows) if rows else [()] * len(names)
-        kinds = [pa.string()] * len(groups) + [pa.binary(), pa.int64(), pa.int64()]
-        arrays = [pa.array(column, kind) for column, kind in zip(columns, kinds)]
-        arrays[len(groups)] = arrays[len(groups)].cast(pa.string())
-        return pa.RecordBatch.from_arrays(arrays, names)
+    def as_batches(counts):
+        for group, (uses, holders) in counts.items():
+            arrays = [pa.repeat(pa.scalar(value, pa.string()), len(uses)) for value in group]
+            arrays += [pa.array(list(uses), pa.binary()).cast(pa.string()), pa.array(list(uses.values()), pa.int64()),
+                       pa.array(list(map(holders.__getitem__, uses)), pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, names)
+        counts.clear()
 
     def count(batches):
         counts, held = defaultdict(lambda: (Counter(), Counter())), 0
         for batch in batches:
             for row in range(len(batch)):
                 uses, holders = counts[tuple(column[row].as_py() for column in batch.columns[:-1])]
-                mine, before = Counter(), len(uses)
+                seen, before = set(), len(uses)
                 for terms in _terms(batch.columns[-1][row].as_buffer().to_pybytes(), table):
-                    mine.update(terms)
-                uses.update(mine)
-                holders.update(mine.keys())
+                    uses.update(terms)
+                    seen.update(terms)
+                holders.update(seen)
                 held += len(uses) - before
                 if held > _HELD:
-                    yield as_batch(counts)
-                    counts.clear()
+                    yield from as_batches(counts)
                     held = 0
-        yield as_batch(counts)
+        yield from as_batches(counts)
 
     texts = docs.where(F.col(text).isNotNull()).select(*groups, F.col(text).cast("binary"))
     schema = ", ".join([f"`{name}` string" for name in groups] + ["term string, n long, docs long"])
