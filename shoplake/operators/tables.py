@@ -1,31 +1,36 @@
-"""Catalog tables on Parquet: safe overwrite, schema-checked append, compaction.
+"""Catalog tables on Parquet: one-step publishing, schema-checked append, compaction.
 
 Tables live in a Spark catalog database whose LOCATION is a shared folder, so every
-executor and a restarted job see the same files. Writes go through Spark's file
-commit protocol: task outputs become visible only when the job commits.
+executor and a restarted job see the same files. The name that readers use is a view over
+one stored version of the table.
 
-* :meth:`TableStore.overwrite` writes a uniquely named staging table first and swaps
-  it in with two renames, so a failed write leaves the old table whole, and a query
-  may overwrite the very table it reads.
+* :meth:`TableStore.overwrite` writes a new version first and then points the view to it,
+  which is a single catalog change: readers see all old rows or all new ones, whenever a
+  job stops, and a query may overwrite the very table it reads.
 * :meth:`TableStore.append` accepts a batch only when its columns match the table by
   name and each type equals, or widens without loss to, the table's type.
 * :meth:`TableStore.overwrite_partitions` replaces only the partitions present in the
   new rows (dynamic partition overwrite), leaving other partitions' files untouched.
-* :meth:`TableStore.compact` rewrites a table into ``ceil(bytes / target)`` files
-  and does nothing when the table already has at most one file more than that.
+* :meth:`TableStore.compact` packs small files into files of a target size and does
+  nothing where there are at most ``ceil(bytes / target) + 1`` of them already.
 
-Known limits: the swap is two catalog renames, not one atomic commit; there must be one
-writer per table; readers get no snapshot isolation.
+A store drops the versions that it has written and replaced, except the last of them, which
+queries may still read. Versions and fragments from earlier runs stay until their owner
+removes them; :meth:`TableStore.versions` lists the versions.
+
+Known limits: there must be one writer per table. Replacing several partitions is not one
+step: a reader may see some of them new and others old.
 """
 
 from __future__ import annotations
 
-import math
+import re
 import uuid
-from urllib.parse import unquote
 from collections.abc import Sequence
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +82,11 @@ def check_compatible(batch: T.StructType, table: T.StructType) -> None:
                              f"{target.simpleString()}")
 
 
+def _literal(text: str | None) -> str:
+    """A string, or NULL, as a SQL literal."""
+    return "NULL" if text is None else "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 class TableStore:
     """Tables of one catalog database stored under a shared folder."""
 
@@ -84,6 +94,8 @@ class TableStore:
         self.spark = spark
         self.database = database
         self.location = location.rstrip("/")
+        self._replaced: dict[str, list[str]] = {}
+        self._written: set[str] = set()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{self.location}'")
 
     # -- names -------------------------------------------------------------------------
@@ -96,55 +108,61 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def stored(self, name: str) -> str:
+        """The version that holds the current rows of ``name``, with its database."""
+        text = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where(
+            F.col("col_name") == "View Text").first()["data_type"]
+        return self.qualified(re.search(r"`([^`]+)`$", text)[1])
+
+    def versions(self, name: str) -> list[str]:
+        """Names of all stored versions of ``name``, current or not."""
+        tables = self.spark.catalog.listTables(self.database, f"{name}__v*")
+        return sorted(table.name for table in tables)
+
     def partition_columns(self, name: str) -> list[str]:
-        cols = self.spark.catalog.listColumns(f"{self.database}.{name}")
+        cols = self.spark.catalog.listColumns(self.stored(name))
         return [c.name for c in cols if c.isPartition]
 
     # -- writes ------------------------------------------------------------------------
-    def _drop(self, name: str) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+    def _drop(self, version: str) -> None:
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(version)}")
 
-    def _rename(self, old: str, new: str) -> None:
-        # A rename target may not carry the catalog; database.table is accepted.
-        self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
-        if self.partition_columns(new):
-            # Renaming moves the table folder but not the partition entries; re-list them.
-            self.spark.sql(f"ALTER TABLE {self.qualified(new)} RECOVER PARTITIONS")
+    def _publish(self, name: str, version: str) -> None:
+        """Point ``name`` to a complete version: one change of one catalog entry."""
+        verb = "ALTER" if self.exists(name) else "CREATE"
+        self.spark.sql(f"{verb} VIEW {self.qualified(name)} AS SELECT * FROM {self.qualified(version)}")
 
     def overwrite(self, df: DataFrame, name: str, partition_by: Sequence[str] = (),
                   replace_schema: bool = False) -> DataFrame:
         """Replace table ``name`` with the rows of ``df``; create it if needed.
 
-        The rows are written to a staging table first. Only after that write commits is
-        the old table renamed aside, the staging table renamed in, and the old one
-        dropped, so a failure at any step before the swap leaves the old rows readable.
+        The rows are written as a new version, which readers get only when it is complete.
+        A failure at any step leaves the old rows, or already the new ones, under the name.
         """
-        if self.exists(name) and not replace_schema:
-            check_compatible(df.schema, self.read(name).schema)
-            df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.read(name).schema])
-        token = uuid.uuid4().hex[:10]
-        staging, backup = f"{name}__staging_{token}", f"{name}__backup_{token}"
+        old = None
+        if self.exists(name):
+            old = self.stored(name).split("`")[-2]
+            if not replace_schema:
+                check_compatible(df.schema, self.read(name).schema)
+                df = df.select(*[F.col(f.name).cast(f.dataType) for f in self.read(name).schema])
+        version = f"{name}__v{uuid.uuid4().hex[:12]}"
         if partition_by:
             df = clustered(df, partition_by)
         try:
             writer = df.write.format("parquet").mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
-            writer.saveAsTable(self.qualified(staging))
+            writer.saveAsTable(self.qualified(version))
         except Exception:
-            self._drop(staging)
+            self._drop(version)
             raise
-        if self.exists(name):
-            self._rename(name, backup)
-            try:
-                self._rename(staging, name)
-            except Exception:
-                self._rename(backup, name)
-                self._drop(staging)
-                raise
-            self._drop(backup)
-        else:
-            self._rename(staging, name)
+        self._publish(name, version)
+        self._written.add(version)
+        replaced = self._replaced.setdefault(name, [])
+        if old in self._written:
+            replaced.append(old)
+        while len(replaced) > 1:
+            self._drop(replaced.pop(0))
         return self.read(name)
 
     def append(self, df: DataFrame, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -158,7 +176,7 @@ class TableStore:
         target = self.read(name).schema
         check_compatible(df.schema, target)
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
-        aligned.write.insertInto(self.qualified(name), overwrite=False)
+        aligned.write.insertInto(self.stored(name), overwrite=False)
         return self.read(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str,
@@ -180,7 +198,7 @@ class TableStore:
         previous = owner.conf.get("spark.sql.sources.partitionOverwriteMode")
         owner.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
         try:
-            aligned.write.insertInto(self.qualified(name), overwrite=True)
+            aligned.write.insertInto(self.stored(name), overwrite=True)
         finally:
             owner.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
         return self.read(name)
@@ -190,25 +208,19 @@ class TableStore:
         if not self.exists(name):
             return
         for value in values:
-            literal = "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-            self.spark.sql(f"ALTER TABLE {self.qualified(name)} DROP IF EXISTS "
+            literal = _literal(str(value))
+            self.spark.sql(f"ALTER TABLE {self.stored(name)} DROP IF EXISTS "
                            f"PARTITION ({column} = {literal})")
 
     # -- layout ------------------------------------------------------------------------
     def files(self, name: str) -> DataFrame:
-        """One row per data file of the table: path and length in bytes.
+        """One row per data file with rows: the partition, ``path``, ``length`` in bytes, ``n_rows``.
 
-        Listed with the binaryFile source reading only the ``length`` column, so the file
-        contents are never loaded.
+        The scan reads no column, so the row counts come from the files' footers.
         """
-        self.spark.catalog.refreshTable(self.qualified(name))
-        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}") \
-            .where(F.col("col_name") == "Location").select("data_type").first()[0]
-        return (self.spark.read.format("binaryFile")
-                .option("pathGlobFilter", "*.parquet")
-                .option("recursiveFileLookup", "true")
-                .load(location)
-                .select("path", "length"))
+        stored = self.spark.table(self.stored(name))
+        return stored.groupBy(*self.partition_columns(name), F.col("_metadata.file_path").alias("path"),
+                              F.col("_metadata.file_size").alias("length")).agg(F.count("*").alias("n_rows"))
 
     def file_stats(self, name: str) -> tuple[int, int]:
         """(number of data files, total bytes) of the table."""
@@ -216,62 +228,67 @@ class TableStore:
                                    F.coalesce(F.sum("length"), F.lit(0)).alias("b")).first()
         return int(row["n"]), int(row["b"])
 
+    def partition_sizes(self, name: str) -> DataFrame:
+        """Rows, files and bytes of each partition; one row for a table without partitions."""
+        return self.files(name).groupBy(*self.partition_columns(name)).agg(
+            F.sum("n_rows").alias("n_rows"), F.count("*").alias("files"), F.sum("length").alias("bytes"))
+
     def compact(self, name: str, target_bytes: int = DEFAULT_TARGET_BYTES) -> bool:
-        """Rewrite table ``name`` into at most ``ceil(total bytes / target_bytes) + 1`` files.
+        """Pack the files of ``name`` until no partition has more than ``ceil(bytes / target) + 1``.
 
-        Rows are unchanged (the same multiset, duplicates and NULLs included). Returns
-        False, rewriting nothing, when the table already keeps that bound. Merged files
-        compress better than fragments, so the result is measured and merged again while
-        it has more files than its own size allows. In a partitioned table the bound holds
-        for each partition, and only those with too many files are rewritten.
+        Rows are unchanged (the same multiset, duplicates and NULLs included). Partitions
+        that keep the bound are not touched; False if that holds for all. Packed files
+        compress better than fragments, so crowded partitions are looked for again until
+        there are none; each pass leaves them fewer files.
         """
-        parts = self.partition_columns(name)
-        n_files, n_bytes = self.file_stats(name)
         rewritten = False
-        while n_files > (wanted := max(1, math.ceil(n_bytes / max(1, target_bytes)))) + 1:
-            if parts:
-                if not self._compact_partitions(name, parts, target_bytes):
-                    break
-            else:
-                self.overwrite(self.read(name).repartition(wanted), name)
-            rewritten, before = True, n_files
-            n_files, n_bytes = self.file_stats(name)
-            if n_files >= before:
-                break
+        while self._pack_files(name, max(1, target_bytes)):
+            rewritten = True
         return rewritten
 
-    def _compact_partitions(self, name: str, parts: list[str], target_bytes: int) -> bool:
-        """Rewrite only the partitions holding more than ``ceil(bytes / target) + 1`` files.
-
-        Files are grouped by their partition folder (the last path segments before the
-        file name), so no data is read to plan. The chosen partitions (a list bounded by
-        the partition count) become a partition filter, their rows are materialised in
-        the shared folder, and they replace just those partitions.
-        """
-        depth = len(parts)
-        folder = F.regexp_extract("path", r"((?:[^/]+/){%d})[^/]+$" % depth, 1)
-        stats = self.files(name).groupBy(folder.alias("spec")).agg(
-            F.count(F.lit(1)).alias("n"), F.sum("length").alias("b"))
-        wanted = F.greatest(F.lit(1), F.ceil(F.col("b") / F.lit(max(1, target_bytes))))
-        specs = [r["spec"] for r in stats.where(F.col("n") > wanted + 1).collect()]
-        if not specs:
+    def _pack_files(self, name: str, target_bytes: int) -> bool:
+        """Rewrite the crowded partitions with each run of neighbouring files in one file."""
+        parts = self.partition_columns(name)
+        files = materialize(self.files(name))
+        sizes = files.groupBy(*parts).agg(F.count("*").alias("n"), F.sum("length").alias("b"))
+        crowded = sizes.where(F.col("n") > F.ceil(F.col("b") / target_bytes) + 1).select(*parts, "n").collect()
+        if not crowded:
             return False
-        types = {f.name: f.dataType for f in self.read(name).schema.fields}
-        cond = F.lit(False)
-        for spec in specs:
-            one = F.lit(True)
-            for piece in spec.strip("/").split("/"):
-                key, value = piece.split("=", 1)
-                value = unquote(value)
-                col = F.col(key)
-                one = one & (col.isNull() if value == "__HIVE_DEFAULT_PARTITION__"
-                             else col == F.lit(value).cast(types[key]))
-            cond = cond | one
-        subset = self.read(name).where(cond)
-        # The rows are read from the partitions they will replace: cut the lineage first.
-        self.overwrite_partitions(materialize(subset), name, parts)
+        chosen = reduce(Column.__or__, [reduce(
+            Column.__and__, [F.col(p).eqNullSafe(F.lit(row[p])) for p in parts], F.lit(True)) for row in crowded])
+        in_order = Window.partitionBy(*(parts or [F.lit(0)])).orderBy("path")
+        before = F.sum("length").over(in_order) - F.col("length")
+        bins = files.where(chosen).select(*parts, "path", F.floor(before / target_bytes).alias("bin"))
+        every = Window.orderBy(*parts, "bin")
+        bins = materialize(bins.select("path", (F.dense_rank().over(every) - 1).alias("bin")))
+        n_bins = bins.agg(F.max("bin")).first()[0] + 1
+        stored = self.spark.table(self.stored(name))
+        packed = stored.where(chosen).select("*", F.col("_metadata.file_path").alias("path")).join(bins, "path")
+        packed = packed.repartitionById(n_bins, F.col("bin").cast("int")).select(*stored.columns)
+        if parts:
+            self._replace_partitions(packed, name, parts)
+        else:
+            self.overwrite(packed, name)
         return True
 
+    def _replace_partitions(self, rows: DataFrame, name: str, parts: list[str]) -> None:
+        """Write whole partitions to a folder of their own, then point the table to each of them.
+
+        A partition changes by one catalog entry. Its old files stay where they are.
+        """
+        stored = self.stored(name)
+        location = self.spark.sql(f"DESCRIBE TABLE EXTENDED {stored}").where(
+            F.col("col_name") == "Location").first()["data_type"]
+        folder = f"{location}/_packed_{uuid.uuid4().hex[:12]}"
+        rows.write.partitionBy(*parts).parquet(folder)
+        written = self.spark.read.schema(rows.schema).parquet(folder).select(
+            *[F.col(p).cast("string") for p in parts], F.col("_metadata.file_path").alias("path")).distinct()
+        places = {tuple(row)[:-1]: unquote(row["path"]).rsplit("/", 1)[0] for row in written.collect()}
+        for values, place in places.items():
+            spec = ", ".join(f"`{p}` = {_literal(v)}" for p, v in zip(parts, values))
+            self.spark.sql(f"ALTER TABLE {stored} PARTITION ({spec}) SET LOCATION {_literal(place)}")
+        self.spark.catalog.refreshTable(stored)
+
     # -- commit logs -------------------------------------------------------------------
     def committed(self, log: str) -> DataFrame:
         """Items recorded in commit log ``log`` (column ``item``); empty when absent."""

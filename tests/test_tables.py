@@ -69,8 +69,8 @@ def test_failed_overwrite_keeps_old_rows(spark, store):
     with pytest.raises(Exception):
         store.overwrite(bad, "t")
     assert store.read("t").count() == 10
-    tables = [t.name for t in spark.catalog.listTables(store.database)]
-    assert tables == ["t"]
+    tables = sorted(t.name for t in spark.catalog.listTables(store.database))
+    assert tables == ["t", *store.versions("t")] and len(tables) == 2
 
 
 def test_overwrite_other_schema_needs_flag(spark, store):
@@ -113,3 +113,85 @@ def test_compact_rewrites_only_fragmented_partitions(spark, store):
     assert sum("/p=2/" in f for f in files_after) < sum("/p=2/" in f for f in files_before)
     assert sorted(tuple(r) for r in store.read("pt").collect()) == before
     assert not store.compact("pt", target_bytes=1 << 30)
+
+
+class Crash(Exception):
+    """Stands for the end of the job's process in the tests below."""
+
+
+def crashing(store, monkeypatch, step):
+    """End the job at its catalog command number ``step // 2``, before or after it takes effect."""
+    spark, commands = store.spark, []
+
+    class Session:
+        def __getattr__(self, name):
+            return getattr(spark, name)
+
+        def sql(self, text, *args):
+            changes = text.split()[0] in ("CREATE", "ALTER", "DROP")
+            commands.extend([text] * changes)
+            last = changes and len(commands) == step // 2 + 1
+            if last and step % 2 == 0:
+                raise Crash
+            out = spark.sql(text, *args)
+            if last:
+                raise Crash
+            return out
+
+    monkeypatch.setattr(store, "spark", Session())
+
+
+@pytest.mark.parametrize("step", range(5))
+def test_a_crash_at_any_step_leaves_a_whole_table(spark, store, monkeypatch, step):
+    for n in (10, 20, 30):
+        store.overwrite(_base(spark, n), "t")
+    crashing(store, monkeypatch, step)
+    try:
+        store.overwrite(_base(spark, 40), "t")
+    except Crash:
+        pass
+    assert spark.table(store.qualified("t")).count() == (30 if step == 0 else 40)
+    monkeypatch.undo()
+    assert store.overwrite(_base(spark, 50), "t").count() == 50
+
+
+@pytest.mark.parametrize("step", range(0, 7, 2))
+def test_a_crash_while_packing_keeps_all_rows(spark, store, monkeypatch, step):
+    rows = spark.range(90).selectExpr("id AS k", "IF(id % 3 = 0, NULL, CONCAT('a b%', id % 3, CHR(39), '/')) AS p")
+    store.overwrite(rows.limit(0), "pt", partition_by=["p"])
+    for _ in range(4):
+        store.append(rows.coalesce(1), "pt")
+    before = sorted(map(str, store.read("pt").collect()))
+    crashing(store, monkeypatch, step)
+    try:
+        store.compact("pt")
+    except Crash:
+        pass
+    assert sorted(map(str, spark.table(store.qualified("pt")).collect())) == before
+    monkeypatch.undo()
+    store.compact("pt")
+    assert sorted(map(str, store.read("pt").collect())) == before
+    assert {row.files for row in store.partition_sizes("pt").collect()} == {1}
+    store.append(rows, "pt")
+    store.overwrite_partitions(rows.where("p IS NULL"), "pt", ["p"])
+    assert store.read("pt").where("p IS NULL").count() == 30
+    assert store.read("pt").count() == 30 + 5 * 60
+
+
+def test_readers_of_the_last_version_finish(spark, store):
+    store.overwrite(_base(spark, 10), "t")
+    reader = store.read("t")
+    store.overwrite(_base(spark, 20), "t")
+    assert reader.count() == 10
+    store.overwrite(_base(spark, 30), "t")
+    assert len(store.versions("t")) == 2
+
+
+def test_a_new_store_leaves_versions_of_earlier_runs(spark, store):
+    from shoplake.operators.tables import TableStore
+
+    store.overwrite(_base(spark, 10), "t")
+    later = TableStore(spark, store.database, store.location)
+    for n in (20, 30, 40):
+        later.overwrite(_base(spark, n), "t")
+    assert len(later.versions("t")) == 3 and later.read("t").count() == 40
