@@ -28,7 +28,7 @@ from shoplake.operators.tables import DEFAULT_TARGET_BYTES, TableStore, check_co
 from shoplake.plans.silver import new_store
 from shoplake.sources.export_lines import (
     EXPORT_GLOB, classify, good_rows, infer_types, matching_files, quarantine_rows,
-    single_file,
+    read_export_lines, read_typed, single_file,
 )
 from shoplake.sources.parquet import event_batches, event_lines, shop_events
 from shoplake.session import materialize
@@ -219,6 +219,24 @@ def compact_bronze(store: TableStore, bronze: str = BRONZE,
     return store.compact(bronze, target_bytes)
 
 
+def compaction_report(store: TableStore, bronze: str = BRONZE,
+                      target_bytes: int = DEFAULT_TARGET_BYTES) -> DataFrame:
+    """Compact ``bronze`` and compare the files of each of its partitions with before.
+
+    Returns the partition columns, ``n_rows`` and the number and bytes of data files before
+    and after, as measured on the stored files. Partitions left alone have equal values.
+    """
+    parts = store.partition_columns(bronze)
+    before = materialize(store.partition_sizes(bronze))
+    compact_bronze(store, bronze, target_bytes)
+    renamed = {name: f"{name}_after" for name in (*parts, "n_rows", "files", "bytes")}
+    after = store.partition_sizes(bronze).withColumnsRenamed(renamed)
+    same = [F.col(p).eqNullSafe(F.col(f"{p}_after")) for p in parts] or [F.lit(True)]
+    return before.join(after, same).select(
+        *parts, "n_rows", F.col("files").alias("files_before"), F.col("bytes").alias("bytes_before"),
+        "files_after", "bytes_after")
+
+
 # Jobs over an input folder -----------------------------------------------------------------
 
 def bronze_ingest_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,6 +280,14 @@ def csv_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     return infer_types(event_lines(spark, folder))
 
 
+def csv_read_inferred(spark: SparkSession, exports: str) -> DataFrame:
+    """The 2024-*.csv files in folder ``exports`` as one table with inferred column types.
+
+    The lines are parsed twice, once to find the types, as Spark's own inference does.
+    """
+    return read_typed(read_export_lines(spark, exports))
+
+
 def apply_batches_once(store: TableStore, batches: DataFrame, table: str = "batch_rows",
                        log: str = "batch_rows_applied") -> DataFrame:
     """Load each delivered batch's last attempt into ``table`` exactly once.

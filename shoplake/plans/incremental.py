@@ -109,7 +109,12 @@ def refresh_users(store: TableStore, events: DataFrame, users: DataFrame,
     out = features_from_state(state, keep_state=True).withColumn("bucket", _bucket())
     # The refresh reads the partitions it replaces: cut the lineage to the shared
     # checkpoint folder before overwriting them.
-    return store.overwrite_partitions(materialize(out), table, partition_by=["bucket"])
+    out = materialize(out)
+    store.overwrite_partitions(out, table, partition_by=["bucket"])
+    # A bucket whose last user is gone has no rows to replace the old ones.
+    empty = touched.join(out.select("bucket").distinct(), "bucket", "left_anti")
+    store.drop_partitions(table, "bucket", [row[0] for row in empty.collect()])
+    return store.read(table)
 
 
 def merge_batches(store: TableStore, batches: DataFrame, state: str = SILVER_STATE,

@@ -3,7 +3,7 @@
 from itertools import combinations
 
 from compare import data_dir, duck
-from shoplake.operators.models import purchase_propensity
+from shoplake.operators.models import held_out_auc, purchase_propensity
 from shoplake.plans import models, reports
 
 CLEAN = open(__file__.replace("test_baskets_models.py", "../shoplake/plans/sql/daily_metrics.sql")
@@ -38,12 +38,12 @@ def test_segments_cover_every_user_once(spark, sf):
 def test_propensity_beats_chance_on_held_out_users(spark):
     # Scored at sf0.1: about 1,900 held-out users, enough for the AUC to be stable.
     from shoplake.plans.reports import cleaned
-    scores, auc = purchase_propensity(cleaned(spark, data_dir("sf0.1"), ["price"]))
+    scores = purchase_propensity(cleaned(spark, data_dir("sf0.1"), ["price"]))
     rows = scores.collect()
     assert len({r.user_id for r in rows}) == len(rows)
     assert all(0.0 <= r.probability <= 1.0 for r in rows)
     assert {r.label for r in rows} == {0, 1}
-    assert auc > 0.55
+    assert held_out_auc(scores) > 0.55
 
 
 def test_recommendations_are_unseen_and_ranked(spark, sf):

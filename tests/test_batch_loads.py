@@ -79,3 +79,20 @@ def test_compaction_keeps_its_bound_for_each_target(spark, store):
         assert files <= math.ceil(size / target) + 1
         assert not store.compact("t", target)
     assert store.read("t").count() == 20_000
+
+
+def test_users_of_a_replaced_attempt_only_leave_silver(spark):
+    """Made-up batches: user 7 stands only in the first attempt, which the second replaces."""
+    import datetime as dt
+
+    noon = dt.datetime(2024, 1, 1, 12)
+    schema = ("batch_id long, attempt int, row_no int, loaded_at timestamp, event_time timestamp, event_type string, "
+              "product_id long, category_id long, category_code string, brand string, price double, user_id long, user_session string")
+    row = lambda attempt, user: (1, attempt, 1, noon, noon, "view", 1, 1, None, None, 1.0, user, "s")
+    store = TableStore(spark, f"replaced_{uuid.uuid4().hex[:8]}", tempfile.mkdtemp())
+    landed = spark.createDataFrame([row(0, 1)], schema).select(*EXPORT_COLUMNS)
+    bronze.seed_bronze(store, landed)
+    incremental.init_silver_state(store, landed)
+    incremental.merge_batches(store, spark.createDataFrame([row(1, 7)], schema))
+    merged = incremental.merge_batches(store, spark.createDataFrame([row(1, 7), row(2, 8)], schema))
+    assert {r.user_id for r in merged.collect()} == {1, 8}

@@ -4,6 +4,7 @@ import datetime as dt
 
 from brute import ingest
 from shoplake.plans import bronze
+from shoplake.sources.export_lines import read_export_lines, read_typed
 from shoplake.sources.parquet import event_lines
 
 
@@ -135,3 +136,44 @@ def test_load_history_accounts_for_every_row(spark, sf):
     assert len(batches) == chosen.select("batch_id").distinct().count()
     assert sum(r.rows_loaded for r in batches) == chosen.count()
     assert all(r.committed_at is not None for r in hist)
+
+
+def test_files_of_many_splits_keep_their_line_numbers(spark, tmp_path):
+    """Made-up files, cut into splits of a few lines, equal the lines that Python reads."""
+    import random
+
+    draw = random.Random(4)
+    texts = {"2024-a b+c.csv": "one line, no newline", "2024-empty.csv": "", "2023-old.csv": "left,out\n"}
+    for i in range(5):
+        lines = ["h,ü", *("x" * draw.choice([0, 1, 5, 300]) + f",{n}" * draw.randint(0, 3) for n in range(200))]
+        texts[f"2024-{i}.csv"] = draw.choice(["\n", "\r\n"]).join(lines) + "\n" * draw.randint(0, 2)
+    for name, text in texts.items():
+        (tmp_path / name).write_bytes(text.encode())
+    expected = {(name, i, line) for name, text in texts.items() if name.startswith("2024") and text
+                for i, line in enumerate(text.removesuffix("\n").split("\n"), 1)}
+    size = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(size)
+    try:
+        spark.conf.set(size, "700")
+        lines = read_export_lines(spark, str(tmp_path))
+        assert lines.rdd.getNumPartitions() > 3
+        found = lines.collect()
+    finally:
+        spark.conf.set(size, before)
+    assert {tuple(row) for row in found} == expected and len(found) == len(expected)
+
+
+def test_typed_read_goes_by_each_header(spark):
+    """Made-up export lines: columns in two orders, a short line, an empty field and odd times."""
+    lines = {"2024-a.csv": ["user_id,price,event_time,note", "1,2.5,2024-04-01 10:00:00 UTC,7", "2,,2024-04-01 10:00:00,x", "3"],
+             "2024-b.csv": ["\ufeffprice,user_id,event_time,big", '3,"4",2024-04-01T12:00:00+02:00,5000000000\r', "", "price,user_id,event_time,big"],
+             "other.csv": ["user_id", "text"]}
+    rows = [(name, i, line) for name, body in lines.items() for i, line in enumerate(body, 1)]
+    table = read_typed(spark.createDataFrame(rows, "file_name string, line_no long, line string"))
+    assert table.dtypes == [("file_name", "string"), ("line_no", "bigint"), ("event_time", "timestamp"),
+                            ("price", "double"), ("user_id", "int"), ("big", "bigint"), ("note", "string")]
+    ten = dt.datetime(2024, 4, 1, 10, tzinfo=dt.timezone.utc)
+    utc = lambda value: value and value.astimezone(dt.timezone.utc)
+    assert {(r.file_name[5], r.line_no, utc(r.event_time), r.price, r.user_id, r.big, r.note) for r in table.collect()} == {
+        ("a", 2, ten, 2.5, 1, None, "7"), ("a", 3, ten, None, 2, None, "x"), ("a", 4, None, None, 3, None, None),
+        ("b", 2, ten, 3.0, 4, 5_000_000_000, None)}

@@ -3,7 +3,7 @@
 import pytest
 
 from compare import assert_same_rows, duck, rows_of_duck, rows_of_spark
-from shoplake.plans import bronze, incremental, reference_sql, reference_sql_names, reports, silver
+from shoplake.plans import bronze, history, incremental, reference_sql, reference_sql_names, reports, silver
 
 JOBS = {
     "silver_user_features": silver.silver_user_features,
@@ -24,6 +24,9 @@ JOBS = {
     "monthly_user_features": incremental.monthly_user_features,
     "incremental_silver_merge": incremental.incremental_silver_merge,
     "daily_metrics_backfill": incremental.daily_metrics_backfill,
+    "silver_feature_snapshots": history.silver_feature_snapshots,
+    "silver_quality_history": history.silver_quality_history,
+    "product_history": history.product_history,
 }
 for _name in reference_sql_names():
     if _name not in JOBS and hasattr(reports, _name):

@@ -195,3 +195,22 @@ def test_a_new_store_leaves_versions_of_earlier_runs(spark, store):
     for n in (20, 30, 40):
         later.overwrite(_base(spark, n), "t")
     assert len(later.versions("t")) == 3 and later.read("t").count() == 40
+
+
+def test_compaction_report_measures_each_partition(spark, store):
+    from shoplake.plans.bronze import compaction_report
+
+    rows = spark.range(300).selectExpr("id AS k", "CAST(id % 3 AS INT) AS p")
+    store.overwrite(rows.where("p = 0").coalesce(1), "pt", partition_by=["p"])
+    for part in (1, 2, 2, 2, 2):
+        store.append(rows.where(f"p = {part}").coalesce(1), "pt")
+    measured = lambda: {row.p: tuple(row)[1:] for row in store.partition_sizes("pt").collect()}
+    before = measured()
+    report = {row.p: row for row in compaction_report(store, "pt").collect()}
+    after = measured()
+    for part in range(3):
+        assert tuple(report[part])[1:] == (*before[part], *after[part][1:])
+    assert [report[p].n_rows for p in range(3)] == [100, 100, 400]
+    assert [(report[p].files_before, report[p].files_after) for p in range(3)] == [(1, 1), (1, 1), (4, 1)]
+    again = compaction_report(store, "pt").collect()
+    assert all(r.files_before == r.files_after and r.bytes_before == r.bytes_after for r in again)
