@@ -26,6 +26,7 @@ def kept(key, build):
     """
     if key not in _KEPT:
         _KEPT.clear()
+        _POWERS.clear()
         gc.collect()
         _KEPT[key] = build()
     return _KEPT[key]

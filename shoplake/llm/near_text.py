@@ -25,6 +25,9 @@ LONG_LIST = 40
 #: Documents with half their listed hashes in long lists are listed by combinations instead:
 #: so many lists, each of so many hashes at once.
 COMBINATIONS, COMBINED = 160, 10
+#: How many combinations each round looks at. Once the first few have joined the large groups,
+#: nearly all lists of the others hold members of one group, and those are not compared.
+ROUNDS = (4, 12, 48, 96)
 _HUB_GROUP = 256
 
 
@@ -90,7 +93,7 @@ def sketches(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def _candidates(one_each: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs that meet in inverted lists, and the lists of combinations."""
+    """Pairs that meet in inverted lists, and the combinations of documents that are mostly common text."""
     listed = one_each.select("id", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
     long = materialize(listed.groupBy("value").agg(F.count("*").alias("n"))
                        .where(F.col("n") > LONG_LIST).select("value"))
@@ -106,14 +109,19 @@ def _candidates(one_each: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFr
     combined = with_columns(join_with_few(docs, mostly_common, "id"), "text",
                             {"values": T.ArrayType(T.LongType())},
                             lambda column: [_lists(_combinations(shingle_sets(column)))])
-    combined = materialize(combined.select("id", "common", F.explode("values").alias("value")))
-    sizes = combined.groupBy("value").agg(
-        F.count("*").alias("n"), F.max(F.struct("common", "id"))["id"].alias("leader")).where("n > 1")
-    # Each member meets its list's most typical one; a group of copies is held together by
-    # as many pairs as it has members. What that leaves apart is compared later.
-    combined = combined.join(sizes, "value").select("value", "id", "leader")
-    stars = combined.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
-    return pairs.union(stars).where("a < b").distinct(), combined
+    return pairs, materialize(combined.select("id", "common", "values"))
+
+
+def _open_lists(combined: DataFrame, groups: DataFrame, first: int, n: int) -> DataFrame:
+    """Members of the lists of ``n`` combinations from number ``first`` on that are not all in
+    one group yet, with each list's most typical member as its ``leader``."""
+    listed = combined.select("id", "common", F.explode(F.slice("values", first, n)).alias("value"))
+    listed = listed.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    lists = listed.groupBy("value").agg(
+        F.max(F.struct("common", "id", "group")).alias("top"), F.min("group").alias("g"), F.max("group").alias("h"))
+    lists = materialize(lists.where("g <> h").select(
+        "value", F.col("top.id").alias("leader"), F.col("top.group").alias("main")))
+    return materialize(join_with_few(listed, lists, "value").select("value", "id", "leader", "group", "main"))
 
 
 def _pairs(lists: DataFrame) -> DataFrame:
@@ -158,7 +166,6 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     Each document travels to the hubs it is compared with. A hub with many partners has
     several groups, each with a copy of the hub and a bounded number of partners.
     """
-    pairs = materialize(pairs)
     degree = pairs.groupBy("a").agg(F.ceil(F.count("*") / _HUB_GROUP).alias("groups"))
     routed = pairs.join(degree, "a").select(
         "a", "b", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
@@ -233,15 +240,25 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
                          .join(classes, ["n_shingles", "same"]).where("id <> first_id").select("id"))
     one_each = join_with_few(known.where("n_shingles > 0"), copies, "id", "left_anti")
 
-    candidates, lists = _candidates(one_each, docs)
-    likely = materialize(_likely(candidates, one_each, least))
+    candidates, combined = _candidates(one_each, docs)
+    likely = materialize(_likely(candidates.where("a < b").distinct(), one_each, least))
     # First each document with its most similar partner, then what that leaves apart.
-    best = likely.groupBy("b").agg(F.max(F.struct("estimate", "a"))["a"].alias("a")).select("a", "b")
+    best = materialize(likely.groupBy("b").agg(F.max(F.struct("estimate", "a"))["a"].alias("a")).select("a", "b"))
     links = materialize(_confirmed(best, docs, percent))
-    links = _joined(links, likely.join(best, ["a", "b"], "left_anti").select("a", "b"), docs, percent)
+    groups = materialize(connected_components(links).toDF("id", "group"))
+    rest = likely.join(best, ["a", "b"], "left_anti").select("a", "b")
+    links, groups = _joined(links, groups, rest, docs, percent)
+    # Each member of a combination's list meets the most typical one, unless they are together.
+    lists, first = None, 1
+    for n in ROUNDS:
+        members = _open_lists(combined, groups, first, n)
+        pairs = members.where(F.col("group") != F.col("main")).select(
+            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        links, groups = _joined(links, groups, _likely(pairs, one_each, least).select("a", "b"), docs, percent)
+        members = members.select("value", "id", "leader")
+        lists, first = members if lists is None else lists.union(members), first + n
     # Members of a list that its most typical one did not bring together are compared with
     # all others that have enough in common with anyone.
-    groups = connected_components(links).toDF("id", "group")
     sizes = one_each.select("id", F.col("n_shingles").alias("n"))
     lists = materialize(lists.join(groups, "id", "left").join(sizes, "id")
                         .select("value", "id", "leader", "n", F.coalesce("group", "id").alias("group")))
@@ -266,18 +283,22 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     rest = apart.join(members, "value").where((F.col("group") != F.col("group_x")) & enough & alike).select(
         F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b")).distinct()
     rest = materialize(_likely(rest, one_each, least).select("a", "b"))
-    links = _joined(links, rest, docs, percent)
+    _, groups = _joined(links, groups, rest, docs, percent)
 
-    groups = connected_components(links).toDF("first_id", "component")
+    groups = groups.toDF("first_id", "component")
     return (known.select("id", "n_shingles", "same").join(classes, ["n_shingles", "same"], "left")
             .join(groups, "first_id", "left")
             .select(F.col("id").alias("doc_id"), "n_shingles",
                     F.coalesce("component", "first_id", "id").alias("component_id")))
 
 
-def _joined(links: DataFrame, pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """Links plus those of ``pairs`` that hold and join two components."""
-    groups = connected_components(links)
+def _joined(links: DataFrame, groups: DataFrame, pairs: DataFrame, docs: DataFrame,
+            percent: int) -> tuple[DataFrame, DataFrame]:
+    """Links and groups, with those of ``pairs`` added that hold and join two groups."""
     apart = (pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
              .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    return materialize(links.union(_confirmed(apart, docs, percent)))
+    apart = materialize(apart)
+    if apart.isEmpty():
+        return links, groups
+    links = materialize(links.union(_confirmed(apart, docs, percent)))
+    return links, materialize(connected_components(links).toDF("id", "group"))
