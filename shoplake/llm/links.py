@@ -16,7 +16,21 @@ def join_with_few(left: DataFrame, few: DataFrame, on, how: str = "inner") -> Da
     return left.join(F.broadcast(few) if few.count() <= BROADCAST_ROWS else few, on, how)
 
 
-def _stars(edges: DataFrame, larger: bool) -> DataFrame:
+#: Rows of such columns that one task handles quickly.
+TASK_ROWS = 50_000
+
+
+def gathered(df: DataFrame) -> DataFrame:
+    """Write a frame once, and read it back in no more tasks than its number of rows calls for.
+
+    Links are few beside the texts they come from. Left in as many partitions as those, each
+    shuffle of a handful of links would write hundreds of files.
+    """
+    df = materialize(df)
+    return df.coalesce(1 + df.count() // TASK_ROWS)
+
+
+def _stars(edges: DataFrame, larger: bool, tasks: int) -> DataFrame:
     """Tie the neighbours of each node to the smallest one among them and the node.
 
     With ``larger`` only the larger neighbours are tied, else the smaller ones and the
@@ -27,11 +41,12 @@ def _stars(edges: DataFrame, larger: bool) -> DataFrame:
         edges = edges.union(edges.select("b", "a")).toDF("a", "b")
     else:
         edges = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    smallest = edges.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    tied = edges.join(smallest, "a")
+    smallest = edges.groupBy("a").agg(F.min("b").alias("m")).coalesce(tasks)
+    smallest = smallest.select("a", F.least("a", "m").alias("m"))
+    tied = edges.join(smallest, "a").coalesce(tasks)
     out = tied.where("b > a").select("b", "m") if larger else \
         tied.select("b", "m").union(smallest.select("a", "m"))
-    return out.toDF("a", "b").where("a <> b").distinct()
+    return out.toDF("a", "b").where("a <> b").coalesce(tasks).distinct().coalesce(tasks)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -40,10 +55,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns ``node`` and ``component`` for all nodes that have a link to another one.
     Repeated links and links of a node to itself do not matter.
     """
-    edges = materialize(edges.toDF("a", "b").where("a <> b").distinct())
-    before = None
+    edges = gathered(edges.toDF("a", "b").where("a <> b").distinct())
+    # Every step has at most twice the links.
+    tasks, before = 1 + 2 * edges.count() // TASK_ROWS, None
     while True:
-        edges = materialize(_stars(_stars(edges, True), False))
+        edges = materialize(_stars(_stars(edges, True, tasks), False, tasks))
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.arrays import NOT_SPACE, U64, Words, flat_text, kept, mix, window_hashes, with_columns
-from shoplake.llm.links import connected_components, join_with_few
+from shoplake.llm.links import connected_components, gathered, join_with_few
 from shoplake.session import materialize
 
 SHINGLE, SKETCH = 5, 96
@@ -27,7 +27,7 @@ LONG_LIST = 40
 COMBINATIONS, COMBINED = 160, 10
 #: How many combinations each round looks at. Once the first few have joined the large groups,
 #: nearly all lists of the others hold members of one group, and those are not compared.
-ROUNDS = (4, 12, 48, 96)
+ROUNDS = (6, 34, 120)
 _HUB_GROUP = 256
 
 
@@ -119,9 +119,9 @@ def _open_lists(combined: DataFrame, groups: DataFrame, first: int, n: int) -> D
     listed = listed.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     lists = listed.groupBy("value").agg(
         F.max(F.struct("common", "id", "group")).alias("top"), F.min("group").alias("g"), F.max("group").alias("h"))
-    lists = materialize(lists.where("g <> h").select(
+    lists = gathered(lists.where("g <> h").select(
         "value", F.col("top.id").alias("leader"), F.col("top.group").alias("main")))
-    return materialize(join_with_few(listed, lists, "value").select("value", "id", "leader", "group", "main"))
+    return gathered(join_with_few(listed, lists, "value").select("value", "id", "leader", "group", "main"))
 
 
 def _pairs(lists: DataFrame) -> DataFrame:
@@ -169,7 +169,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     degree = pairs.groupBy("a").agg(F.ceil(F.count("*") / _HUB_GROUP).alias("groups"))
     routed = pairs.join(degree, "a").select(
         "a", "b", F.pmod(F.xxhash64("b"), F.col("groups")).alias("part"))
-    visits = materialize(routed.select(F.col("b").alias("id"), F.col("a").alias("hub"), "part").union(
+    visits = gathered(routed.select(F.col("b").alias("id"), F.col("a").alias("hub"), "part").union(
         routed.select("a", "a", "part").distinct()))
     texts = join_with_few(docs, visits, "id")
 
@@ -241,11 +241,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     one_each = join_with_few(known.where("n_shingles > 0"), copies, "id", "left_anti")
 
     candidates, combined = _candidates(one_each, docs)
-    likely = materialize(_likely(candidates.where("a < b").distinct(), one_each, least))
+    likely = gathered(_likely(candidates.where("a < b").distinct(), one_each, least))
     # First each document with its most similar partner, then what that leaves apart.
-    best = materialize(likely.groupBy("b").agg(F.max(F.struct("estimate", "a"))["a"].alias("a")).select("a", "b"))
-    links = materialize(_confirmed(best, docs, percent))
-    groups = materialize(connected_components(links).toDF("id", "group"))
+    best = gathered(likely.groupBy("b").agg(F.max(F.struct("estimate", "a"))["a"].alias("a")).select("a", "b"))
+    links = gathered(_confirmed(best, docs, percent))
+    groups = gathered(connected_components(links).toDF("id", "group"))
     rest = likely.join(best, ["a", "b"], "left_anti").select("a", "b")
     links, groups = _joined(links, groups, rest, docs, percent)
     # Each member of a combination's list meets the most typical one, unless they are together.
@@ -260,15 +260,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     # Members of a list that its most typical one did not bring together are compared with
     # all others that have enough in common with anyone.
     sizes = one_each.select("id", F.col("n_shingles").alias("n"))
-    lists = materialize(lists.join(groups, "id", "left").join(sizes, "id")
+    lists = gathered(lists.join(groups, "id", "left").join(sizes, "id")
                         .select("value", "id", "leader", "n", F.coalesce("group", "id").alias("group")))
     lists = lists.join(lists.where("id = leader").select("value", F.col("group").alias("main")), "value")
     unsettled = lists.where("group <> main").select("value").distinct()
-    members = materialize(lists.join(unsettled, "value", "left_semi"))
+    members = gathered(lists.join(unsettled, "value", "left_semi"))
     repeated = known.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1")
     spread = _shingle_spread(docs, members).join(repeated, "id", "full")
     own, few = F.coalesce("own", F.lit(0)), F.coalesce("few", F.lit(0))
-    members = materialize(members.join(spread, "id", "left").select(
+    members = gathered(members.join(spread, "id", "left").select(
         "value", "id", "group", "main", "n",
         F.when(F.col("rows").isNull(), few).otherwise(F.col("n")).alias("few"),
         F.when(F.col("rows").isNull(), F.col("n") - own - few).otherwise(F.col("n")).alias("many")))
@@ -282,7 +282,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     alike = F.least("n", "n_x") * 100 >= F.greatest("n", "n_x") * percent
     rest = apart.join(members, "value").where((F.col("group") != F.col("group_x")) & enough & alike).select(
         F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b")).distinct()
-    rest = materialize(_likely(rest, one_each, least).select("a", "b"))
+    rest = gathered(_likely(rest, one_each, least).select("a", "b"))
     _, groups = _joined(links, groups, rest, docs, percent)
 
     groups = groups.toDF("first_id", "component")
@@ -297,8 +297,8 @@ def _joined(links: DataFrame, groups: DataFrame, pairs: DataFrame, docs: DataFra
     """Links and groups, with those of ``pairs`` added that hold and join two groups."""
     apart = (pairs.join(groups.toDF("a", "group_a"), "a", "left").join(groups.toDF("b", "group_b"), "b", "left")
              .where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).select("a", "b"))
-    apart = materialize(apart)
+    apart = gathered(apart)
     if apart.isEmpty():
         return links, groups
-    links = materialize(links.union(_confirmed(apart, docs, percent)))
-    return links, materialize(connected_components(links).toDF("id", "group"))
+    links = gathered(links.union(_confirmed(apart, docs, percent)))
+    return links, gathered(connected_components(links).toDF("id", "group"))
