@@ -112,16 +112,19 @@ def _candidates(one_each: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFr
     return pairs, materialize(combined.select("id", "common", "values"))
 
 
-def _open_lists(combined: DataFrame, groups: DataFrame, first: int, n: int) -> DataFrame:
-    """Members of the lists of ``n`` combinations from number ``first`` on that are not all in
-    one group yet, with each list's most typical member as its ``leader``."""
-    listed = combined.select("id", "common", F.explode(F.slice("values", first, n)).alias("value"))
-    listed = listed.join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+def _listed(combined: DataFrame, first: int, n: int) -> DataFrame:
+    """One row per document and combination, for ``n`` combinations from number ``first`` on."""
+    return combined.select("id", "common", F.explode(F.slice("values", first, n)).alias("value"))
+
+
+def _apart(combined: DataFrame, groups: DataFrame, first: int, n: int) -> DataFrame:
+    """Members of lists that are not in the group of their list's most typical one, the ``leader``."""
+    listed = _listed(combined, first, n).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     lists = listed.groupBy("value").agg(
         F.max(F.struct("common", "id", "group")).alias("top"), F.min("group").alias("g"), F.max("group").alias("h"))
     lists = gathered(lists.where("g <> h").select(
         "value", F.col("top.id").alias("leader"), F.col("top.group").alias("main")))
-    return gathered(join_with_few(listed, lists, "value").select("value", "id", "leader", "group", "main"))
+    return gathered(join_with_few(listed, lists, "value").where("group <> main").select("value", "id", "leader"))
 
 
 def _pairs(lists: DataFrame) -> DataFrame:
@@ -249,22 +252,21 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     rest = likely.join(best, ["a", "b"], "left_anti").select("a", "b")
     links, groups = _joined(links, groups, rest, docs, percent)
     # Each member of a combination's list meets the most typical one, unless they are together.
-    lists, first = None, 1
+    apart, first = None, 1
     for n in ROUNDS:
-        members = _open_lists(combined, groups, first, n)
-        pairs = members.where(F.col("group") != F.col("main")).select(
-            F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
+        members = _apart(combined, groups, first, n)
+        pairs = members.select(F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b")).distinct()
         links, groups = _joined(links, groups, _likely(pairs, one_each, least).select("a", "b"), docs, percent)
-        members = members.select("value", "id", "leader")
-        lists, first = members if lists is None else lists.union(members), first + n
+        apart, first = members if apart is None else apart.union(members), first + n
     # Members of a list that its most typical one did not bring together are compared with
     # all others that have enough in common with anyone.
+    leaders = apart.join(groups.toDF("leader", "main"), "leader", "left").withColumn("main", F.coalesce("main", "leader"))
+    unsettled = gathered(leaders.join(groups, "id", "left").where(F.coalesce("group", "id") != F.col("main"))
+                         .select("value", "main").distinct())
+    members = join_with_few(_listed(combined, 1, COMBINATIONS), unsettled, "value")
     sizes = one_each.select("id", F.col("n_shingles").alias("n"))
-    lists = gathered(lists.join(groups, "id", "left").join(sizes, "id")
-                        .select("value", "id", "leader", "n", F.coalesce("group", "id").alias("group")))
-    lists = lists.join(lists.where("id = leader").select("value", F.col("group").alias("main")), "value")
-    unsettled = lists.where("group <> main").select("value").distinct()
-    members = gathered(lists.join(unsettled, "value", "left_semi"))
+    members = gathered(members.join(groups, "id", "left").join(sizes, "id").select(
+        "value", "id", "n", "main", F.coalesce("group", "id").alias("group")))
     repeated = known.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1")
     spread = _shingle_spread(docs, members).join(repeated, "id", "full")
     own, few = F.coalesce("own", F.lit(0)), F.coalesce("few", F.lit(0))
