@@ -223,6 +223,33 @@ def _shingle_spread(docs: DataFrame, members: DataFrame) -> DataFrame:
     return own.join(few.groupBy("id").agg(F.count("*").alias("few")), "id", "full")
 
 
+def _leftover_pairs(members: DataFrame, groups: DataFrame, known: DataFrame, one_each: DataFrame,
+                    docs: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members of one list that are in different groups and have enough in common with
+    anyone to be alike. ``main`` is the group of the list's most typical member."""
+    sizes = one_each.select("id", F.col("n_shingles").alias("n"))
+    members = gathered(members.join(groups, "id", "left").join(sizes, "id").select(
+        "value", "id", "n", "main", F.coalesce("group", "id").alias("group")))
+    repeated = known.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1")
+    spread = _shingle_spread(docs, members).join(repeated, "id", "full")
+    own, few = F.coalesce("own", F.lit(0)), F.coalesce("few", F.lit(0))
+    members = gathered(members.join(spread, "id", "left").select(
+        "value", "id", "group", "main", "n",
+        F.when(F.col("rows").isNull(), few).otherwise(F.col("n")).alias("few"),
+        F.when(F.col("rows").isNull(), F.col("n") - own - few).otherwise(F.col("n")).alias("many")))
+    # Sets of n and m shingles are similar enough with percent / (100 + percent) of n + m in common.
+    smallest = members.groupBy("value").agg(F.min("n").alias("smallest"))
+    apart = members.where("group <> main").join(smallest, "value").where(
+        (F.col("many") + F.col("few")) * (100 + percent) >= percent * (F.col("n") + F.col("smallest")))
+    apart = apart.select("value", *(F.col(c).alias(f"{c}_x") for c in ("id", "group", "n", "few", "many")))
+    in_common = F.least("many", "many_x") + F.least("few", "few_x")
+    enough = in_common * (100 + percent) >= percent * (F.col("n") + F.col("n_x"))
+    alike = F.least("n", "n_x") * 100 >= F.greatest("n", "n_x") * percent
+    rest = apart.join(members, "value").where((F.col("group") != F.col("group_x")) & enough & alike).select(
+        F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b")).distinct()
+    return _likely(rest, one_each, percent / 100).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """Component of each document under links of at least ``percent`` % shingle overlap.
@@ -263,29 +290,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     leaders = apart.join(groups.toDF("leader", "main"), "leader", "left").withColumn("main", F.coalesce("main", "leader"))
     unsettled = gathered(leaders.join(groups, "id", "left").where(F.coalesce("group", "id") != F.col("main"))
                          .select("value", "main").distinct())
-    members = join_with_few(_listed(combined, 1, COMBINATIONS), unsettled, "value")
-    sizes = one_each.select("id", F.col("n_shingles").alias("n"))
-    members = gathered(members.join(groups, "id", "left").join(sizes, "id").select(
-        "value", "id", "n", "main", F.coalesce("group", "id").alias("group")))
-    repeated = known.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1")
-    spread = _shingle_spread(docs, members).join(repeated, "id", "full")
-    own, few = F.coalesce("own", F.lit(0)), F.coalesce("few", F.lit(0))
-    members = gathered(members.join(spread, "id", "left").select(
-        "value", "id", "group", "main", "n",
-        F.when(F.col("rows").isNull(), few).otherwise(F.col("n")).alias("few"),
-        F.when(F.col("rows").isNull(), F.col("n") - own - few).otherwise(F.col("n")).alias("many")))
-    # Sets of n and m shingles are similar enough with percent / (100 + percent) of n + m in common.
-    smallest = members.groupBy("value").agg(F.min("n").alias("smallest"))
-    apart = members.where("group <> main").join(smallest, "value").where(
-        (F.col("many") + F.col("few")) * (100 + percent) >= percent * (F.col("n") + F.col("smallest")))
-    apart = apart.select("value", *(F.col(c).alias(f"{c}_x") for c in ("id", "group", "n", "few", "many")))
-    in_common = F.least("many", "many_x") + F.least("few", "few_x")
-    enough = in_common * (100 + percent) >= percent * (F.col("n") + F.col("n_x"))
-    alike = F.least("n", "n_x") * 100 >= F.greatest("n", "n_x") * percent
-    rest = apart.join(members, "value").where((F.col("group") != F.col("group_x")) & enough & alike).select(
-        F.least("id_x", "id").alias("a"), F.greatest("id_x", "id").alias("b")).distinct()
-    rest = gathered(_likely(rest, one_each, least).select("a", "b"))
-    _, groups = _joined(links, groups, rest, docs, percent)
+    if not unsettled.isEmpty():
+        members = join_with_few(_listed(combined, 1, COMBINATIONS), unsettled, "value")
+        rest = _leftover_pairs(members, groups, known, one_each, docs, percent)
+        _, groups = _joined(links, groups, rest, docs, percent)
 
     groups = groups.toDF("first_id", "component")
     return (known.select("id", "n_shingles", "same").join(classes, ["n_shingles", "same"], "left")
