@@ -11,7 +11,7 @@ on a cluster:
 * batch appends take each batch's latest delivery attempt once: the applied attempts
   are read back from bronze itself, so a crash between the data commit and the log
   write cannot apply a batch twice, and a later attempt replaces a cut-off one;
-* compaction rewrites small files through a staged overwrite.
+* compaction packs the small files of each partition and reports what changed.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Silver layer: build, check and publish the per-user feature table.
 
-Read bronze events, aggregate the per-user features, overwrite the silver table through
-a staging table, then report the user count and NULL profile from the *saved* table
+Read bronze events, aggregate the per-user features, replace the silver table in one
+step, then report the user count and NULL profile from the *saved* table
 (one cheap scan of a small table instead of recomputing the aggregation for every
 check), and read it back with SQL.
 """
@@ -38,8 +38,8 @@ def build_silver(store: TableStore, events: DataFrame, silver: str = SILVER_TABL
                  ) -> SilverBuild:
     """Aggregate per-user features from ``events`` and publish them as ``silver``.
 
-    The write replaces the table through staging, so a failed run leaves the previous
-    silver rows in place. Returns the saved table and its saved quality report (``n_users``
+    The new rows take the old ones' place in one step, so a failed run leaves the previous
+    silver table intact. Returns the saved table and its saved quality report (``n_users``
     and one NULL count per column); the checks only report and never block publishing.
     """
     features = user_features(events)
