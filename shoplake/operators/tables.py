@@ -108,6 +108,11 @@ class TableStore:
     def read(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
 
+    def _refreshed(self, name: str) -> DataFrame:
+        """The table with its files listed anew: a micro-batch writes them in a session of its own."""
+        self.spark.catalog.refreshTable(self.stored(name))
+        return self.read(name)
+
     def stored(self, name: str) -> str:
         """The version that holds the current rows of ``name``, with its database."""
         text = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}").where(
@@ -177,7 +182,7 @@ class TableStore:
         check_compatible(df.schema, target)
         aligned = df.select(*[F.col(f.name).cast(f.dataType) for f in target.fields])
         aligned.write.insertInto(self.stored(name), overwrite=False)
-        return self.read(name)
+        return self._refreshed(name)
 
     def overwrite_partitions(self, df: DataFrame, name: str,
                              partition_by: Sequence[str]) -> DataFrame:
@@ -201,7 +206,7 @@ class TableStore:
             aligned.write.insertInto(self.stored(name), overwrite=True)
         finally:
             owner.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-        return self.read(name)
+        return self._refreshed(name)
 
     def drop_partitions(self, name: str, column: str, values) -> None:
         """Drop the partitions ``column = value`` of table ``name`` (those that exist)."""

@@ -214,3 +214,11 @@ def test_compaction_report_measures_each_partition(spark, store):
     assert [(report[p].files_before, report[p].files_after) for p in range(3)] == [(1, 1), (1, 1), (4, 1)]
     again = compaction_report(store, "pt").collect()
     assert all(r.files_before == r.files_after and r.bytes_before == r.bytes_after for r in again)
+
+
+def test_rows_added_by_another_session_are_read(spark, store):
+    store.overwrite(spark.sql("SELECT 1 AS v, 'a' AS p"), "pt", partition_by=["p"])
+    assert store.read("pt").count() == 1
+    other = spark.newSession()
+    store.append(other.sql("SELECT 2 AS v, 'a' AS p"), "pt")
+    assert store.read("pt").count() == 2
