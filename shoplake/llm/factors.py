@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from shoplake.llm.arrays import NOT_SPACE, U64, Words, flat_text, window_hashes
-from shoplake.llm.repeats import (REPLY, in_several_texts, into_blocks, picked_places, replies_of,
+from shoplake.llm.repeats import (REPLY, any_columns, in_several_texts, into_blocks, picked_places, replies_of,
                                   shared_flags, whole_windows)
 
 _SEED = 5
@@ -109,6 +109,7 @@ def _joined_words(block: _Block, kept: np.ndarray) -> pa.Array:
                     pa.binary()).cast(pa.string())
 
 
+@any_columns
 def remove_repeated_words(docs: DataFrame, width: int = 13, doc_id: str = "doc_id",
                           text: str = "text") -> DataFrame:
     """Cut every run of ``width`` words that also starts in a document with a smaller id.
@@ -178,7 +179,7 @@ def remove_repeated_words(docs: DataFrame, width: int = 13, doc_id: str = "doc_i
         goes_on = ((at[1:] == at[:-1] + 1) & (home[1:] == home[:-1]) & (source[1:] == source[:-1])
                    & (word[1:] == word[:-1] + 1))
         begins = np.flatnonzero(np.append(True, ~goes_on)[:len(at)])
-        lasts = np.append(begins[1:], len(at)) - 1
+        lasts = np.append(begins, len(at))[1:] - 1
         factors = [[] for _ in block.ids]
         for doc, a, b, where, place in zip(home[begins].tolist(), at[begins].tolist(), at[lasts].tolist(),
                                            source[begins].tolist(), word[begins].tolist()):
