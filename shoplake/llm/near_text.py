@@ -112,14 +112,54 @@ def _candidates(one_each: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFr
     return pairs, materialize(combined.select("id", "common", "values"))
 
 
-def _listed(combined: DataFrame, first: int, n: int) -> DataFrame:
-    """One row per document and combination, for ``n`` combinations from number ``first`` on."""
-    return combined.select("id", "common", F.explode(F.slice("values", first, n)).alias("value"))
+def _listed(combined: DataFrame) -> DataFrame:
+    """One row per document and combination."""
+    return combined.select("id", "common", F.explode("values").alias("value"))
+
+
+def _with_values_of(combined: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Leave each document only the combinations whose ``value`` is in ``wanted``, and a few others.
+
+    The wanted values set bits of a bitmap that has at least 16 times as many bits, and at most
+    16 MB. Beyond that more others pass; none that is wanted ever goes.
+    """
+    bits = min(27, max(15, (16 * wanted.count()).bit_length()))
+    bit = F.col("value").bitwiseAND((1 << bits) - 1) + 1
+    parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    bitmap = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
+    for row in parts.collect():
+        bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
+    shared = combined.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+
+    def choose(column):
+        at = column.flatten().to_numpy(zero_copy_only=False) & (1 << bits) - 1
+        found = (shared.value[at >> 3] >> (at & 7)) & 1 == 1
+        ends = np.concatenate(([0], np.cumsum(found)))[np.cumsum([0, *column.value_lengths().to_pylist()])]
+        return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), column.flatten().filter(pa.array(found)))]
+
+    return with_columns(combined, "values", {"values": T.ArrayType(T.LongType())}, choose)
+
+
+def _able_to_join(combined: DataFrame, groups: DataFrame, first: int, n: int) -> DataFrame:
+    """``n`` combinations of each document, less those that only the largest group has.
+
+    A list with members of one group joins nothing. Leaving them out before there is a row
+    for each spares the members of a very large group most of their rows.
+    """
+    some = combined.select("id", "common", F.slice("values", first, n).alias("values"))
+    grouped = some.join(groups, "id", "left")
+    largest = grouped.where("group is not null").groupBy("group").count().orderBy(F.desc("count"), "group").first()
+    if largest is None:
+        return some
+    others = grouped.where(~F.col("group").eqNullSafe(F.lit(largest["group"])))
+    return _with_values_of(some, materialize(others.select(F.explode("values").alias("value")).distinct()))
 
 
 def _apart(combined: DataFrame, groups: DataFrame, first: int, n: int) -> DataFrame:
     """Members of lists that are not in the group of their list's most typical one, the ``leader``."""
-    listed = _listed(combined, first, n).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    some = _able_to_join(combined, groups, first, n)
+    listed = _listed(some).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
     lists = listed.groupBy("value").agg(
         F.max(F.struct("common", "id", "group")).alias("top"), F.min("group").alias("g"), F.max("group").alias("h"))
     lists = gathered(lists.where("g <> h").select(
@@ -291,7 +331,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     unsettled = gathered(leaders.join(groups, "id", "left").where(F.coalesce("group", "id") != F.col("main"))
                          .select("value", "main").distinct())
     if not unsettled.isEmpty():
-        members = join_with_few(_listed(combined, 1, COMBINATIONS), unsettled, "value")
+        members = join_with_few(_listed(_with_values_of(combined, unsettled.select("value"))), unsettled, "value")
         rest = _leftover_pairs(members, groups, known, one_each, docs, percent)
         _, groups = _joined(links, groups, rest, docs, percent)
 
