@@ -172,6 +172,14 @@ def row_slices(batch: pa.RecordBatch, column: int, most_bytes: int = 2 << 20):
         first = last
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, made longer until no column of ``df`` has it."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def with_columns(df: DataFrame, source: str, added: dict[str, T.DataType], compute,
                  most_bytes: int = 2 << 20) -> DataFrame:
     """Add columns that ``compute`` makes from an Arrow array of column ``source``.

@@ -40,13 +40,9 @@ def _as_text(ids: np.ndarray) -> np.ndarray:
 class Passages:
     """All passages of ``width`` words in a part of the benchmark; a shorter item is one."""
 
-    def __init__(self, items: list[tuple[str, str | None]], width: int):
-        texts = sorted({text for _, text in items if text})
-        places = {text: i for i, text in enumerate(texts)}
-        self.names = [[] for _ in texts]
-        for name, text in items:
-            if text and name is not None:
-                self.names[places[text]].append(name)
+    def __init__(self, items: list[tuple[list[str], str]], width: int):
+        """``items`` holds each distinct text once, with the ids of all items that have it."""
+        self.names, texts = [names for names, _ in items], [text for _, text in items]
         words = Words(*flat_text(pa.array(texts, pa.string())), LETTERS_DIGITS)
         hashes = words.hashes(fold_case=True)
         self.vocabulary, numbers = np.unique(hashes, return_inverse=True)
@@ -168,24 +164,29 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = 10, doc_id
     occurring passage) and ``longest_match`` in words. Null texts have no words, items
     without words match nothing, and items without an id hit words but are not listed.
 
-    The benchmark goes to the tasks in parts of at most ``part_bytes`` of text. With more
-    than one part, every part has its own pass over the documents, and the passes are
-    joined by ``doc_id``.
+    Documents that share an id keep a row each.
+
+    The benchmark's distinct texts go to the tasks in parts of about ``part_bytes``. With more
+    than one part, every part has its own pass over the documents, whose rows are numbered
+    and stored before.
     """
     spark = docs.sparkSession
-    items = benchmark.select(F.col(item_id).cast("string").alias("item"), F.col(item_text).alias("body"))
+    items = benchmark.where(F.length(item_text) > 0).groupBy(F.col(item_text).alias("body")).agg(
+        F.collect_list(F.col(item_id).cast("string")).alias("names"))
     size = items.agg(F.sum(F.octet_length("body"))).first()[0] or 0
     parts = -(-size // part_bytes) or 1
+    narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text"))
+    if parts > 1:
+        narrow = materialize(narrow.withColumn("row", F.monotonically_increasing_id()))
     passes = []
     for number in range(parts):
         part = items.where(F.pmod(F.xxhash64("body"), F.lit(parts)) == number) if parts > 1 else items
-        rows = [(row["item"], row.body) for row in part.collect()]
+        rows = [(row["names"], row.body) for row in part.collect()]
         passages = spark.sparkContext.broadcast((rows, width, uuid.uuid4().hex))
         added = {"n_words": T.LongType(),
                  "runs": T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()),
                                                    T.StructField("last", T.IntegerType())])),
                  "items": T.ArrayType(T.StringType()), "longest_match": T.LongType()}
-        narrow = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("_text"))
         passes.append(with_columns(narrow, "_text", added,
                                    lambda column, p=passages: _overlaps(column, _index(p))).drop("_text"))
     if parts == 1:
@@ -193,11 +194,12 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, width: int = 10, doc_id
     every = passes[0]
     for one in passes[1:]:
         every = every.union(one)
-    return every.groupBy("doc_id").agg(
+    return every.groupBy("row").agg(
+        F.first("doc_id").alias("doc_id"),
         F.first("n_words").alias("n_words"),
         F.flatten(F.collect_list("runs")).alias("runs"),
         F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"),
-        F.max("longest_match").alias("longest_match"))
+        F.max("longest_match").alias("longest_match")).drop("row")
 
 
 def hit_words(runs) -> F.Column:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -64,7 +64,7 @@ def windows_of(data: np.ndarray, offsets: np.ndarray, symbols: np.ndarray):
 
 def train(texts: list[bytes], labels: list[str], epochs: int = 12, rate: float = 0.01,
           seed: int = 0) -> Convolution:
-    """Fit filters and softmax by Adam on the first windows of labelled texts."""
+    """Fit filters and softmax by Adam on the windows of labelled texts."""
     random = np.random.default_rng(seed)
     languages = sorted(set(labels)) or ["und"]
     counts = np.bincount(np.frombuffer(b"".join(texts), np.uint8), minlength=256)
@@ -108,19 +108,30 @@ def train(texts: list[bytes], labels: list[str], epochs: int = 12, rate: float =
     return net
 
 
+def _training_part(text: str, windows: int) -> Column:
+    """The bytes of a text; of a long one ``windows`` windows, each from anywhere in it."""
+    data, size = F.encode(text, "UTF-8"), F.octet_length(text)
+    drawn = [F.substring(data, F.pmod(F.xxhash64(text, F.lit(i)), (size - WINDOW + 1).cast("long")).cast("int") + 1,
+                         F.lit(WINDOW)) for i in range(windows)]
+    return F.when(size <= windows * WINDOW, data).otherwise(F.concat(*drawn))
+
+
 def predict_language(docs: DataFrame, labelled: DataFrame, text: str = "text", lang: str = "lang",
-                     most_labelled: int = 4_000, sample_bytes: int = 512) -> DataFrame:
+                     most_labelled: int = 4_000, sample_windows: int = 2) -> DataFrame:
     """Add ``lang_pred`` and its probability ``score`` to every document.
 
-    The network learns from the rows of ``labelled`` with a language and a text: at most
-    ``most_labelled``, chosen by a hash of the text, of each up to ``sample_bytes`` bytes.
+    The network learns from the distinct texts of ``labelled`` with a language: at most
+    ``most_labelled``, chosen by a hash of the text, of each ``sample_windows`` windows.
     Whole texts are classified. Null texts and texts without a letter are ``und`` with
     score 0. Columns of ``docs`` with the names of added ones are replaced.
     """
     known = labelled.where(F.col(lang).isNotNull() & F.col(text).rlike(r"\p{L}"))
-    sample = (known.select(F.xxhash64(text).alias("h"), F.col(lang).alias("lang"),
-                           F.substring(F.encode(text, "UTF-8"), 1, sample_bytes).alias("part"))
-              .orderBy("h", "lang").limit(most_labelled).collect())
+    # About twice as many texts as needed pass the hash, however many there are.
+    place = F.xxhash64(text)
+    share = 2 * most_labelled / max(1, known.agg(F.approx_count_distinct(place)).first()[0])
+    chosen = known.where(place <= int(min(1.0, share) * (2**64 - 1)) - 2**63) if share < 1 else known
+    sample = (chosen.select(place.alias("h"), F.col(lang).alias("lang"), _training_part(text, sample_windows).alias("part"))
+              .distinct().orderBy("h", "lang").limit(most_labelled).collect())
     net = train([bytes(row.part) for row in sample], [row.lang for row in sample])
     tables = net.pair_tables()
 

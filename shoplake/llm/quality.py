@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.arrays import Words, flat_text, kept, mix, row_slices, with_columns
+from shoplake.llm.arrays import Words, flat_text, kept, mix, row_slices, unused_name, with_columns
 from shoplake.session import ship_code
 
 #: Word vectors: words share these many rows by hash.
@@ -183,21 +183,26 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     are scored as well. Word vectors come from all of ``docs``. The network sees at most
     ``most_labelled`` labelled documents, chosen by a hash of their id. Null and empty
     texts are scored as texts without words. Without any label all scores are near 1.
+    Other columns stay, except one named ``out``, which is replaced.
     """
     from shoplake.session import materialize
 
     vectors = word_vectors(docs, text)
-    pooled = materialize(document_vectors(docs, vectors, text, out="_vector").drop(text))
+    vector = unused_name(docs, "vector")
+    pooled = materialize(document_vectors(docs, vectors, text, out=vector).drop(text))
     known = labels.where(F.col(label).isNotNull()).select(
-        F.col(doc_id).alias("_labelled"), F.col(label).cast("double").alias("_label"))
-    sample = (pooled.join(known, pooled[doc_id] == known["_labelled"])
-              .select("_labelled", "_vector", "_label")
-              .orderBy(F.xxhash64("_labelled"), "_labelled").limit(most_labelled).collect())
-    x = np.array([row._vector for row in sample], np.float64).reshape(-1, DIMENSIONS)
-    net = train(x, np.array([row._label for row in sample]))
+        F.col(doc_id).alias("id"), F.col(label).cast("double").alias("label"))
+    labelled = pooled.select(F.col(doc_id).alias("id"), F.col(vector).alias("vector")).join(known, "id")
+    # About twice as many rows as needed pass the hash, however many there are.
+    place, share = F.xxhash64("id"), 2 * most_labelled / max(1, labelled.count())
+    if share < 1:
+        labelled = labelled.where(place <= int(share * (2**64 - 1)) - 2**63)
+    sample = labelled.orderBy(place, "id").limit(most_labelled).collect()
+    x = np.array([row.vector for row in sample], np.float64).reshape(-1, DIMENSIONS)
+    net = train(x, np.array([row.label for row in sample]))
 
     def score(column):
         values = column.flatten().to_numpy(zero_copy_only=False).reshape(-1, DIMENSIONS)
         return [pa.array(net.probability(values.astype(np.float64)))]
 
-    return with_columns(pooled, "_vector", {out: T.DoubleType()}, score).drop("_vector")
+    return with_columns(pooled, vector, {out: T.DoubleType()}, score).drop(vector)

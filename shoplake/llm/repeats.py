@@ -9,13 +9,14 @@ around those does any further comparison have to look.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.llm.arrays import U64, mix
+from shoplake.llm.arrays import U64, mix, unused_name
 from shoplake.session import ship_code
 
 REPLY = "_block long, kind int, bucket int, payload binary"
@@ -155,6 +156,20 @@ def replies_of(table) -> dict[tuple[int, int], bytes]:
             zip(table.column("kind"), table.column("bucket"), table.column("payload"))}
 
 
+def any_columns(operator):
+    """Let an operator that works in blocks take documents with a column ``_block`` of their own."""
+
+    @wraps(operator)
+    def run(docs: DataFrame, *args, **options) -> DataFrame:
+        own = [c for c in docs.columns if c.lower() == "_block"]
+        if not own:
+            return operator(docs, *args, **options)
+        other = unused_name(docs, "_block")
+        return operator(docs.withColumnRenamed(own[0], other), *args, **options).withColumnRenamed(other, own[0])
+
+    return run
+
+
 def into_blocks(docs: DataFrame, doc_id: str, text: str, block_bytes: int = 4 << 20) -> Blocks:
     """Deal documents into blocks by a hash of their id."""
     ship_code(docs.sparkSession)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.arrays import U64, flat_text
-from shoplake.llm.repeats import (REPLY, combine, distinct, in_several_texts, into_blocks, picked_places,
+from shoplake.llm.repeats import (REPLY, any_columns, combine, distinct, in_several_texts, into_blocks, picked_places,
                                   replies_of, runs_of, shared_flags, whole_windows)
 
 _SEED = 16
@@ -247,6 +247,7 @@ def _grown_to_characters(gone: np.ndarray, data: np.ndarray) -> np.ndarray:
     return np.repeat(np.logical_or.reduceat(gone, first), np.diff(np.append(first, len(data))))
 
 
+@any_columns
 def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", text: str = "text",
                    whole_characters: bool = False) -> DataFrame:
     """Cut every ``width``-byte string that also starts in a document with a smaller id.
