@@ -97,8 +97,8 @@ def _candidates(one_each: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFr
     listed = one_each.select("id", F.explode(F.slice("sketch", 1, LISTED)).alias("value"))
     long = materialize(listed.groupBy("value").agg(F.count("*").alias("n"))
                        .where(F.col("n") > LONG_LIST).select("value"))
-    common = join_with_few(listed, long, "value").groupBy("id").agg(F.count("*").alias("common"))
-    common = materialize(common)
+    marked = join_with_few(listed, long.withColumn("long", F.lit(True)), "value", "left")
+    common = materialize(marked.groupBy("id").agg(F.count("long").alias("common")).where("common > 0"))
     by_value = join_with_few(listed, long, "value", "left_anti")
     pairs = _pairs(by_value.groupBy("value").agg(F.collect_list("id").alias("ids")))
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("shared")).where("shared > 1").select("a", "b")
