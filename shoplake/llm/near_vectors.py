@@ -1,12 +1,14 @@
 """Links between vectors of high cosine, found by lattice hashing.
 
-Unit vectors are projected to eight dimensions several times and rounded to the nearest
-point of the E8 lattice. Close vectors mostly fall into the same or a neighbouring cell
-of some projection; the vectors of each cell are then compared exactly.
+Unit vectors are projected to sixteen dimensions several times, and each half is rounded to
+the nearest point of the E8 lattice. Close vectors mostly fall into the same or a neighbouring
+pair of cells of some projection; the vectors of each pair are then compared exactly.
 """
 
 from __future__ import annotations
 
+from hashlib import blake2b
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,10 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.llm.arrays import U64, mix
-from shoplake.llm.links import connected_components
+from shoplake.llm.links import connected_components, join_with_few
 from shoplake.session import materialize, ship_code
 
+#: Of pairs with a cosine of 0.93, 99.5 % meet in a pair of cells, of unrelated ones 0.1 %.
 TABLES, SCALE = 12, 1.5
+#: Pairs of cells that a vector has in each table: its own, and those with a neighbour.
+PROBES = 4
 #: Larger cells are cut into chunks that are compared two at a time.
 CHUNK = 1_000
 
@@ -68,30 +73,32 @@ def _unit_rows(column) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cell_keys(vectors: np.ndarray, salt: np.ndarray, seed: int) -> np.ndarray:
-    """Two cell keys per table for each vector; equal only with equal ``salt``.
+    """``PROBES`` keys per table for each vector; equal only with equal ``salt``.
 
     Each coordinate has the same random numbers whatever the vectors' length, so zeros that
     fill up a vector to the length of others do not change its cells.
     """
-    keys = np.empty((len(vectors), 2 * TABLES), np.uint64)
+    keys = np.empty((len(vectors), TABLES, PROBES), np.uint64)
     for table in range(TABLES):
         random = np.random.default_rng((seed, table))
-        shift = random.random(8)
-        projection = random.normal(0, 8 ** -0.5, (vectors.shape[1], 8))
+        shift = random.random(16)
+        projection = random.normal(0, 8 ** -0.5, (vectors.shape[1], 16))
         shifted = vectors @ projection * SCALE + shift
-        for i, cell in enumerate(e8_cells(shifted)):
+        firsts, seconds = e8_cells(shifted[:, :8]), e8_cells(shifted[:, 8:])
+        for probe in range(PROBES):
             h = salt + U64(table)
-            for d in range(8):
-                h = mix(h * U64(0x9E3779B97F4A7C15) + cell[:, d].view(np.uint64))
-            keys[:, 2 * table + i] = h
-    return keys
+            for cell in (firsts[probe & 1], seconds[probe >> 1]):
+                for d in range(8):
+                    h = mix(h * U64(0x9E3779B97F4A7C15) + cell[:, d].view(np.uint64))
+            keys[:, table, probe] = h
+    return keys.reshape(len(vectors), -1)
 
 
-def _compare(keys: np.ndarray, vectors: np.ndarray, chunk: np.ndarray, here: int, least: float):
+def _compare(keys: np.ndarray, vectors: np.ndarray, copies: np.ndarray, chunk: np.ndarray, here: int, least: float):
     """Links within one cell (or between its two chunks).
 
-    Returns for each member the links that no smaller common cell key counts, and the
-    smallest member linked with it directly or through others.
+    Returns for each member the links that no smaller common cell key counts, with all
+    ``copies`` of the other end, and the smallest member linked with it directly or through others.
     """
     n = len(vectors)
     links, linked = np.zeros(n, np.int64), np.zeros((n, n), np.bool_)
@@ -106,13 +113,14 @@ def _compare(keys: np.ndarray, vectors: np.ndarray, chunk: np.ndarray, here: int
             continue
         a, b = np.nonzero(close)
         for at in range(0, len(a), 1 << 16):
-            x, y = keys[first + a[at:at + (1 << 16)]], keys[b[at:at + (1 << 16)]]
-            earlier = np.zeros(len(x), np.bool_)
-            for table in range(0, 2 * TABLES, 2):
-                for i in (0, 1):
-                    key = x[:, table + i]
-                    earlier |= (key < here) & ((key == y[:, table]) | (key == y[:, table + 1]))
-            links += np.bincount(first + a[at:at + (1 << 16)][~earlier], minlength=n)
+            one, other = first + a[at:at + (1 << 16)], b[at:at + (1 << 16)]
+            earlier = np.zeros(len(one), np.bool_)
+            for table in range(0, PROBES * TABLES, PROBES):
+                probes = slice(table, table + PROBES)
+                for i in np.flatnonzero((keys[:, probes] < here).any(axis=0)):
+                    key = keys[one, table + i]
+                    earlier |= (key < here) & (key[:, None] == keys[other, probes]).any(axis=1)
+            np.add.at(links, one[~earlier], copies[other[~earlier]])
     root = np.arange(n)
     while True:
         best = np.minimum(root, np.array([root[row].min(initial=n) for row in linked]))
@@ -131,7 +139,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, vec_id: str = "vec_i
     ``component_id``, the smallest id reachable. Null labels and vectors that are null,
     empty or zero, or hold a null or non-finite number, are linked with nothing.
 
-    Every pair is counted in one cell, the smallest that both have in common. Large cells
+    Equal vectors are compared once for all of them. Every pair is counted in one cell, the
+    smallest that both have in common. Large cells
     are compared chunk by chunk in separate tasks, so their memory stays bounded; only
     counts and one link per member leave a task, never all pairs.
     """
@@ -139,32 +148,36 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, vec_id: str = "vec_i
     rows = vectors.select(F.col(vec_id).alias("id"), F.col(label).cast("string").alias("label"),
                           F.col(vector).alias("vector"))
     kind = rows.schema["id"].dataType
-    fields = [T.StructField("id", kind), T.StructField("unit", T.BinaryType()),
-              T.StructField("keys", T.ArrayType(T.LongType()))]
+    fields = [T.StructField("id", kind), T.StructField("same", T.BinaryType()),
+              T.StructField("unit", T.BinaryType()), T.StructField("keys", T.ArrayType(T.LongType()))]
 
     def hash_rows(batches):
         for batch in batches:
             unit, used = _unit_rows(batch.column("vector"))
             salt = np.array([hash_text(v) for v in batch.column("label").take(pa.array(used)).to_pylist()],
                             np.uint64)
-            keys = _cell_keys(unit, salt, seed) if len(used) else np.zeros((0, 2 * TABLES), np.uint64)
-            ends = np.arange(len(used) + 1, dtype=np.int32) * (2 * TABLES)
+            keys = _cell_keys(unit, salt, seed) if len(used) else np.zeros((0, PROBES * TABLES), np.uint64)
+            ends = np.arange(len(used) + 1, dtype=np.int32) * (PROBES * TABLES)
+            unit = [u.tobytes() for u in unit]
+            same = [blake2b(u, digest_size=16, key=s.tobytes()).digest() for u, s in zip(unit, salt)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(used)), pa.array([u.tobytes() for u in unit], pa.binary()),
+                [batch.column("id").take(pa.array(used)), pa.array(same, pa.binary()), pa.array(unit, pa.binary()),
                  pa.ListArray.from_arrays(pa.array(ends), pa.array(keys.reshape(-1).view(np.int64)))],
-                ["id", "unit", "keys"])
+                ["id", "same", "unit", "keys"])
 
     hashed = materialize(rows.where(F.col("label").isNotNull()).mapInArrow(hash_rows, T.StructType(fields)))
-    cells = hashed.select("id", F.explode(F.array_distinct("keys")).alias("cell"))
+    distinct = materialize(hashed.groupBy("same").agg(
+        F.min("id").alias("id"), F.count("*").alias("copies"), F.first("unit").alias("unit"), F.first("keys").alias("keys")))
+    cells = distinct.select("same", F.explode(F.array_distinct("keys")).alias("cell"))
     sizes = materialize(cells.groupBy("cell").agg(F.count("*").alias("n")).where("n > 1"))
     # Chunks i <= j of a cell meet in the group (i, j).
     chunks = F.ceil(F.col("n") / CHUNK).cast("int")
     members = cells.join(sizes, "cell").select(
-        "id", "cell", chunks.alias("chunks"), F.pmod(F.xxhash64("id"), chunks).cast("int").alias("chunk"))
-    groups = members.select("id", "cell", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
-    groups = groups.select("id", "cell", "chunk", F.least("chunk", "other").alias("i"),
+        "same", "cell", chunks.alias("chunks"), F.pmod(F.xxhash64("same"), chunks).cast("int").alias("chunk"))
+    groups = members.select("same", "cell", "chunk", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other"))
+    groups = groups.select("same", "cell", "chunk", F.least("chunk", "other").alias("i"),
                            F.greatest("chunk", "other").alias("j"))
-    located = (groups.join(hashed, "id").repartition("cell", "i", "j")
+    located = (groups.join(distinct, "same").drop("same").repartition("cell", "i", "j")
                .sortWithinPartitions("cell", "i", "j", "chunk"))
 
     def compare(batches):
@@ -183,7 +196,8 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, vec_id: str = "vec_i
         table = table.combine_chunks()
         ids = table.column("id").combine_chunks()
         unit = [np.frombuffer(u.as_py()) for u in table.column("unit")]
-        keys = table.column("keys").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, 2 * TABLES)
+        keys = table.column("keys").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, PROBES * TABLES)
+        copies = table.column("copies").to_numpy()
         cell = table.column("cell").to_numpy().view(np.uint64)
         chunk, i, j = (table.column(c).to_numpy() for c in ("chunk", "i", "j"))
         order = ids.to_numpy(zero_copy_only=False)
@@ -198,7 +212,7 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, vec_id: str = "vec_i
                 parts = chunk[by_id]
             size = max(len(unit[r]) for r in by_id)
             matrix = np.stack([np.pad(unit[r], (0, size - len(unit[r]))) for r in by_id])
-            links, root = _compare(keys[by_id], matrix, parts, cell[a], least)
+            links, root = _compare(keys[by_id], matrix, copies[by_id], parts, cell[a], least)
             found = np.flatnonzero((links > 0) | (root != np.arange(len(root))))
             out_ids.append(by_id[found])
             out_links.append(links[found])
@@ -212,9 +226,16 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, vec_id: str = "vec_i
         [T.StructField("id", kind), T.StructField("links", T.LongType()), T.StructField("root", kind)])))
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select("id", "root")).toDF("id", "component")
-    return (rows.select("id").join(counts, "id", "left").join(components, "id", "left")
-            .select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"),
-                    F.coalesce("component", "id").alias("component_id")))
+    # Copies take the links and the component of the first one, and are linked with each other.
+    repeated = materialize(distinct.where("copies > 1").select("same", F.col("id").alias("first_id"), "copies"))
+    copies = join_with_few(hashed.select("id", "same"), repeated, "same").groupBy("id").agg(
+        F.min("first_id").alias("first_id"), F.max("copies").alias("copies"))
+    counts, components = counts.withColumnRenamed("id", "first_id"), components.withColumnRenamed("id", "first_id")
+    return (rows.select("id").join(copies, "id", "left").withColumn("first_id", F.coalesce("first_id", "id"))
+            .join(counts, "first_id", "left").join(components, "first_id", "left")
+            .select(F.col("id").alias("vec_id"),
+                    (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
+                    F.coalesce("component", "first_id").alias("component_id")))
 
 
 def _group_starts(table: pa.Table) -> np.ndarray:

@@ -183,6 +183,32 @@ def test_close_vectors_are_linked(spark):
     assert all(found[i].n_links == 0 and found[i].component_id == i for i in range(200, 204))
 
 
+def test_copies_of_a_vector_share_its_links(spark):
+    """Three copies of one vector, two of a vector close to it, and one far from both."""
+    near, far = [1.0, 0.2, 0.0], [0.0, 0.0, 1.0]
+    rows = [(7, near), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.0]), (9, [1.0, 0.0, 0.0]), (2, near), (1, far)]
+    vectors = spark.createDataFrame([(*row, 0) for row in rows], "vec_id long, embedding array<double>, label int")
+    found = {row.vec_id: (row.n_links, row.component_id) for row in near_vectors.linked_vectors(vectors).collect()}
+    assert found == {1: (0, 1)} | {i: (4, 2) for i in (2, 3, 4, 7, 9)}
+
+
+def test_unrelated_vectors_seldom_share_a_cell():
+    random_state = np.random.default_rng(2)
+    one, other = random_state.normal(size=(2, 4000, 64))
+    one /= np.linalg.norm(one, axis=1, keepdims=True)
+    aside = other - (other * one).sum(1, keepdims=True) * one
+    aside /= np.linalg.norm(aside, axis=1, keepdims=True)
+    close = 0.93 * one + (1 - 0.93 ** 2) ** 0.5 * aside
+    salt = np.zeros(4000, np.uint64)
+    keys = near_vectors._cell_keys(one, salt, 0)
+
+    def meeting(vectors):
+        others = near_vectors._cell_keys(vectors, salt, 0)
+        return np.mean([len(np.intersect1d(a, b)) > 0 for a, b in zip(keys, others)])
+
+    assert meeting(close) >= 0.98 and meeting(aside) < 0.01
+
+
 def test_a_longer_vector_does_not_part_others(spark):
     """Copies of 100 vectors in two partitions, one of which also has a longer vector."""
     values = np.random.default_rng(1).normal(size=(100, 16)).tolist()
