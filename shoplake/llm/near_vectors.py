@@ -226,16 +226,15 @@ def linked_vectors(vectors: DataFrame, least: float = 0.93, vec_id: str = "vec_i
         [T.StructField("id", kind), T.StructField("links", T.LongType()), T.StructField("root", kind)])))
     counts = found.groupBy("id").agg(F.sum("links").alias("n_links"))
     components = connected_components(found.select("id", "root")).toDF("id", "component")
+    results = counts.join(components, "id", "full")
     # Copies take the links and the component of the first one, and are linked with each other.
-    repeated = materialize(distinct.where("copies > 1").select("same", F.col("id").alias("first_id"), "copies"))
+    repeated = materialize(distinct.where("copies > 1").select("same", "id", "copies").join(results, "id", "left").select(
+        "same", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n"), F.coalesce("component", "id").alias("first")))
     copies = join_with_few(hashed.select("id", "same"), repeated, "same").groupBy("id").agg(
-        F.min("first_id").alias("first_id"), F.max("copies").alias("copies"))
-    counts, components = counts.withColumnRenamed("id", "first_id"), components.withColumnRenamed("id", "first_id")
-    return (rows.select("id").join(copies, "id", "left").withColumn("first_id", F.coalesce("first_id", "id"))
-            .join(counts, "first_id", "left").join(components, "first_id", "left")
-            .select(F.col("id").alias("vec_id"),
-                    (F.coalesce("n_links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("n_links"),
-                    F.coalesce("component", "first_id").alias("component_id")))
+        F.max("n").alias("n"), F.min("first").alias("first"))
+    return (rows.select("id").join(copies, "id", "left").join(results, "id", "left")
+            .select(F.col("id").alias("vec_id"), F.coalesce("n", "n_links", F.lit(0)).alias("n_links"),
+                    F.coalesce("first", "component", "id").alias("component_id")))
 
 
 def _group_starts(table: pa.Table) -> np.ndarray:
