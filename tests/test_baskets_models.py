@@ -2,8 +2,10 @@
 
 from itertools import combinations
 
+import numpy as np
+
 from compare import data_dir, duck
-from shoplake.operators.models import held_out_auc, purchase_propensity
+from shoplake.operators.models import best_unseen, held_out_auc, purchase_propensity
 from shoplake.plans import models, reports
 
 CLEAN = open(__file__.replace("test_baskets_models.py", "../shoplake/plans/sql/daily_metrics.sql")
@@ -61,3 +63,22 @@ def test_recommendations_are_unseen_and_ranked(spark, sf):
         assert ranks == list(range(1, len(ranks) + 1)) and len(ranks) <= 10
         assert len({p for _, p in items}) == len(items)
     assert sum(len(v) == 10 for v in per_user.values()) >= 0.9 * len(per_user)
+
+
+def test_best_unseen_equals_brute_force_whatever_the_blocks(spark):
+    # Small whole factors make exact scores with many ties; some users have seen nearly all.
+    random = np.random.default_rng(1)
+    people, things = random.integers(-3, 4, (60, 4)), random.integers(-3, 4, (150, 4))
+    seen = [sorted({int(i) for i in random.integers(0, 150, n)}) for n in random.integers(0, 600, 60)]
+    users = spark.createDataFrame(
+        [(u, [float(x) for x in row], seen[u]) for u, row in enumerate(people)],
+        "user int, features array<float>, seen array<int>")
+    items = spark.createDataFrame([(i, [float(x) for x in row]) for i, row in enumerate(things)],
+                                  "item int, features array<float>")
+    scores = people @ things.T
+    expected = sorted(
+        (u, rank + 1, i, float(scores[u, i])) for u in range(60) for rank, i in enumerate(sorted(
+            set(range(150)) - set(seen[u]), key=lambda i: (-scores[u, i], i))[:10]))
+    for users_at_once, items_at_once in ((1000, 1000), (25, 40)):
+        found = best_unseen(users, items, 10, users_at_once, items_at_once)
+        assert sorted((r.user, r.rank, r.item, r.score) for r in found.collect()) == expected
