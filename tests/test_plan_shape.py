@@ -50,3 +50,9 @@ def test_python_only_on_distinct_brands(spark, sf):
     # The Python step sits above (is fed by) the distinct aggregation of raw brands.
     below = tree.split("ArrowEvalPython", 1)[1]
     assert "HashAggregate" in below
+
+
+def test_propensity_scores_read_one_row_per_user_not_the_events(spark, sf):
+    from shoplake.plans.models import purchase_propensity_model
+    plan = purchase_propensity_model(spark, sf)._jdf.queryExecution().executedPlan().toString()
+    assert "shop_events" not in plan and "FileScan" not in plan
