@@ -222,3 +222,13 @@ def test_rows_added_by_another_session_are_read(spark, store):
     other = spark.newSession()
     store.append(other.sql("SELECT 2 AS v, 'a' AS p"), "pt")
     assert store.read("pt").count() == 2
+
+
+def test_compaction_finds_bins_without_shuffling_the_table(spark, store, monkeypatch):
+    for _ in range(4):
+        store.append(spark.range(10).repartition(2), "t")
+    plans = []
+    monkeypatch.setattr(store, "overwrite", lambda rows, name: plans.append(
+        rows._jdf.queryExecution().executedPlan().toString()))
+    assert store._pack_files("t", 1 << 30)
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
