@@ -29,6 +29,8 @@ COMBINATIONS, COMBINED = 160, 10
 #: nearly all lists of the others hold members of one group, and those are not compared.
 ROUNDS = (6, 34, 120)
 _HUB_GROUP = 256
+#: Logarithm of how many bits of a bitmap one task sets.
+_PART_BITS = 21
 
 
 def shingle_sets(column) -> list[np.ndarray]:
@@ -118,22 +120,31 @@ def _listed(combined: DataFrame) -> DataFrame:
 
 
 def _with_values_of(combined: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave each document only the combinations whose ``value`` is in ``wanted``, and a few others.
-
-    The wanted values set bits of a bitmap that has at least 16 times as many bits, and at most
-    16 MB. Beyond that more others pass; none that is wanted ever goes.
-    """
-    bits = min(27, max(15, (16 * wanted.count()).bit_length()))
+    """Leave each document only the combinations whose ``value`` is in ``wanted``, and a few others."""
+    bits = _bitmap_bits(wanted.count())
     bit = F.col("value").bitwiseAND((1 << bits) - 1) + 1
     parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
     bitmap = np.zeros((1 << bits - 15, 1 << 12), np.uint8)
     for row in parts.collect():
         bitmap[row.bucket - 1] = np.frombuffer(row.bits, np.uint8)
-    shared = combined.sparkSession.sparkContext.broadcast(bitmap.reshape(-1))
+    return _with_values_in(combined, bitmap.reshape(-1))
+
+
+def _bitmap_bits(values: int) -> int:
+    """Logarithm of the size of a bitmap that has at least 16 bits for each value, and at most 16 MB.
+
+    Beyond that more values pass that are not wanted; none that is wanted ever goes.
+    """
+    return min(27, max(15, (16 * values).bit_length()))
+
+
+def _with_values_in(combined: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """Leave each document only the combinations whose last bits number a bit set in ``bitmap``."""
+    shared, last = combined.sparkSession.sparkContext.broadcast(bitmap), 8 * len(bitmap) - 1
 
     def choose(column):
-        at = column.flatten().to_numpy(zero_copy_only=False) & (1 << bits) - 1
+        at = column.flatten().to_numpy(zero_copy_only=False) & last
         found = (shared.value[at >> 3] >> (at & 7)) & 1 == 1
         ends = np.concatenate(([0], np.cumsum(found)))[np.cumsum([0, *column.value_lengths().to_pylist()])]
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), column.flatten().filter(pa.array(found)))]
@@ -142,24 +153,49 @@ def _with_values_of(combined: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _able_to_join(combined: DataFrame, groups: DataFrame, first: int, n: int) -> DataFrame:
-    """``n`` combinations of each document, less those that only the largest group has.
+    """``n`` combinations of each document, less those of one document and of the largest group alone.
 
-    A list with members of one group joins nothing. Leaving them out before there is a row
-    for each spares the members of a very large group most of their rows.
+    Their lists join nothing, and most combinations are of that kind. Leaving them out before
+    there is a row for each spares nearly all rows. Adds each document's ``group``.
     """
     some = combined.select("id", "common", F.slice("values", first, n).alias("values"))
-    grouped = some.join(groups, "id", "left")
+    grouped = gathered(some.join(groups, "id", "left"))
     largest = grouped.where("group is not null").groupBy("group").count().orderBy(F.desc("count"), "group").first()
-    if largest is None:
-        return some
-    others = grouped.where(~F.col("group").eqNullSafe(F.lit(largest["group"])))
-    return _with_values_of(some, materialize(others.select(F.explode("values").alias("value")).distinct()))
+    other = ~F.col("group").eqNullSafe(F.lit(largest["group"])) if largest else F.lit(True)
+    bits = _bitmap_bits(n * grouped.count())
+    part_bits = min(bits, _PART_BITS)
+
+    def deal(batches):
+        for batch in batches:
+            values = batch.column("values")
+            outside = np.repeat(batch.column("other").to_numpy(zero_copy_only=False),
+                                values.value_lengths().to_numpy(zero_copy_only=False))
+            at = values.flatten().to_numpy(zero_copy_only=False) & (1 << bits) - 1
+            coded = (at << 1 | outside).astype(np.int32)
+            coded.sort()
+            cuts = np.searchsorted(coded, np.arange(1, 1 << bits - part_bits) << part_bits + 1)
+            parts = [(k, part.tobytes()) for k, part in enumerate(np.split(coded, cuts)) if len(part)]
+            yield pa.RecordBatch.from_arrays([pa.array([k for k, _ in parts], pa.int32()),
+                                              pa.array([p for _, p in parts], pa.binary())], ["part", "coded"])
+
+    def repeated(table):
+        coded = np.concatenate([np.frombuffer(c.as_py(), np.int32) for c in table.column("coded")])
+        at, size = (coded >> 1) & (1 << part_bits) - 1, 1 << part_bits
+        found = (np.bincount(at, minlength=size) > 1) & (np.bincount(at[coded & 1 == 1], minlength=size) > 0)
+        return pa.table({"part": table.column("part")[:1],
+                         "bits": pa.array([np.packbits(found, bitorder="little").tobytes()], pa.binary())})
+
+    parts = grouped.select("values", other.alias("other")).mapInArrow(deal, "part int, coded binary")
+    bitmap = np.zeros((1 << bits - part_bits, 1 << part_bits - 3), np.uint8)
+    for row in parts.groupBy("part").applyInArrow(repeated, "part int, bits binary").collect():
+        bitmap[row.part] = np.frombuffer(row.bits, np.uint8)
+    return _with_values_in(grouped, bitmap.reshape(-1))
 
 
 def _apart(combined: DataFrame, groups: DataFrame, first: int, n: int) -> DataFrame:
     """Members of lists that are not in the group of their list's most typical one, the ``leader``."""
     some = _able_to_join(combined, groups, first, n)
-    listed = _listed(some).join(groups, "id", "left").withColumn("group", F.coalesce("group", "id"))
+    listed = some.select("id", "common", F.coalesce("group", "id").alias("group"), F.explode("values").alias("value"))
     lists = listed.groupBy("value").agg(
         F.max(F.struct("common", "id", "group")).alias("top"), F.min("group").alias("g"), F.max("group").alias("h"))
     lists = gathered(lists.where("g <> h").select(

@@ -241,3 +241,13 @@ def test_models_hold_on_documents_they_did_not_learn_from(spark):
     scored = quality.score_quality(documents.select("doc_id", "text"), labels.where("doc_id % 4 <> 0"))
     checked = scored.join(labels.where("doc_id % 4 = 0"), "doc_id")
     assert checked.where("(score >= 0.5) = (quality = 1)").count() >= 0.9 * checked.count()
+
+
+def test_only_combinations_that_can_join_groups_become_rows(spark):
+    # Documents 1 to 3 are one group, 4 and 5 are on their own.
+    values = {1: [10, 11, 20], 2: [10, 11, 21], 3: [10, 12, 22], 4: [30, 12, 23], 5: [30, 31, 24]}
+    combined = spark.createDataFrame([(i, 1, v) for i, v in values.items()], "id long, common long, values array<long>")
+    groups = spark.createDataFrame([(1, 1), (2, 1), (3, 1)], "id long, group long")
+    left = near_text._able_to_join(combined, groups, 1, 3).collect()
+    assert {row.id: row["values"] for row in left} == {1: [], 2: [], 3: [12], 4: [30, 12], 5: [30]}
+    assert {row.id: row.group for row in left} == {1: 1, 2: 1, 3: 1, 4: None, 5: None}
