@@ -4,6 +4,7 @@ import datetime as dt
 
 from brute import ingest
 from shoplake.plans import bronze
+from shoplake.plans.silver import new_store
 from shoplake.sources.export_lines import read_export_lines, read_typed
 from shoplake.sources.parquet import event_lines
 
@@ -177,3 +178,16 @@ def test_typed_read_goes_by_each_header(spark):
     assert {(r.file_name[5], r.line_no, utc(r.event_time), r.price, r.user_id, r.big, r.note) for r in table.collect()} == {
         ("a", 2, ten, 2.5, 1, None, "7"), ("a", 3, ten, None, 2, None, "x"), ("a", 4, None, None, 3, None, None),
         ("b", 2, ten, 3.0, 4, 5_000_000_000, None)}
+
+
+def test_many_files_load_in_few_steps(spark, monkeypatch):
+    # Made-up exports of one row each.
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
+    row = "2024-01-05 10:00:00 UTC,view,1,2,a.b,x,1.5,7,s"
+    lines = spark.createDataFrame([(f"2024-Jan-{i:05d}.csv", n, line) for i in range(7)
+                                   for n, line in ((1, header), (2, row))], "file_name string, line_no long, line string")
+    store, steps, step = new_store(spark, "steps"), [], bronze.load_exports_step
+    monkeypatch.setattr(bronze, "load_exports_step", lambda *args: steps.append(args[2]) or step(*args))
+    assert bronze.load_exports(store, lines, files_per_step=1, growth=4).count() == 7
+    assert steps == [1, 4, 16, 64]
+    assert store.committed(bronze.FILE_LOG).count() == 7
