@@ -56,3 +56,13 @@ def test_propensity_scores_read_one_row_per_user_not_the_events(spark, sf):
     from shoplake.plans.models import purchase_propensity_model
     plan = purchase_propensity_model(spark, sf)._jdf.queryExecution().executedPlan().toString()
     assert "shop_events" not in plan and "FileScan" not in plan
+
+
+def test_tasks_that_group_whole_rows_become_more_with_the_rows(spark):
+    from shoplake.session import GROUPED_ROWS, small_tasks
+    names = ("spark.sql.shuffle.partitions", "spark.sql.files.maxPartitionBytes")
+    before = [spark.conf.get(name) for name in names]
+    with small_tasks(spark, 40 * GROUPED_ROWS):
+        plan = spark.range(9).groupBy(F.expr("id % 5").alias("rest")).count()._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(.*, 40[,)]", plan)
+    assert [spark.conf.get(name) for name in names] == before
