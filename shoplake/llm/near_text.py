@@ -119,9 +119,12 @@ def _listed(combined: DataFrame) -> DataFrame:
     return combined.select("id", "common", F.explode("values").alias("value"))
 
 
-def _with_values_of(combined: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Leave each document only the combinations whose ``value`` is in ``wanted``, and a few others."""
-    bits = _bitmap_bits(wanted.count())
+def _with_values_of(combined: DataFrame, wanted: DataFrame, room: int = 16) -> DataFrame:
+    """Leave each document only the combinations whose ``value`` is in ``wanted``, and a few others.
+
+    About one in ``room`` others stays, more if the bitmap would get too large.
+    """
+    bits = _bitmap_bits(wanted.count(), room)
     bit = F.col("value").bitwiseAND((1 << bits) - 1) + 1
     parts = wanted.groupBy(F.bitmap_bucket_number(bit).alias("bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
@@ -131,12 +134,12 @@ def _with_values_of(combined: DataFrame, wanted: DataFrame) -> DataFrame:
     return _with_values_in(combined, bitmap.reshape(-1))
 
 
-def _bitmap_bits(values: int) -> int:
-    """Logarithm of the size of a bitmap that has at least 16 bits for each value, and at most 16 MB.
+def _bitmap_bits(values: int, room: int = 16) -> int:
+    """Logarithm of the size of a bitmap that has at least ``room`` bits for each value, and at most 16 MB.
 
     Beyond that more values pass that are not wanted; none that is wanted ever goes.
     """
-    return min(27, max(15, (16 * values).bit_length()))
+    return min(27, max(15, (room * values).bit_length()))
 
 
 def _with_values_in(combined: DataFrame, bitmap: np.ndarray) -> DataFrame:
@@ -277,7 +280,7 @@ def _confirmed(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
 
 
 def _shingle_spread(docs: DataFrame, members: DataFrame) -> DataFrame:
-    """How many shingles of each member are its ``own``, and how many only a ``few`` have.
+    """How many shingles of each member (a stored column ``id``) are its ``own``, and how many only a ``few`` have.
 
     The rest are in more than ``LONG_LIST`` members. Two members can share no more than the
     smaller of their numbers of either kind, which rules out most pairs without comparing.
@@ -289,7 +292,7 @@ def _shingle_spread(docs: DataFrame, members: DataFrame) -> DataFrame:
         flat = np.concatenate([*sets, np.zeros(0, np.uint64)])
         return [pa.ListArray.from_arrays(pa.array(ends), pa.array(flat.view(np.int64)))]
 
-    texts = join_with_few(docs, materialize(members.select("id").distinct()), "id")
+    texts = join_with_few(docs, members, "id")
     sets = with_columns(texts, "text", {"shingles": T.ArrayType(T.LongType())}, compute)
     shingles = sets.select("id", F.explode("shingles").alias("shingle"))
     counted = materialize(shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
@@ -299,20 +302,31 @@ def _shingle_spread(docs: DataFrame, members: DataFrame) -> DataFrame:
     return own.join(few.groupBy("id").agg(F.count("*").alias("few")), "id", "full")
 
 
-def _leftover_pairs(members: DataFrame, groups: DataFrame, known: DataFrame, one_each: DataFrame,
-                    docs: DataFrame, percent: int) -> DataFrame:
+def _leftover_pairs(outside: DataFrame, combined: DataFrame, groups: DataFrame, known: DataFrame,
+                    one_each: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """Pairs of members of one list that are in different groups and have enough in common with
-    anyone to be alike. ``main`` is the group of the list's most typical member."""
-    sizes = one_each.select("id", F.col("n_shingles").alias("n"))
-    members = gathered(members.join(groups, "id", "left").join(sizes, "id").select(
-        "value", "id", "n", "main", F.coalesce("group", "id").alias("group")))
+    anyone to be alike. ``outside`` has the members of each list that are not in ``main``, the
+    group of its most typical one.
+
+    What is known of a document is put together once for each, not once for each of its lists.
+    Lists are only written out if a member outside can be alike to anyone.
+    """
+    holders = materialize(_with_values_of(combined, outside.select("value").distinct(), 1024)
+                          .where(F.size("values") > 0))
+    ids = materialize(holders.select("id").distinct())
+    sizes = join_with_few(one_each.select("id", F.col("n_shingles").alias("n")), ids, "id")
     repeated = known.groupBy("id").agg(F.count("*").alias("rows")).where("rows > 1")
-    spread = _shingle_spread(docs, members).join(repeated, "id", "full")
+    spread = _shingle_spread(docs, ids).join(repeated, "id", "full")
     own, few = F.coalesce("own", F.lit(0)), F.coalesce("few", F.lit(0))
-    members = gathered(members.join(spread, "id", "left").select(
-        "value", "id", "group", "main", "n",
+    traits = gathered(sizes.join(groups, "id", "left").join(spread, "id", "left").select(
+        "id", F.coalesce("group", "id").alias("group"), "n",
         F.when(F.col("rows").isNull(), few).otherwise(F.col("n")).alias("few"),
         F.when(F.col("rows").isNull(), F.col("n") - own - few).otherwise(F.col("n")).alias("many")))
+    # Whoever is alike to another has ``percent`` of its own shingles in common with it.
+    able = traits.where((F.col("many") + F.col("few")) * 100 >= percent * F.col("n")).select("id").distinct()
+    lists = gathered(outside.join(able, "id").select("value", "main").distinct())
+    listed = join_with_few(_listed(_with_values_of(holders, lists.select("value"), 1024)), lists, "value")
+    members = gathered(join_with_few(listed.select("value", "id", "main"), traits, "id"))
     # Sets of n and m shingles are similar enough with percent / (100 + percent) of n + m in common.
     smallest = members.groupBy("value").agg(F.min("n").alias("smallest"))
     apart = members.where("group <> main").join(smallest, "value").where(
@@ -364,11 +378,10 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75, doc_id: str = "doc
     # Members of a list that its most typical one did not bring together are compared with
     # all others that have enough in common with anyone.
     leaders = apart.join(groups.toDF("leader", "main"), "leader", "left").withColumn("main", F.coalesce("main", "leader"))
-    unsettled = gathered(leaders.join(groups, "id", "left").where(F.coalesce("group", "id") != F.col("main"))
-                         .select("value", "main").distinct())
-    if not unsettled.isEmpty():
-        members = join_with_few(_listed(_with_values_of(combined, unsettled.select("value"))), unsettled, "value")
-        rest = _leftover_pairs(members, groups, known, one_each, docs, percent)
+    outside = gathered(leaders.join(groups, "id", "left").where(F.coalesce("group", "id") != F.col("main"))
+                       .select("value", "id", "main").distinct())
+    if not outside.isEmpty():
+        rest = _leftover_pairs(outside, combined, groups, known, one_each, docs, percent)
         _, groups = _joined(links, groups, rest, docs, percent)
 
     groups = groups.toDF("first_id", "component")

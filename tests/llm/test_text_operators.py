@@ -251,3 +251,25 @@ def test_only_combinations_that_can_join_groups_become_rows(spark):
     left = near_text._able_to_join(combined, groups, 1, 3).collect()
     assert {row.id: row["values"] for row in left} == {1: [], 2: [], 3: [12], 4: [30, 12], 5: [30]}
     assert {row.id: row.group for row in left} == {1: 1, 2: 1, 3: 1, 4: None, 5: None}
+
+
+def test_lists_are_written_out_only_if_a_member_outside_can_be_alike(spark, monkeypatch):
+    # Made-up texts: 1 and 2 are one group. 5 has nothing in common with them, 6 nearly all, in spite of one list.
+    common = " ".join(f"w{i}" for i in range(40))
+    texts = {1: common + " a", 2: common + " b", 5: " ".join(f"v{i}" for i in range(41)), 6: common + " c"}
+    docs = spark.createDataFrame(list(texts.items()), "id long, text string")
+    known = near_text.sketches(docs).cache()
+    groups = spark.createDataFrame([(1, 1), (2, 1)], "id long, group long")
+    combined = spark.createDataFrame([(1, 1, [70, 80]), (2, 1, [70, 80]), (5, 1, [70]), (6, 1, [80])],
+                                     "id long, common long, values array<long>")
+    written = []
+    monkeypatch.setattr(near_text, "_listed", lambda some, f=near_text._listed: written.append(f(some)) or written[-1])
+
+    def pairs(*outside):
+        outside = spark.createDataFrame(outside, "value long, id long, main long")
+        found = near_text._leftover_pairs(outside, combined, groups, known, known, docs, 75)
+        return {tuple(row) for row in found.collect()}
+
+    assert pairs((70, 5, 1)) == set() and written[-1].count() == 0
+    assert pairs((70, 5, 1), (80, 6, 1)) == {(1, 6), (2, 6)}
+    assert {row.value for row in written[-1].collect()} == {80}
