@@ -28,6 +28,7 @@ def kept(key, build):
         _KEPT.clear()
         _POWERS.clear()
         gc.collect()
+        pa.default_memory_pool().release_unused()
         _KEPT[key] = build()
     return _KEPT[key]
 

@@ -57,10 +57,12 @@ def picked_places(keys: np.ndarray, choices: int, usable: np.ndarray) -> np.ndar
 
 def whole_windows(bounds: np.ndarray, width: int) -> np.ndarray:
     """For each position, whether ``width`` positions from there lie in one text."""
-    total, first, last = int(bounds[-1]), bounds[:-1], bounds[1:]
-    steps = np.bincount(np.maximum(first, last - width + 1), minlength=total + 1)
-    steps -= np.bincount(last, minlength=total + 1)
-    return np.cumsum(steps[:-1]) == 0
+    first, last = bounds[:-1], bounds[1:]
+    # Sums are 0 or 1, so single bytes do, though steps of many empty texts may overflow.
+    steps = np.zeros(int(bounds[-1]) + 1, np.int8)
+    np.add.at(steps, np.maximum(first, last - width + 1), 1)
+    np.subtract.at(steps, last, 1)
+    return np.cumsum(steps[:-1], dtype=np.int8) == 0
 
 
 def runs_of(marks: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

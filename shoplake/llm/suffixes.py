@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.llm.arrays import U64, flat_text
+from shoplake.llm.arrays import U64, flat_text, kept
 from shoplake.llm.repeats import (REPLY, any_columns, combine, distinct, in_several_texts, into_blocks, picked_places,
                                   replies_of, runs_of, shared_flags, whole_windows)
 
@@ -87,6 +87,7 @@ class _Block:
     """Seeds of a block's texts and the suffixes at those that occur in several texts."""
 
     def __init__(self, table, doc_id: str, text: str, width: int):
+        kept("suffixes", dict)
         self.width, self.before = width, width - _SEED
         ids = table.column(doc_id).to_numpy()
         self.order = np.argsort(ids, kind="stable")
@@ -313,14 +314,15 @@ def remove_repeats(docs: DataFrame, width: int = 50, doc_id: str = "doc_id", tex
         every = U64((1 << (block.before + 1)) - 1)
         masks = np.where(first < block.ids[block.home], every, masks[block.string]) if len(first) else masks
         size = len(block.data)
-        steps = np.zeros(size + 1, np.int64)
+        starts = np.zeros(size, np.bool_)
         for i in range(block.before + 1):
             hit = (masks >> U64(i) & U64(1) > 0) & (block.left >= i) & (block.right >= width - i)
-            starts = block.at[hit] - i
-            if len(starts):
-                np.add.at(steps, starts, 1)
-                np.add.at(steps, starts + width, -1)
-        gone = np.cumsum(steps[:-1]) > 0
+            starts[block.at[hit] - i] = True
+        # Each start counts once, so no byte is in more strings than ``width``: single bytes do.
+        starts, steps = np.flatnonzero(starts), np.zeros(size + 1, np.int8)
+        steps[starts] += 1
+        steps[starts + width] -= 1
+        gone = np.cumsum(steps[:-1], dtype=np.int8) > 0
         if whole_characters:
             gone = _grown_to_characters(gone, block.data)
         begins, ends = runs_of(gone, block.offsets)

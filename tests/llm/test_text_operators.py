@@ -3,12 +3,13 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
 
 from shoplake.llm import (bpe, contamination, factors, language, near_text, near_vectors, quality,
-                          sharding, suffixes, token_files)
+                          repeats, sharding, suffixes, token_files)
 
 WORDS = "the of and tion er ing año ß日 it's 12 A, b. (x) über".split()
 
@@ -273,3 +274,13 @@ def test_lists_are_written_out_only_if_a_member_outside_can_be_alike(spark, monk
     assert pairs((70, 5, 1)) == set() and written[-1].count() == 0
     assert pairs((70, 5, 1), (80, 6, 1)) == {(1, 6), (2, 6)}
     assert {row.value for row in written[-1].collect()} == {80}
+
+
+def test_marking_whole_windows_takes_few_bytes_for_each_position():
+    bounds = np.linspace(0, 1 << 20, 300).astype(np.int64)
+    tracemalloc.start()
+    found = repeats.whole_windows(bounds, 50)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 8 * len(found)
+    assert found.sum() == sum(max(0, b - a - 49) for a, b in zip(bounds, bounds[1:]))
