@@ -10,6 +10,7 @@ a lookahead of at most the longest vocabulary entry.
 from __future__ import annotations
 
 import base64
+import marshal
 import zlib
 from array import array
 from collections.abc import Iterable, Iterator
@@ -34,6 +35,9 @@ def parse_ranks(lines: Iterable[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in pairs}
 
 
+#: Bytes of text, about, that are encoded at once. Splitting a text takes many times its memory.
+SLICE_BYTES = 1 << 19
+
 #: Bytes at the start of a piece that one remembered transition covers.
 _HEAD = 7
 
@@ -42,16 +46,21 @@ class _State(dict):
     """Transitions by byte, and what they stand for: the tokenisations of the
     bytes since the last emitted token that are still possible.
 
-    ``live`` pairs the bytes since a possible token start with the tokens before it.
+    ``live`` pairs the bytes since a possible token start with the tokens before it. It is
+    read once for each new transition, and so is kept packed, in a third of the memory.
     """
 
-    __slots__ = ("live", "final")
+    __slots__ = ("packed", "final")
 
-    def __init__(self, live):
+    def __init__(self, packed, live):
         super().__init__()
-        self.live = live
+        self.packed = packed
         self.final = live[-1][1]
 
+    @property
+    def live(self) -> tuple:
+        return marshal.loads(self.packed)
+
 
 class Transducer:
     """Encodes pieces of text, one at a time, by the merge ranks of a vocabulary.
@@ -70,7 +79,9 @@ class Transducer:
         self.most_states = most_states
         self.tokens = {rank: token for token, rank in ranks.items()}
         self.prefixes = {token[:n] for token in ranks for n in range(1, len(token))}
-        self.follows: dict[tuple[int, int], bool] = {}
+        #: By the number ``left * size + right`` of two tokens; pairs would take thrice the memory.
+        self.follows: dict[int, bool] = {}
+        self.size = max(self.tokens, default=0) + 1
         self.edges: dict[tuple[bytes, bool], list | None] = {}
         self._reset()
 
@@ -80,9 +91,10 @@ class Transducer:
         self.heads: dict = {}
 
     def _state(self, live) -> _State:
-        state = self.states.get(live)
+        packed = marshal.dumps(live, 2)  # this version packs equal values alike
+        state = self.states.get(packed)
         if state is None:
-            state = self.states[live] = _State(live)
+            state = self.states[packed] = _State(packed, live)
         return state
 
     def _edge(self, token: bytes, right: bool) -> list | None:
@@ -123,10 +135,10 @@ class Transducer:
                 i += 1
             else:
                 j += 1
-        self.follows[left, right] = fits
+        self.follows[left * self.size + right] = fits
         return fits
 
-    def _options(self, state: _State, byte: int) -> list:
+    def _options(self, state: _State, byte: int) -> tuple:
         """Where a byte can lead: (guard, next state, emitted tokens), first fit counts.
 
         A guard is a token that has to fit after the token emitted last; -1 always fits.
@@ -148,7 +160,7 @@ class Transducer:
             options.append((-1 if tokens else token, following, live[-1][1][:agreed]))
             if tokens:
                 break
-        state[byte] = options
+        options = state[byte] = tuple(options)
         return options
 
     def encode_piece(self, piece: bytes) -> list[int]:
@@ -167,12 +179,12 @@ class Transducer:
         return [*out, *state.final]
 
     def _run(self, state: _State, last: int, out: tuple, piece: bytes) -> tuple:
-        known = self.follows
+        known, size = self.follows, self.size
         for byte in piece:
             for guard, following, emitted in state.get(byte) or self._options(state, byte):
                 if guard < 0:
                     break
-                fits = known.get((last, guard))
+                fits = known.get(last * size + guard)
                 if fits or fits is None and self._may_follow(last, guard):
                     break
             state = following
@@ -381,7 +393,7 @@ def encode_texts(docs: DataFrame, rank_file: str, text: str = "text", ids: str =
         return arrays + ([_decoded(ranks, values, ends)] if decoded else [])
 
     added = {ids: T.ArrayType(T.IntegerType())} | ({decoded: T.BinaryType()} if decoded else {})
-    return with_columns(docs, text, added, encode)
+    return with_columns(docs, text, added, encode, SLICE_BYTES)
 
 
 def _decoded(ranks, values, ends):

@@ -284,3 +284,16 @@ def test_marking_whole_windows_takes_few_bytes_for_each_position():
     tracemalloc.stop()
     assert most < 8 * len(found)
     assert found.sum() == sum(max(0, b - a - 49) for a, b in zip(bounds, bounds[1:]))
+
+
+def test_encoder_takes_little_memory_for_new_words():
+    draw = random.Random(3)
+    words = [bytes(draw.choices(b"aeinorst", k=draw.randrange(6, 14))) for _ in range(5_000)]
+    with open(vocabulary("byte_bpe_50k.tiktoken"), "rb") as lines:
+        encoder = bpe.Transducer(bpe.parse_ranks(lines))
+    tracemalloc.start()
+    for word in words:
+        encoder.encode_piece(word)
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 2_900 * len(words)
