Restartable export load: parse the lines of each step once

Symptom: bronze_ingest_restart took more and more shuffling as the export files grew: for ten times the lines, 49 MB instead of 3.
Evidence: Each step of the load parsed its files twice, once for the bronze table and once for the quarantine, and reading only good or only bad lines made Spark repeat the costly splitting of a line for every column it checks. The step that loads all remaining files also shuffled every line just to find those of its files.
Fix: A step picks its files by name while reading, parses their lines once and writes them down, and both tables take their rows from there.
Effect: at 1 GB of input CPU 704 -> 503 s, shuffle 0.52 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.24 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 2431 -> 1563 s, shuffle 2.98 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 3.36 -> 1.40 GB, longest task 63 -> 74 s, peak JVM execution memory of a task 470 -> 286 MB; with hot keys, at 1 GB of input CPU 708 -> 480 s, shuffle 0.52 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.24 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 173 -> 173 MB.

@@ -81,13 +81,13 @@ def load_exports_step(store: TableStore, lines: DataFrame, max_files: int | None
     pending = pending.transform(materialize)
     if pending.isEmpty():
         return False
-    chosen = lines.join(pending, "file_name", "left_semi")
-    classified = classify(chosen, glob)
+    # The names are a short list (one per file of this step).
+    names = [r[0] for r in pending.collect()]
+    # Written once: both tables take their rows from the parsed lines.
+    classified = classify(lines.where(F.col("file_name").isin(names)), glob).transform(materialize)
     # A file's earlier, unfinished load may have left rows; partitions present in the new
     # rows are replaced anyway, but a file that now yields no rows for a table would
-    # keep them, so the chosen files' partitions are dropped first. The names are a
-    # short list (one per file of this step).
-    names = [r[0] for r in pending.collect()]
+    # keep them, so the chosen files' partitions are dropped first.
     for table in (bronze, quarantine):
         store.drop_partitions(table, "file_name", names)
     store.overwrite_partitions(good_rows(classified).select(*INGEST_COLUMNS), bronze,

@@ -191,3 +191,27 @@ def test_many_files_load_in_few_steps(spark, monkeypatch):
     assert bronze.load_exports(store, lines, files_per_step=1, growth=4).count() == 7
     assert steps == [1, 4, 16, 64]
     assert store.committed(bronze.FILE_LOG).count() == 7
+
+
+def test_a_load_step_parses_its_lines_once(spark):
+    """Made-up exports with a bad line, a line of no file and a file of another name."""
+    header = "event_time,event_type,product_id,category_id,category_code,brand,price,user_id,user_session"
+    good, bad = "2024-01-05 10:00:00 UTC,view,1,2,,,9.5,3,s", "2024-01-05 10:00:00 UTC,view,one,2,,,9.5,3,s"
+    lines = [(name, number, text) for name in ("2024-01.csv", "2024-02.csv", "notes.csv")
+             for number, text in enumerate((header, good, bad, good), 1)] + [(None, 1, good)]
+    read = spark.sparkContext.accumulator(0)
+
+    def line(item):
+        read.add(1)
+        return item
+
+    frame = spark.createDataFrame(spark.sparkContext.parallelize(lines, 2).map(line),
+                                  "file_name string, line_no long, line string")
+    store = new_store(spark, "parsed_once")
+    assert bronze.load_exports_step(store, frame)
+    # Once for the names of the files, once for their headers and once for the lines.
+    assert read.value <= 3 * len(lines)
+    rows = {(r.file_name, r.line_no) for r in store.read(bronze.CSV_BRONZE).collect()}
+    assert rows == {(name, n) for name in ("2024-01.csv", "2024-02.csv") for n in (2, 4)}
+    assert {(r.file_name, r.line_no, r.reason) for r in store.read(bronze.QUARANTINE).collect()} == {
+        ("2024-01.csv", 3, "bad_product_id"), ("2024-02.csv", 3, "bad_product_id")}
